@@ -205,3 +205,22 @@ SELECT date_trunc('hour', ts) AS hour_start, location, count(*) AS readings,
 FROM r WHERE ts IS NOT NULL
 GROUP BY 1, 2
 """
+
+SENSOR_TOPIC = "sensor-data"
+
+
+def sensor_topic_records(readings: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
+    """One keyed JSON record per reading, keyed by sensor (an empty id gives a NULL key)."""
+    from rillflow.functions import encode
+
+    payload = {
+        "sensor_id": F.col("sensor_id"), "timestamp": encode.iso_text(F.col("ts")),
+        "temperature": F.col("temperature"), "humidity": F.col("humidity"),
+        "pressure": F.col("pressure"), "location": F.col("location"),
+        "status": F.col("status"),
+    }
+    return encode.topic_records(readings, topic, F.col("sensor_id"), payload)
+
+
+def encode_sensor_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return sensor_topic_records(read_records(spark, folder, "sensor_readings"))
