@@ -89,13 +89,15 @@ def typed_field(v: Column, name: str, kind: str, sql_type: str) -> Column:
     raise ValueError(f"unknown payload kind {kind!r}")
 
 
-def decode(records: DataFrame, payload: Mapping[str, tuple[str, str, str]]) -> DataFrame:
+def decode(records: DataFrame, payload: Mapping[str, tuple[str, str, str]],
+           keep: tuple[str, ...] = ()) -> DataFrame:
     """Decodable records as typed rows under a declared payload schema. A field that is absent,
-    JSON null, of another kind or unparsable is NULL; extra fields are ignored."""
+    JSON null, of another kind or unparsable is NULL; extra fields are ignored. ``keep`` names
+    record columns to carry along (such as the broker time)."""
     staged = with_payload(records).where(F.col("_v").isNotNull())
     v = F.col("_v")
     return staged.select(
-        *COORDINATES,
+        *COORDINATES, *keep,
         *[typed_field(v, name, kind, t).alias(out) for name, (kind, out, t) in payload.items()],
     )
 
