@@ -44,8 +44,10 @@ def land_in_parts(spark, folder, table, target, parts, order, shuffle=False):
         out = os.path.join(staging, f"part{i}")
         df.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(out)
         (name,) = [f for f in os.listdir(out) if f.endswith(".parquet")]
-        shutil.copyfile(os.path.join(out, name),
-                        os.path.join(target, f"{table}-{i:03d}.parquet"))
+        dest = os.path.join(target, f"{table}-{i:03d}.parquet")
+        shutil.copyfile(os.path.join(out, name), dest)
+        # File streams take files oldest first; distinct times fix the arrival order.
+        os.utime(dest, (1_700_000_000 + i, 1_700_000_000 + i))
     return spark.read.parquet(table_path(folder, table)).schema
 
 
@@ -69,11 +71,11 @@ def test_sensor_monitor_restart_equals_unbroken_run(spark, scratch):
     half = os.path.join(scratch, "half")
     os.makedirs(half)
     for f in sorted(os.listdir(landing))[:2]:
-        shutil.copyfile(os.path.join(landing, f), os.path.join(half, f))
+        shutil.copy2(os.path.join(landing, f), os.path.join(half, f))
     streams.run_sensor_monitor(landed_files(spark, half, "sensor_readings", schema,
                                             max_files_per_trigger=1), restarted)
     for f in sorted(os.listdir(landing))[2:]:
-        shutil.copyfile(os.path.join(landing, f), os.path.join(half, f))
+        shutil.copy2(os.path.join(landing, f), os.path.join(half, f))
     streams.run_sensor_monitor(landed_files(spark, half, "sensor_readings", schema,
                                             max_files_per_trigger=1), restarted)
     key = ["partition", "offset"]
