@@ -90,3 +90,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     ordering = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
     picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), ordering).alias("_r"))
     return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*df.columns)
+
+
+def run_sql(spark, query: str, views: dict[str, DataFrame]) -> DataFrame:
+    """Registers each DataFrame as a temporary view under its name and runs user-written SQL
+    over them; Catalyst plans it like any DataFrame query (filters reach the scans)."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from rillflow.functions.numbers import parse_strict, trimmed
 from rillflow.operators import clean, features, profile, ranking, scale
 from rillflow.session import new_job_dir
-from rillflow.sources.files import sink_csv_typed, sink_file
+from rillflow.sources.files import scan_csv_typed, sink_csv_typed, sink_file
 from rillflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -200,9 +200,7 @@ def clean_staff_typed_defaults(spark: SparkSession, folder: str) -> DataFrame:
                                                           "department")
     out = new_job_dir(spark, "clean_staff_typed_defaults") + "/people_csv"
     sink_csv_typed(typed_defaults(raw), out, PEOPLE_OUT_SCHEMA)
-    # Empty text and NULL are the same thing in CSV unless quoted; keep empty strings.
-    return (spark.read.schema(PEOPLE_OUT_SCHEMA).option("header", False)
-            .option("emptyValue", "").csv(out))
+    return scan_csv_typed(spark, out, PEOPLE_OUT_SCHEMA)
 
 
 def mixed_fill(df: DataFrame) -> DataFrame:
@@ -377,3 +375,76 @@ f AS (SELECT DISTINCT person_id, coalesce(name, 'Unknown') AS name,
         coalesce(department, 'Unknown') AS department, hired_at FROM staff, m)
 SELECT *, CAST(floor(age / 10) AS INTEGER) AS age_group FROM f
 """
+
+STAFF_COLUMN_PROFILE_SQL = """
+SELECT 'person_id' AS column_name, count(person_id) AS present,
+       count(*) - count(person_id) AS nulls, 0 AS nans, avg(person_id) AS mean,
+       stddev_samp(person_id) AS stddev, CAST(min(person_id) AS DOUBLE) AS min_value,
+       CAST(max(person_id) AS DOUBLE) AS max_value FROM staff
+UNION ALL SELECT 'name', count(name), count(*) - count(name), 0, NULL, NULL, NULL, NULL
+FROM staff
+UNION ALL SELECT 'age', count(age), count(*) - count(age), 0, avg(age), stddev_samp(age),
+       min(age), max(age) FROM staff
+UNION ALL SELECT 'salary', count(*) FILTER (WHERE NOT isnan(salary)),
+       count(*) - count(salary), count(*) FILTER (WHERE isnan(salary)),
+       avg(salary) FILTER (WHERE NOT isnan(salary)),
+       stddev_samp(salary) FILTER (WHERE NOT isnan(salary)),
+       min(salary) FILTER (WHERE NOT isnan(salary)),
+       max(salary) FILTER (WHERE NOT isnan(salary)) FROM staff
+UNION ALL SELECT 'department', count(department), count(*) - count(department), 0, NULL, NULL,
+       NULL, NULL FROM staff
+UNION ALL SELECT 'hired_at', count(hired_at), count(*) - count(hired_at), 0, NULL, NULL, NULL,
+       NULL FROM staff
+"""
+
+STAFF_IMPUTE_MODE_SQL = """
+WITH n AS (SELECT name AS v FROM staff WHERE name IS NOT NULL GROUP BY name
+           ORDER BY count(*) DESC, name LIMIT 1),
+a AS (SELECT age AS v FROM staff WHERE age IS NOT NULL GROUP BY age
+      ORDER BY count(*) DESC, age LIMIT 1),
+s AS (SELECT salary AS v FROM staff WHERE salary IS NOT NULL AND NOT isnan(salary)
+      GROUP BY salary ORDER BY count(*) DESC, salary LIMIT 1),
+d AS (SELECT department AS v FROM staff WHERE department IS NOT NULL GROUP BY department
+      ORDER BY count(*) DESC, department LIMIT 1),
+h AS (SELECT hired_at AS v FROM staff WHERE hired_at IS NOT NULL GROUP BY hired_at
+      ORDER BY count(*) DESC, hired_at LIMIT 1)
+SELECT person_id, coalesce(name, (SELECT v FROM n)) AS name,
+       coalesce(age, (SELECT v FROM a)) AS age,
+       CASE WHEN salary IS NULL OR isnan(salary) THEN (SELECT v FROM s) ELSE salary END
+         AS salary,
+       coalesce(department, (SELECT v FROM d)) AS department,
+       coalesce(hired_at, (SELECT v FROM h)) AS hired_at
+FROM staff
+"""
+
+_NUMBER_TEXT = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+_INTEGER_TEXT = "'[+-]?[0-9]+'"
+
+STAFF_TEXT_CAST_SQL = f"""
+WITH t AS (SELECT *, regexp_replace(age, '^\\s+|\\s+$', '', 'g') AS ta,
+                  regexp_replace(salary, '^\\s+|\\s+$', '', 'g') AS ts FROM staff_text)
+SELECT source_file, line_no, id, name,
+  CASE WHEN regexp_full_match(ta, {_NUMBER_TEXT})
+       THEN TRY_CAST(trunc(TRY_CAST(ta AS DECIMAL(38,8))) AS INTEGER) END AS age,
+  CASE WHEN regexp_full_match(ts, {_NUMBER_TEXT}) AND NOT isinf(TRY_CAST(ts AS DOUBLE))
+       THEN TRY_CAST(ts AS DOUBLE) END AS salary,
+  department
+FROM t
+"""
+
+CLEAN_STAFF_TYPED_DEFAULTS_SQL = f"""
+WITH t AS (SELECT regexp_replace(id, '^\\s+|\\s+$', '', 'g') AS ti, name,
+                  regexp_replace(age, '^\\s+|\\s+$', '', 'g') AS ta,
+                  regexp_replace(salary, '^\\s+|\\s+$', '', 'g') AS ts, department
+           FROM staff_text),
+p AS (SELECT
+  CASE WHEN regexp_full_match(ti, {_INTEGER_TEXT}) THEN TRY_CAST(ti AS BIGINT) END AS id,
+  coalesce(name, 'Unknown') AS name,
+  coalesce(CASE WHEN regexp_full_match(ta, {_INTEGER_TEXT}) THEN TRY_CAST(ta AS INTEGER) END,
+           0) AS age,
+  coalesce(CASE WHEN regexp_full_match(ts, {_NUMBER_TEXT}) AND NOT isinf(TRY_CAST(ts AS DOUBLE))
+                THEN TRY_CAST(ts AS DOUBLE) END, 0.0) AS salary,
+  coalesce(department, 'Unassigned') AS department
+  FROM t)
+SELECT DISTINCT *, CAST(floor(age / 10) AS INTEGER) AS age_group FROM p
+"""

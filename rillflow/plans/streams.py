@@ -337,3 +337,76 @@ SELECT (SELECT count(*) FROM bus_messages) AS deliveries,
 """
 
 BUS_DEDUP_REDELIVERED_SQL = "SELECT DISTINCT * FROM bus_messages"
+
+LOG_STREAM_MONITOR_SQL = """
+SELECT partition, "offset", service, level, ts, response_time_ms, status_code,
+       response_time_ms > 1000 AS is_slow,
+       CASE WHEN response_time_ms > 1000 THEN 'warning' ELSE 'info' END AS alert_level
+FROM (SELECT DISTINCT * FROM service_logs) WHERE response_time_ms IS NOT NULL
+"""
+
+RAW_SENSOR_STREAM_MONITOR_SQL = """
+WITH r AS (SELECT DISTINCT * FROM bus_messages),
+o AS (SELECT * FROM r WHERE contains(topic, 'sensor') AND json_valid(value)
+        AND NOT regexp_matches(value, '[:\\[,]\\s*[-+]?(NaN|Infinity)\\s*[,}\\]]')
+        AND json_type(value) = 'OBJECT'
+        AND json_type(value, '$.temperature') IN ('DOUBLE', 'UBIGINT', 'BIGINT')),
+d AS (SELECT topic, partition, "offset", msg_ts,
+        CASE WHEN json_type(value, '$.sensor_id') = 'VARCHAR' THEN value->>'$.sensor_id' END
+          AS sensor_id,
+        CAST(value->>'$.temperature' AS DOUBLE) AS temperature FROM o),
+s AS (SELECT topic, partition, "offset", sensor_id, temperature,
+        CAST(COUNT(temperature) OVER w AS INTEGER) AS window_count,
+        CAST(SUM(CAST(temperature AS DECIMAL(24,6))) OVER w AS DOUBLE)
+          / COUNT(temperature) OVER w AS rolling_mean,
+        STDDEV_POP(temperature) OVER w AS rolling_std
+      FROM d WINDOW w AS (ORDER BY msg_ts, topic, partition, "offset"
+                          ROWS BETWEEN 49 PRECEDING AND CURRENT ROW))
+SELECT *, coalesce(window_count >= 10 AND rolling_std <> 0
+                   AND round(abs(temperature - rolling_mean) / rolling_std, 9) > 2, false)
+            AS is_anomaly
+FROM s
+"""
+
+RAW_CDC_SNAPSHOT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM bus_messages),
+o AS (SELECT * FROM r WHERE topic IN ('cdc-changes', 'database-changes') AND json_valid(value)
+        AND NOT regexp_matches(value, '[:\\[,]\\s*[-+]?(NaN|Infinity)\\s*[,}\\]]')
+        AND json_type(value) = 'OBJECT'),
+c AS (SELECT *,
+  CASE WHEN json_type(value, '$.op') IS NULL THEN 'u'
+       WHEN json_type(value, '$.op') = 'NULL' THEN NULL
+       ELSE json_extract_string(value, '$.op') END AS operation,
+  json_type(value, '$.after') = 'OBJECT' AS has_after,
+  CASE WHEN json_type(value, '$.after') = 'OBJECT'
+        AND json_type(value, '$.after.id') IN ('UBIGINT', 'BIGINT')
+       THEN TRY_CAST(value->>'$.after.id' AS BIGINT) END AS after_id,
+  CASE WHEN json_type(value, '$.before') = 'OBJECT'
+        AND json_type(value, '$.before.id') IN ('UBIGINT', 'BIGINT')
+       THEN TRY_CAST(value->>'$.before.id' AS BIGINT) END AS before_id,
+  coalesce(CASE WHEN json_type(value, '$.ts_ms') IN ('UBIGINT', 'BIGINT')
+                THEN TRY_CAST(value->>'$.ts_ms' AS BIGINT) END,
+           CAST(floor(epoch_us(msg_ts) / 1000) AS BIGINT)) AS seq_ms
+  FROM o),
+k AS (SELECT *, coalesce(CAST(after_id AS VARCHAR), CAST(before_id AS VARCHAR),
+        'record_' || topic || '_' || CAST(partition AS VARCHAR) || '_'
+        || CAST("offset" AS VARCHAR)) AS record_key
+      FROM c WHERE operation IN ('c', 'u', 'd')),
+l AS (SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY record_key
+        ORDER BY seq_ms DESC, topic DESC, partition DESC, "offset" DESC) = 1)
+SELECT record_key,
+  CASE WHEN has_after THEN after_id END AS id,
+  CASE WHEN has_after AND json_type(value, '$.after.name') = 'VARCHAR'
+       THEN value->>'$.after.name' END AS name,
+  CASE WHEN has_after AND json_type(value, '$.after.value') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+       THEN CAST(value->>'$.after.value' AS DOUBLE) END AS value,
+  CASE WHEN has_after AND json_type(value, '$.after.age') IN ('UBIGINT', 'BIGINT')
+       THEN TRY_CAST(value->>'$.after.age' AS INTEGER) END AS age,
+  CASE WHEN has_after AND json_type(value, '$.after.income') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+       THEN CAST(value->>'$.after.income' AS DOUBLE) END AS income,
+  CASE WHEN has_after AND json_type(value, '$.after.status') = 'VARCHAR'
+       THEN value->>'$.after.status' END AS status,
+  CASE WHEN has_after AND json_type(value, '$.after.label') IN ('UBIGINT', 'BIGINT')
+       THEN TRY_CAST(value->>'$.after.label' AS INTEGER) END AS label
+FROM l WHERE operation <> 'd'
+"""

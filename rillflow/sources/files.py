@@ -20,10 +20,18 @@ def scan_file(spark: SparkSession, path: str, file_format: str = "csv", header:
     return reader.load(path)
 
 
+# NULL marker of typed CSV tables, so that NULL and empty text stay distinct.
+CSV_NULL = "\\N"
+
+
 def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
-                   view: str | None = None) -> DataFrame:
-    """Reads header-less CSV under a declared schema and optionally registers it as a view."""
-    df = spark.read.schema(schema).option("header", False).option("mode", "PERMISSIVE").csv(path)
+                   view: str | None = None, null_value: str = CSV_NULL) -> DataFrame:
+    """Reads header-less CSV under a declared schema (no inference pass) and optionally
+    registers it as a view. Quoted empty fields stay empty text; ``null_value`` marks NULL."""
+    df = (spark.read.schema(schema).option("header", False).option("mode", "PERMISSIVE")
+          .option("nullValue", null_value).option("emptyValue", "").option("multiLine", True)
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .csv(path))
     if view:
         df.createOrReplaceTempView(view)
     return df
@@ -49,12 +57,16 @@ def sink_file(df: DataFrame, path: str, file_format: str = "parquet", mode: str
     w.save(path)
 
 
-def sink_csv_typed(df: DataFrame, path: str, schema: T.StructType, mode: str = "append") -> None:
+def sink_csv_typed(df: DataFrame, path: str, schema: T.StructType, mode: str = "append",
+                   null_value: str = CSV_NULL) -> None:
     """Inserts rows by position into a declared CSV table: column i of ``df`` goes to field i of
-    ``schema`` (cast to its type)."""
+    ``schema`` (cast to its type). NULL is written as ``null_value``, empty text as a quoted
+    empty field, and text keeps its surrounding spaces."""
     if len(df.columns) != len(schema.fields):
         raise ValueError(f"expected {len(schema.fields)} columns, got {len(df.columns)}")
     positioned = df.toDF(*[f.name for f in schema.fields])
     typed = positioned.select(*[positioned[f.name].cast(f.dataType).alias(f.name)
                                 for f in schema.fields])
-    typed.write.mode(mode).option("header", False).csv(path)
+    (typed.write.mode(mode).option("header", False).option("nullValue", null_value)
+     .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
