@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillflow.functions import json_kinds as jk
-from rillflow.operators.rolling import add_positions
+from rillflow.operators.rolling import add_positions, neighbour
 
 APPLIED = ("c", "u", "d")
 SEQUENCE = ("seq_ms", "topic", "partition", "offset")
@@ -172,37 +172,22 @@ def statistics(changes: DataFrame) -> DataFrame:
     return counts.crossJoin(live)
 
 
-def _positioned(changes: DataFrame) -> DataFrame:
+def _positioned(changes: DataFrame, running: dict | None = None) -> DataFrame:
     """Applied changes with a dense position per key in sequence order, computed without
     sending a hot key to one task."""
     return add_positions(applied(changes), [F.col(c) for c in SEQUENCE], ["record_key"],
-                         range_value=F.col("seq_ms").cast("double"), pos_col="pos")
-
-
-def _previous(positioned: DataFrame, cols: list[str], suffix: str, shift: int) -> DataFrame:
-    """The event ``shift`` positions away within the same key, as columns ``{c}{suffix}``."""
-    other = positioned.select(
-        F.col("record_key").alias("_k"), (F.col("pos") + shift).alias("_p"),
-        *[F.col(c).alias(f"{c}{suffix}") for c in cols])
-    return positioned.join(other, (positioned["record_key"] == other["_k"])
-                           & (positioned["pos"] == other["_p"]), "left").drop("_k", "_p")
+                         range_value=F.col("seq_ms").cast("double"), pos_col="pos",
+                         running=running)
 
 
 def history(changes: DataFrame) -> DataFrame:
     """Every version of every row: one row per create or update with ``version`` (1, 2, 3 per
     key in sequence), ``valid_from`` (its commit time), ``valid_to`` (the commit time of the
     key's next c, u or d; NULL if none) and ``is_current``."""
-    pos = _positioned(changes)
-    nxt = _previous(pos, ["seq_ms"], "_next", -1)
-    upserts = nxt.where(F.col("operation").isin("c", "u"))
-    versions = add_positions(upserts.select("record_key", *SEQUENCE),
-                             [F.col(c) for c in SEQUENCE], ["record_key"],
-                             range_value=F.col("seq_ms").cast("double"), pos_col="vpos")
-    v = versions.select("record_key", "topic", "partition", "offset",
-                        (F.col("vpos") + 1).cast("int").alias("version"))
-    joined = upserts.join(v, ["record_key", "topic", "partition", "offset"])
-    return joined.select(
-        "record_key", "version",
+    pos = _positioned(changes, {"version": F.col("operation").isin("c", "u")})
+    nxt = neighbour(pos, ["record_key"], "pos", ["seq_ms"], 1, "_next")
+    return nxt.where(F.col("operation").isin("c", "u")).select(
+        "record_key", F.col("version").cast("int").alias("version"),
         from_epoch_millis(F.col("seq_ms")).alias("valid_from"),
         from_epoch_millis(F.col("seq_ms_next")).alias("valid_to"),
         F.col("seq_ms_next").isNull().alias("is_current"),
@@ -218,7 +203,7 @@ def update_diffs(changes: DataFrame) -> DataFrame:
     non-NULL field of the new image counts as changed; the event's own before image plays no
     part."""
     pos = _positioned(changes)
-    prev = _previous(pos, ["operation", "after"], "_prev", 1)
+    prev = neighbour(pos, ["record_key"], "pos", ["operation", "after"], -1, "_prev")
     updates = prev.where(F.col("operation") == "u")
     had = F.coalesce(F.col("operation_prev").isin("c", "u"), F.lit(False))
     stored = F.when(had, F.col("after_prev"))

@@ -101,30 +101,36 @@ def _dot(w: Sequence[float], xs: Sequence[Column]) -> Column:
     return out
 
 
-def _sums(df: DataFrame, cols: list[Column], weights: Column, resid: Column, d: int):
-    """One aggregate: Hessian sums (weights * x x^T, upper triangle) and gradient sums
-    (resid * x)."""
+def _sums(df: DataFrame, cols: list[Column], parts: list[tuple[Column, Column]], d: int):
+    """One aggregate over the batch for several problems at once: for each (weight, residual)
+    pair, the Hessian sums (weight * x x^T, upper triangle) and gradient sums (residual * x)."""
     aggs = []
-    for i in range(d):
-        for j in range(i, d):
-            aggs.append(F.sum(weights * cols[i] * cols[j]))
-    for i in range(d):
-        aggs.append(F.sum(resid * cols[i]))
+    for weights, resid in parts:
+        for i in range(d):
+            for j in range(i, d):
+                aggs.append(F.sum(weights * cols[i] * cols[j]))
+        for i in range(d):
+            aggs.append(F.sum(resid * cols[i]))
     row = df.agg(*aggs).first()
-    h = np.zeros((d, d))
+    out = []
     k = 0
-    for i in range(d):
-        for j in range(i, d):
-            h[i, j] = h[j, i] = row[k] or 0.0
-            k += 1
-    g = np.array([row[k + i] or 0.0 for i in range(d)])
-    return h, g
+    for _ in parts:
+        h = np.zeros((d, d))
+        for i in range(d):
+            for j in range(i, d):
+                h[i, j] = h[j, i] = row[k] or 0.0
+                k += 1
+        g = np.array([row[k + i] or 0.0 for i in range(d)])
+        k += d
+        out.append((h, g))
+    return out
 
 
 def train_classifier(state: OnlineState, events: DataFrame, label: Column,
                      steps: int = NEWTON_STEPS) -> OnlineState:
     """One-vs-rest logistic regression over classes 0, 1, 2 on this batch's events, pulled
-    toward the previous coefficients by the accumulated curvature."""
+    toward the previous coefficients by the accumulated curvature. Each Newton step is one
+    aggregate over the batch for all three classes."""
     d = state.dim
     x = standardised(state)
     staged = events.select(*[c.alias(f"_x{i}") for i, c in enumerate(x)],
@@ -138,24 +144,26 @@ def train_classifier(state: OnlineState, events: DataFrame, label: Column,
         prev_h = (np.array(state.classifier_info) if state.classifier_info
                   else np.zeros((len(CLASSES), d, d)))
         reg = L2 * np.eye(d)
-        new_w, new_h = prev_w.copy(), prev_h.copy()
-        for k, cls in enumerate(CLASSES):
-            w = prev_w[k].copy()
-            y = (F.col("_y") == float(cls)).cast("double")
-            h = np.zeros((d, d))
-            for _ in range(steps):
-                p = F.lit(1.0) / (F.lit(1.0) + F.exp(-_dot(w, cols)))
-                h, g = _sums(staged, cols, p * (F.lit(1.0) - p), p - y, d)
-                grad = g + prev_h[k] @ (w - prev_w[k]) + reg @ w
+        w = prev_w.copy()
+        hess = np.zeros_like(prev_h)
+        for _ in range(steps):
+            parts = []
+            for k, cls in enumerate(CLASSES):
+                y = (F.col("_y") == float(cls)).cast("double")
+                p = F.lit(1.0) / (F.lit(1.0) + F.exp(-_dot(w[k], cols)))
+                parts.append((p * (F.lit(1.0) - p), p - y))
+            biggest = 0.0
+            for k, (h, g) in enumerate(_sums(staged, cols, parts, d)):
+                hess[k] = h
+                grad = g + prev_h[k] @ (w[k] - prev_w[k]) + reg @ w[k]
                 step = np.linalg.solve(h + prev_h[k] + reg, grad)
-                w = w - step
-                if np.max(np.abs(step)) < 1e-9:
-                    break
-            new_w[k] = w
-            new_h[k] = prev_h[k] + h
+                w[k] = w[k] - step
+                biggest = max(biggest, float(np.max(np.abs(step))))
+            if biggest < 1e-9:
+                break
         out = OnlineState(**{**state.__dict__})
-        out.classifier = new_w.tolist()
-        out.classifier_info = new_h.tolist()
+        out.classifier = w.tolist()
+        out.classifier_info = (prev_h + hess).tolist()
         out.trained_classifier = state.trained_classifier + n
         return out
     finally:
@@ -171,7 +179,7 @@ def train_regressor(state: OnlineState, events: DataFrame, target: Column) -> On
     rows = events.where(target.isNotNull())
     prev_w = np.array(state.regressor) if state.regressor else np.zeros(d)
     prev_a = np.array(state.regressor_info) if state.regressor_info else np.zeros((d, d))
-    a, b = _sums(rows, x, F.lit(1.0), target.cast("double"), d)
+    ((a, b),) = _sums(rows, x, [(F.lit(1.0), target.cast("double"))], d)
     if not np.any(a):
         return state
     reg = L2 * np.eye(d)

@@ -68,12 +68,16 @@ def add_positions(
     range_value: Column | None = None,
     pos_col: str = "_pos",
     ranges: int | None = None,
+    running: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Adds a dense 0-based position per key, following ``order`` (which must be a total order).
 
     ``range_value`` is a numeric expression that never decreases along ``order`` (by default the
     first order column); it is cut at approximate quantiles so that no task sees a whole key.
+    ``running`` maps output names to 0/1 expressions whose running totals (this row included)
+    are added in the same pass.
     """
+    running = running or {}
     spark = df.sparkSession
     keys = list(keys)
     if range_value is None:
@@ -93,16 +97,43 @@ def add_positions(
         splits=splits, inputCol="_rv", outputCol="_rng", handleInvalid="keep"
     ).transform(staged).drop("_rv")
 
-    counts = staged.groupBy(*keys, "_rng").agg(F.count(F.lit(1)).alias("_n"))
+    flags = {f"_f_{name}": expr.cast("long") for name, expr in running.items()}
+    staged = staged.withColumns(flags) if flags else staged
+    counts = staged.groupBy(*keys, "_rng").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(f).alias(f"_n{f}") for f in flags])
     before = Window.partitionBy(*keys).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(
-        *keys, "_rng", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")
+        *keys, "_rng", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
+        *[F.coalesce(F.sum(f"_n{f}").over(before), F.lit(0)).alias(f"_s{f}") for f in flags],
     )
     joined = _null_safe_join(staged, starts, [*keys, "_rng"])
     within = Window.partitionBy(*keys, "_rng").orderBy(*order)
-    return joined.withColumn(
-        pos_col, (F.col("_start") + F.row_number().over(within) - 1).cast("long")
-    ).drop("_start", "_rng")
+    upto = within.rowsBetween(Window.unboundedPreceding, 0)
+    out = joined.withColumn(
+        pos_col, (F.col("_start") + F.row_number().over(within) - 1).cast("long"))
+    for name in running:
+        f = f"_f_{name}"
+        out = out.withColumn(name, (F.col(f"_s{f}") + F.sum(f).over(upto)).cast("long"))
+    return out.drop("_start", "_rng", *flags, *[f"_s{f}" for f in flags])
+
+
+def neighbour(positioned: DataFrame, keys: Sequence[str], pos: str, columns: Sequence[str],
+              shift: int, suffix: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Adds ``{c}{suffix}`` from the row ``shift`` positions away (+1 next, -1 previous) within
+    the same key, NULL at the ends. Positions are cut into blocks; the one boundary row a block
+    needs from its neighbour is copied in, so the lead or lag runs per (key, block) without a
+    self-join and without a whole key in one task."""
+    if shift not in (1, -1):
+        raise ValueError("shift must be 1 or -1")
+    own = F.floor(F.col(pos) / block)
+    edge = (F.col(pos) % block) == (0 if shift == 1 else block - 1)
+    other = own - 1 if shift == 1 else own + 1
+    spread = positioned.withColumn("_own", own).withColumn(
+        "_blk", F.explode(F.when(edge, F.array(own, other)).otherwise(F.array(own))))
+    w = Window.partitionBy(*keys, "_blk").orderBy(pos)
+    fn = F.lead if shift == 1 else F.lag
+    out = spread.withColumns({f"{c}{suffix}": fn(c, 1).over(w) for c in columns})
+    return out.where(F.col("_blk") == F.col("_own")).drop("_blk", "_own")
 
 
 def rolling_stats(

@@ -108,11 +108,11 @@ def payment_failure_logistic(spark: SparkSession, folder: str) -> DataFrame:
     )
     model = models.logistic_with_categories(rows.where(usable & ~F.col("held_out")),
                                             ["amount", "log_amount"], ["category"], "label")
-    scored_rows = models.positive_probability(model, rows.where(usable), "failure_probability")
-    scored = scored_rows.select("transaction_id", "failure_probability")
-    out = rows.join(scored, "transaction_id", "left")
-    return out.select("transaction_id", "held_out", "label", "failure_probability",
-                      (F.col("failure_probability") >= 0.5).alias("predicted"))
+    scored = models.positive_probability(model, rows.where(usable), "failure_probability")
+    unscorable = rows.where(~usable).withColumn("failure_probability", F.lit(None).cast("double"))
+    cols = ["transaction_id", "held_out", "label", "failure_probability"]
+    out = scored.select(*cols).unionByName(unscorable.select(*cols))
+    return out.withColumn("predicted", F.col("failure_probability") >= 0.5)
 
 
 def run_status_scoring(readings_stream: DataFrame, model: PipelineModel, root: str,
