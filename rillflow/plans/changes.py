@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rillflow.operators import cdc
-from rillflow.sources.tables import read_records
+from rillflow.sources.tables import read_records, read_table
 
 
 def changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,7 +15,9 @@ def changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cdc_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return cdc.snapshot(changes(spark, folder))
+    """The latest change per key wins and copies are identical, so the snapshot is taken from
+    the landed events directly without a separate deduplication."""
+    return cdc.snapshot(cdc.changes_from_table(read_table(spark, folder, "change_events")))
 
 
 def cdc_statistics(spark: SparkSession, folder: str) -> DataFrame:

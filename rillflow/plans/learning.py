@@ -97,7 +97,7 @@ def sensor_humidity_forest(spark: SparkSession, folder: str) -> DataFrame:
 def payment_failure_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a transaction ends failed, from amount and category: logistic regression on the
     final record of each transaction, 20% of transactions held out by id hash."""
-    final = final_status(read_records(spark, folder, "payments"))
+    final = final_status(read_table(spark, folder, "payments"))
     usable = F.col("amount").isNotNull() & F.col("category").isNotNull()
     rows = models.split_by_key(final, [F.col("transaction_id")], HOLD_OUT,
                                ("train", "held_out"), name="_split").select(

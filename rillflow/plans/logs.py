@@ -17,13 +17,13 @@ ALERT_TOPIC = "log-alerts"
 ALERT_FIELDS = ("service", "timestamp", "level", "response_time_ms", "status_code")
 
 
-def logs(spark: SparkSession, folder: str) -> DataFrame:
-    return read_records(spark, folder, "service_logs")
+def logs(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    return read_records(spark, folder, "service_logs", columns)
 
 
 def log_status_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records per HTTP status class (floor(status_code / 100)); NULL codes form one group."""
-    return logs(spark, folder).groupBy(
+    return logs(spark, folder, ["status_code"]).groupBy(
         F.floor(F.col("status_code") / 100).cast("int").alias("status_class")
     ).agg(F.count(F.lit(1)).alias("logs"))
 
@@ -32,7 +32,8 @@ def log_latency_quantiles_approx(spark: SparkSession, folder: str,
                                  accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p95 and p99 response time per service (Greenwald-Khanna sketches with
     rank error about 1/accuracy, merged across tasks), with the exact count."""
-    timed = logs(spark, folder).where(F.col("response_time_ms").isNotNull())
+    timed = logs(spark, folder, ["service", "response_time_ms"]).where(
+        F.col("response_time_ms").isNotNull())
     q = F.percentile_approx("response_time_ms", [0.5, 0.95, 0.99], accuracy)
     return timed.groupBy("service").agg(F.count(F.lit(1)).alias("timed"), q.alias("q")).select(
         "service", "timed", F.col("q")[0].cast("int").alias("p50"),
@@ -42,8 +43,7 @@ def log_latency_quantiles_approx(spark: SparkSession, folder: str,
 def service_latency_anomalies(spark: SparkSession, folder: str,
                               threshold: float = 2.0) -> DataFrame:
     """Log records far from the same service's last 50 response times."""
-    lg = logs(spark, folder).select("partition", "offset", "ingest_ts", "service",
-                                    "response_time_ms")
+    lg = logs(spark, folder, ["ingest_ts", "service", "response_time_ms"])
     stats = rolling.rolling_stats(lg, "response_time_ms", LOG_ORDER, keys=("service",))
     z = rolling.zscore(F.col("response_time_ms"), F.col("rolling_mean"), F.col("rolling_std"))
     return stats.withColumn("z_score", z).where(
@@ -66,7 +66,8 @@ def slow_alert_records(records: DataFrame, threshold: int = SLOW_MS,
 
 
 def publish_slow_log_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return slow_alert_records(logs(spark, folder))
+    return slow_alert_records(logs(spark, folder, ["service", "ts", "level", "response_time_ms",
+                                                   "status_code"]))
 
 
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.

@@ -14,12 +14,15 @@ PAYMENT_ORDER = ARRIVAL_ORDER["payments"]
 TOP_N = 100
 
 
-def payments(spark: SparkSession, folder: str) -> DataFrame:
-    return read_records(spark, folder, "payments")
+def payments(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    return read_records(spark, folder, "payments", columns)
 
 
 def final_status(records: DataFrame) -> DataFrame:
-    """The record of each transaction last in arrival order; records without an id drop."""
+    """The record of each transaction last in arrival order; records without an id drop.
+
+    Redelivered copies are identical, so the latest record is the same with or without them:
+    this runs on the landed rows directly, one partial aggregate and one shuffle."""
     return analytics.latest_per_key(records.where(F.col("transaction_id").isNotNull()),
                                     ["transaction_id"], PAYMENT_ORDER)
 
@@ -29,22 +32,22 @@ def normalised_currency(c="currency"):
 
 
 def payments_final_status(spark: SparkSession, folder: str) -> DataFrame:
-    return final_status(payments(spark, folder)).select(
+    return final_status(read_table(spark, folder, "payments")).select(
         "transaction_id", "ts", "user_id", "amount", "currency", "category", "merchant",
         "status", "partition", "offset", "ingest_ts")
 
 
 def merchant_amount_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return payments(spark, folder).groupBy("merchant").agg(
+    return payments(spark, folder, ["merchant", "amount"]).groupBy("merchant").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount_sum"))
 
 
 def payments_per_category(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.group_count(payments(spark, folder), ["category"], "payments")
+    return analytics.group_count(payments(spark, folder, ["category"]), ["category"], "payments")
 
 
 def payments_currency_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return payments(spark, folder).groupBy(
+    return payments(spark, folder, ["currency", "status", "amount"]).groupBy(
         normalised_currency().alias("currency"), "status").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount_sum"),
         F.max("amount").alias("amount_max"))
@@ -56,7 +59,7 @@ def user_payment_amounts(spark: SparkSession, folder: str) -> DataFrame:
     Amounts are first counted per (user, amount) on the map side, so a shared account with many
     repeated amounts shuffles one row per distinct amount; the list is then expanded from the
     sorted (amount, count) pairs."""
-    p = payments(spark, folder)
+    p = payments(spark, folder, ["user_id", "amount"])
     pairs = p.groupBy("user_id", "amount").agg(F.count(F.lit(1)).alias("n"))
     per_user = pairs.groupBy("user_id").agg(
         F.sum("n").alias("payments"),
@@ -81,13 +84,14 @@ def payments_with_merchant(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payments_rank_in_category(spark: SparkSession, folder: str) -> DataFrame:
-    p = payments(spark, folder).select("partition", "offset", "category", "amount")
+    p = payments(spark, folder, ["category", "amount"])
     ranked = ranking.row_number_and_rank_desc(p, ["category"], "amount", ["partition", "offset"])
     return ranked.select("partition", "offset", "category", "amount", "row_num", "rank")
 
 
 def largest_payments(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
-    p = payments(spark, folder).where(F.col("amount").isNotNull())
+    p = payments(spark, folder, ["transaction_id", "user_id", "merchant", "amount", "currency",
+                                 "status"]).where(F.col("amount").isNotNull())
     top = analytics.top_n(p, [F.col("amount").desc(), F.col("partition"), F.col("offset")], n)
     return top.select(F.col("position").cast("int"), "partition", "offset", "transaction_id",
                       "user_id", "merchant", "amount", "currency", "status")
@@ -96,7 +100,8 @@ def largest_payments(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFr
 def merchant_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Completed revenue per day, merchant country and currency, each transaction once at its
     final status; amounts stay in their own currency."""
-    final = final_status(payments(spark, folder)).where(F.col("status") == "completed")
+    final = final_status(read_table(spark, folder, "payments")).where(
+        F.col("status") == "completed")
     merchants = read_table(spark, folder, "merchants").select("merchant", "country")
     joined = analytics.join_dimension(final, merchants, "merchant")
     return joined.groupBy(
@@ -119,7 +124,7 @@ def payments_distinct_users_approx(spark: SparkSession, folder: str,
 def payment_category_index(spark: SparkSession, folder: str) -> DataFrame:
     """Categories numbered from 0 by falling frequency, ties by code point order (the encoding a
     frequency-ordered string indexer uses). The ordering runs over distinct categories only."""
-    counts = payments(spark, folder).where(F.col("category").isNotNull()).groupBy(
+    counts = payments(spark, folder, ["category"]).where(F.col("category").isNotNull()).groupBy(
         "category").agg(F.count(F.lit(1)).alias("frequency"))
     w = Window.orderBy(F.col("frequency").desc(), F.col("category"))
     return counts.withColumn("category_index", (F.row_number().over(w) - 1).cast("int"))
@@ -127,8 +132,7 @@ def payment_category_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_spend_anomalies(spark: SparkSession, folder: str, threshold: float = 2.0) -> DataFrame:
     """Payments far from the same user's last 50 amounts."""
-    p = payments(spark, folder).select("partition", "offset", "ingest_ts", "user_id",
-                                       "transaction_id", "amount")
+    p = payments(spark, folder, ["ingest_ts", "user_id", "transaction_id", "amount"])
     stats = rolling.rolling_stats(p, "amount", PAYMENT_ORDER, keys=("user_id",))
     z = rolling.zscore(F.col("amount"), F.col("rolling_mean"), F.col("rolling_std"))
     return stats.withColumn("z_score", z).where(

@@ -11,6 +11,8 @@ from rillflow.sources.tables import ARRIVAL_ORDER, read_records
 
 MEASURES = ("temperature", "humidity", "pressure")
 SENSOR_ORDER = ARRIVAL_ORDER["sensor_readings"]
+# Columns the count-window jobs read.
+WINDOW_COLUMNS = ("ingest_ts", "sensor_id", "temperature")
 
 
 def sensor_anomalies(readings: DataFrame, keys=(), threshold: float = 2.0,
@@ -34,19 +36,19 @@ def sensor_anomalies(readings: DataFrame, keys=(), threshold: float = 2.0,
 def sensor_anomalies_unkeyed(spark: SparkSession, folder: str) -> DataFrame:
     """Anomalies against one window shared by all sensors, in arrival order, as the stream
     monitor sees them."""
-    return sensor_anomalies(read_records(spark, folder, "sensor_readings"))
+    return sensor_anomalies(read_records(spark, folder, "sensor_readings", WINDOW_COLUMNS))
 
 
 def sensor_anomalies_per_sensor(spark: SparkSession, folder: str) -> DataFrame:
     """Anomalies against each sensor's own last 50 readings."""
-    return sensor_anomalies(read_records(spark, folder, "sensor_readings"), keys=("sensor_id",))
+    return sensor_anomalies(read_records(spark, folder, "sensor_readings", WINDOW_COLUMNS),
+                            keys=("sensor_id",))
 
 
 def sensor_rolling_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per reading, count, mean, deviation, sum, min, max and median of its sensor's last 50
     temperatures."""
-    readings = read_records(spark, folder, "sensor_readings").select(
-        "partition", "offset", "ingest_ts", "sensor_id", "temperature")
+    readings = read_records(spark, folder, "sensor_readings", WINDOW_COLUMNS)
     stats = rolling.rolling_stats(readings, "temperature", SENSOR_ORDER, keys=("sensor_id",),
                                   stats=rolling.ALL_STATS)
     return stats.select("partition", "offset", "sensor_id", "temperature", "window_count",
@@ -56,20 +58,20 @@ def sensor_rolling_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Global average, sum and maximum of each measure, in one row."""
-    return analytics.numeric_summary(read_records(spark, folder, "sensor_readings"), MEASURES)
+    return analytics.numeric_summary(read_records(spark, folder, "sensor_readings", MEASURES),
+                                     MEASURES)
 
 
 def sensor_quick_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Record count, count with humidity above 50, and mean humidity, in one pass."""
-    return analytics.quick_metrics(read_records(spark, folder, "sensor_readings"),
+    return analytics.quick_metrics(read_records(spark, folder, "sensor_readings", ["humidity"]),
                                    "humidity", 50.0).withColumnsRenamed(
         {"above": "above_threshold", "mean_value": "mean_humidity"})
 
 
 def sensor_unit_variance_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Each measure divided by its sample deviation, not centred, as before clustering."""
-    readings = read_records(spark, folder, "sensor_readings").select(
-        "partition", "offset", "sensor_id", *MEASURES)
+    readings = read_records(spark, folder, "sensor_readings", ["sensor_id", *MEASURES])
     scaled = scale.unit_variance(readings, MEASURES)
     return scaled.select("partition", "offset", "sensor_id",
                          *[F.col(f"{m}_scaled") for m in MEASURES])
@@ -77,7 +79,7 @@ def sensor_unit_variance_scale(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_derived_features(spark: SparkSession, folder: str) -> DataFrame:
     """Ratio, polynomial and calendar features of each reading."""
-    readings = read_records(spark, folder, "sensor_readings")
+    readings = read_records(spark, folder, "sensor_readings", [*MEASURES, "ts"])
     out = readings.select(
         "partition", "offset",
         features.ratio(F.col("temperature"), F.col("humidity")).alias("temp_humidity_ratio"),
@@ -91,7 +93,8 @@ def sensor_derived_features(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_hourly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Readings per event-time hour and location with temperature statistics; late readings
     count in the hour they describe."""
-    readings = read_records(spark, folder, "sensor_readings").where(F.col("ts").isNotNull())
+    readings = read_records(spark, folder, "sensor_readings",
+                            ["ts", "location", "temperature"]).where(F.col("ts").isNotNull())
     return (
         readings.groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "location")
         .agg(

@@ -45,6 +45,15 @@ def once_per_record(df: DataFrame, coordinates) -> DataFrame:
     return df.dropDuplicates(list(coordinates))
 
 
-def read_records(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A landing table with each record once."""
-    return once_per_record(read_table(spark, folder, name), RECORD_COORDINATES[name])
+def read_records(spark: SparkSession, folder: str, name: str,
+                 columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """A landing table with each record once.
+
+    With ``columns``, only those columns (plus the coordinates) are read and deduplicated with
+    a key-only distinct, which Spark runs as a hash aggregate with map-side combining; copies
+    are identical, so the projection of a copy equals the projection of its record."""
+    coords = RECORD_COORDINATES[name]
+    if columns is None:
+        return once_per_record(read_table(spark, folder, name), coords)
+    wanted = list(dict.fromkeys([*coords, *columns]))
+    return read_table(spark, folder, name).select(*wanted).distinct()
