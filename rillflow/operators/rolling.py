@@ -20,6 +20,7 @@ avoided here:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -89,7 +90,8 @@ def add_positions(
     staged = df.withColumn("_rv", F.coalesce(range_value, F.lit(float("-inf"))))
     probs = [i / n for i in range(1, n)]
     row = staged.select(F.percentile_approx("_rv", probs, 10000).alias("q")).first()
-    cuts = sorted({float(x) for x in (row["q"] or []) if x is not None} - {float("-inf")})
+    cuts = sorted({float(x) for x in (row["q"] or [])
+                   if x is not None and math.isfinite(float(x))})
     splits = [float("-inf")] + cuts + [float("inf")]
     if len(splits) < 3:
         splits = [float("-inf"), 0.0, float("inf")]
@@ -146,6 +148,7 @@ def rolling_stats(
     range_value: Column | None = None,
     block: int = DEFAULT_BLOCK,
     positions: str | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Adds ``window_count``, ``rolling_mean``, ``rolling_std`` (population form), ``rolling_sum``,
     ``rolling_min``, ``rolling_max`` and ``rolling_median`` (those named in ``stats``) over the
@@ -162,7 +165,7 @@ def rolling_stats(
     keys = list(keys)
     present = df.where(F.col(value).isNotNull())
     if positions is None:
-        present = add_positions(present, order, keys, range_value=range_value)
+        present = add_positions(present, order, keys, range_value=range_value, ranges=ranges)
         pos = "_pos"
     else:
         pos = positions
