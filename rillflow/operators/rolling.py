@@ -8,11 +8,13 @@ measure is NULL take no place in any window.
 sensor, user or service with a third of all rows) does the same for its partition. Both are
 avoided here:
 
-1. Positions. The leading order column is cut into ranges at approximate quantiles (the only
-   driver-side data is the list of cut points, bounded by the bucket count). Rows are counted
-   per (key, range); a running total of those counts gives each range's first position; a
-   ``row_number`` inside (key, range) adds the offset. The result is a dense 0-based position
-   per key, computed by many tasks even for a single key.
+1. Positions. One grouped count finds the hot keys (more than ``HOT_ROWS`` rows). Other keys
+   are numbered with a plain ``row_number`` per key. For hot keys (or the whole input when
+   there is no key) the leading order column is cut into ranges at approximate quantiles (the
+   only driver-side data is the list of cut points, bounded by the range count); rows are
+   counted per (key, range), a running total of those counts gives each range's first
+   position, and a ``row_number`` inside (key, range) adds the offset. The result is a dense
+   0-based position per key, computed by many tasks even for a single key.
 2. Blocks. Positions are cut into blocks of ``block`` rows; the last ``n - 1`` rows of each block
    are also sent to the next block, the window runs per (key, block) and the copies are
    dropped. Every task holds at most ``block + n - 1`` rows of one key.
@@ -32,6 +34,12 @@ from rillflow.session import shuffle_partitions
 
 DEFAULT_SIZE = 50
 DEFAULT_BLOCK = 4096
+# A key with more rows than this is split into ranges; smaller keys are numbered whole.
+HOT_ROWS = 1_000_000
+# Hot keys are broadcast to tag their rows when there are at most this many, and range offsets
+# when there are at most BROADCAST_STARTS of them.
+BROADCAST_KEYS = 100_000
+BROADCAST_STARTS = 2_000_000
 # Sums run in this exact decimal type so that means and totals do not depend on the
 # order in which an engine adds the values (exact for measures with up to six decimals).
 EXACT_SUM_TYPE = "decimal(24,6)"
@@ -54,12 +62,13 @@ def order_number(df: DataFrame, name: str) -> Column:
     return c.cast("double")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str],
+                    how: str = "inner") -> DataFrame:
     """Equi-join where NULL keys match each other (NULL is one key); keeps left's columns."""
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
                      *[c for c in right.columns if c not in cols])
     cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in cols]
-    return left.join(r, cond, "inner").drop(*[f"_r_{c}" for c in cols])
+    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
 def add_positions(
@@ -70,13 +79,16 @@ def add_positions(
     pos_col: str = "_pos",
     ranges: int | None = None,
     running: dict[str, Column] | None = None,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Adds a dense 0-based position per key, following ``order`` (which must be a total order).
 
-    ``range_value`` is a numeric expression that never decreases along ``order`` (by default the
-    first order column); it is cut at approximate quantiles so that no task sees a whole key.
-    ``running`` maps output names to 0/1 expressions whose running totals (this row included)
-    are added in the same pass.
+    A key with at most ``hot_rows`` rows is numbered by a plain ``row_number`` over that key,
+    which fits one task. A hotter key (and the whole input when there is no key) is cut into
+    ranges of ``range_value`` - a number that never decreases along ``order``, by default the
+    first order column - at approximate quantiles; each range is numbered in its own task and
+    offset by the counts of the ranges before it. ``running`` maps output names to 0/1
+    expressions whose running totals (this row included) are added in the same pass.
     """
     running = running or {}
     spark = df.sparkSession
@@ -86,37 +98,74 @@ def add_positions(
         if not isinstance(first, str):
             raise ValueError("give range_value when the first order item is an expression")
         range_value = order_number(df, first)
-    n = ranges or max(2 * shuffle_partitions(spark), 16)
+    flags = {f"_f_{name}": expr.cast("long") for name, expr in running.items()}
     staged = df.withColumn("_rv", F.coalesce(range_value, F.lit(float("-inf"))))
+    if flags:
+        staged = staged.withColumns(flags)
+
+    if keys:
+        hot = (staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_kn"))
+               .where(F.col("_kn") > hot_rows).select(*keys).withColumn("_hot", F.lit(True)))
+        n_hot = hot.count()
+        if n_hot == 0:
+            return _plain_positions(staged, order, keys, pos_col, running, flags)
+        side = F.broadcast(hot) if n_hot <= BROADCAST_KEYS else hot
+        staged = _null_safe_join(staged, side, keys, how="left").withColumn(
+            "_hot", F.coalesce(F.col("_hot"), F.lit(False)))
+        hot_rows_df = staged.where(F.col("_hot"))
+    else:
+        staged = staged.withColumn("_hot", F.lit(True))
+        hot_rows_df = staged
+
+    n = ranges or max(2 * shuffle_partitions(spark), 16)
     probs = [i / n for i in range(1, n)]
-    row = staged.select(F.percentile_approx("_rv", probs, 10000).alias("q")).first()
+    row = hot_rows_df.select(F.percentile_approx("_rv", probs, 10000).alias("q")).first()
     cuts = sorted({float(x) for x in (row["q"] or [])
                    if x is not None and math.isfinite(float(x))})
     splits = [float("-inf")] + cuts + [float("inf")]
     if len(splits) < 3:
         splits = [float("-inf"), 0.0, float("inf")]
     staged = Bucketizer(
-        splits=splits, inputCol="_rv", outputCol="_rng", handleInvalid="keep"
+        splits=splits, inputCol="_rv", outputCol="_bkt", handleInvalid="keep"
     ).transform(staged).drop("_rv")
+    # Ranges split hot keys only; every other key stays whole in range 0.
+    staged = staged.withColumn("_rng", F.when(F.col("_hot"), F.col("_bkt")).otherwise(0.0)) \
+        .drop("_bkt")
 
-    flags = {f"_f_{name}": expr.cast("long") for name, expr in running.items()}
-    staged = staged.withColumns(flags) if flags else staged
-    counts = staged.groupBy(*keys, "_rng").agg(
+    counts = staged.where(F.col("_hot")).groupBy(*keys, "_rng").agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(f).alias(f"_n{f}") for f in flags])
     before = Window.partitionBy(*keys).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(
         *keys, "_rng", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
         *[F.coalesce(F.sum(f"_n{f}").over(before), F.lit(0)).alias(f"_s{f}") for f in flags],
     )
-    joined = _null_safe_join(staged, starts, [*keys, "_rng"])
-    within = Window.partitionBy(*keys, "_rng").orderBy(*order)
+    # One row per (hot key, range); broadcast when that count is known to be small.
+    small = not keys or n_hot * n <= BROADCAST_STARTS
+    joined = _null_safe_join(staged, F.broadcast(starts) if small else starts,
+                             [*keys, "_rng"], how="left")
+    out = _number(joined, order, [*keys, "_rng"], pos_col, running, flags,
+                  start=F.coalesce(F.col("_start"), F.lit(0)),
+                  flag_starts={f: F.coalesce(F.col(f"_s{f}"), F.lit(0)) for f in flags})
+    return out.drop("_start", "_rng", "_hot", *[f"_s{f}" for f in flags])
+
+
+def _number(df: DataFrame, order, partition: list[str], pos_col: str, running: dict,
+            flags: dict, start: Column, flag_starts: dict) -> DataFrame:
+    within = Window.partitionBy(*partition).orderBy(*order)
     upto = within.rowsBetween(Window.unboundedPreceding, 0)
-    out = joined.withColumn(
-        pos_col, (F.col("_start") + F.row_number().over(within) - 1).cast("long"))
+    out = df.withColumn(pos_col, (start + F.row_number().over(within) - 1).cast("long"))
     for name in running:
         f = f"_f_{name}"
-        out = out.withColumn(name, (F.col(f"_s{f}") + F.sum(f).over(upto)).cast("long"))
-    return out.drop("_start", "_rng", *flags, *[f"_s{f}" for f in flags])
+        out = out.withColumn(name, (flag_starts[f] + F.sum(f).over(upto)).cast("long"))
+    return out.drop(*flags)
+
+
+def _plain_positions(staged: DataFrame, order, keys: list[str], pos_col: str, running: dict,
+                     flags: dict) -> DataFrame:
+    """Positions when no key is hot: one ``row_number`` per key."""
+    out = _number(staged.drop("_rv"), order, keys, pos_col, running, flags, F.lit(0),
+                  {f: F.lit(0) for f in flags})
+    return out
 
 
 def neighbour(positioned: DataFrame, keys: Sequence[str], pos: str, columns: Sequence[str],
@@ -149,6 +198,7 @@ def rolling_stats(
     block: int = DEFAULT_BLOCK,
     positions: str | None = None,
     ranges: int | None = None,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Adds ``window_count``, ``rolling_mean``, ``rolling_std`` (population form), ``rolling_sum``,
     ``rolling_min``, ``rolling_max`` and ``rolling_median`` (those named in ``stats``) over the
@@ -165,7 +215,8 @@ def rolling_stats(
     keys = list(keys)
     present = df.where(F.col(value).isNotNull())
     if positions is None:
-        present = add_positions(present, order, keys, range_value=range_value, ranges=ranges)
+        present = add_positions(present, order, keys, range_value=range_value, ranges=ranges,
+                                hot_rows=hot_rows)
         pos = "_pos"
     else:
         pos = positions

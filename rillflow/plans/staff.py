@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -159,16 +159,16 @@ def clean_mean_fill(df: DataFrame, output_path: str) -> dict:
     """Profiles ``df``, fills numeric NULL and NaN with column means (integral columns take the
     mean truncated toward zero), removes exact repeats and overwrites ``output_path`` as
     Parquet. Filling comes first, so repeats weigh on the means and rows made equal by the fill
-    collapse. Returns the report: row and column counts, NULLs per column, repeats removed."""
+    collapse. Returns the report: row and column counts, NULLs per column, repeats removed
+    (filling keeps the row count, so repeats are the input rows minus the rows written)."""
     before = profile.shape(df).crossJoin(
         profile.null_counts(df).select(F.to_json(F.struct("*")).alias("nulls"))).first()
     filled = clean.impute_mean(df, clean.numeric_columns(df))
-    counted_in, counted_out = Observation("filled"), Observation("kept")
-    deduped = clean.distinct_rows(filled.observe(counted_in, F.count(F.lit(1)).alias("n")))
-    sink_file(deduped.observe(counted_out, F.count(F.lit(1)).alias("n")), output_path)
+    sink_file(clean.distinct_rows(filled), output_path)
+    written = df.sparkSession.read.parquet(output_path).count()
     report = {
         "row_count": before["row_count"], "column_count": before["column_count"],
-        "nulls": before["nulls"], "rows_removed": counted_in.get["n"] - counted_out.get["n"],
+        "nulls": before["nulls"], "rows_removed": before["row_count"] - written,
     }
     log.info("mean-fill cleaning: %s", report)
     return report

@@ -110,14 +110,15 @@ def _last_window(spark, vals, keys=None):
     rows = [(i, "k", v) for i, v in enumerate(vals)]
     df = spark.createDataFrame(rows, "seq long, k string, v double")
     stats = rolling.rolling_stats(df, "v", ["seq"], keys=("k",) if keys else (),
-                                  stats=rolling.ALL_STATS, block=64)
+                                  stats=rolling.ALL_STATS, block=64,
+                                  hot_rows=5 if keys == "hot" else rolling.HOT_ROWS)
     z = rolling.zscore(F.col("v"), F.col("rolling_mean"), F.col("rolling_std"))
     out = stats.withColumn("z", z).withColumn(
         "flag", rolling.anomaly_flag(F.col("window_count"), F.col("rolling_std"), F.col("z")))
     return out.orderBy(F.col("seq").desc()).first()
 
 
-@pytest.mark.parametrize("keys", [False, True])
+@pytest.mark.parametrize("keys", [False, True, "hot"])
 def test_rolling_cases(spark, keys):
     r = _last_window(spark, [20.0] * 9 + [30.0], keys)
     assert (r.rolling_mean, r.rolling_std, r.z, r.flag) == (21.0, 3.0, 3.0, True)
@@ -133,13 +134,16 @@ def test_rolling_cases(spark, keys):
     assert math.isclose(r.rolling_std, 14.430870, abs_tol=1e-6)
 
 
-def test_rolling_blocks_match_one_window(spark):
-    """Block edges (block smaller than the data) give the same statistics as a plain window."""
-    rows = [(i, f"k{i % 3}", float((i * 37) % 101)) for i in range(600)]
+@pytest.mark.parametrize("hot_rows", [10, 150, rolling.HOT_ROWS])
+def test_rolling_blocks_match_one_window(spark, hot_rows):
+    """Block edges, split hot keys (k0 is the hot one) and whole small keys give the same
+    statistics as a plain window; NULL measures and a NULL key are odd rows."""
+    rows = [(i, "k0" if i % 2 else (f"k{i % 3}" if i % 5 else None),
+             float((i * 37) % 101)) for i in range(600)]
     rows += [(600 + i, "k0", None) for i in range(5)]
     df = spark.createDataFrame(rows, "seq long, k string, v double")
     got = rolling.rolling_stats(df, "v", ["seq"], keys=("k",), stats=("count", "sum"),
-                                block=64, ranges=7)
+                                block=64, ranges=7, hot_rows=hot_rows)
     from pyspark.sql import Window
     w = Window.partitionBy("k").orderBy("seq").rowsBetween(-49, 0)
     want = df.where("v IS NOT NULL").select("seq", F.count("v").over(w).alias("c"),
