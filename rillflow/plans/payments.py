@@ -233,3 +233,24 @@ SELECT partition, "offset", user_id, transaction_id, amount, rolling_mean, rolli
 FROM s WHERE n >= 10 AND rolling_std <> 0
   AND round(abs(amount - rolling_mean) / rolling_std, 9) > 2
 """
+
+
+def payments_user_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user, event-time day and currency (trimmed, upper-cased): completed transactions at
+    their final status and their total, the baseline behind per-user spending alerts."""
+    final = final_status(read_table(spark, folder, "payments")).where(
+        F.col("status") == "completed")
+    return final.groupBy("user_id", F.to_date("ts").alias("day"),
+                         normalised_currency().alias("currency")).agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("spend"))
+
+
+PAYMENTS_USER_DAILY_SPEND_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payments WHERE transaction_id IS NOT NULL),
+f AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY transaction_id
+        ORDER BY ingest_ts DESC, partition DESC, "offset" DESC) = 1)
+SELECT user_id, CAST(ts AS DATE) AS day,
+       upper(trim(currency, E' \\t\\n\\r\\f\\x0B')) AS currency,
+       count(*) AS payments, sum(amount) AS spend
+FROM f WHERE status = 'completed' GROUP BY 1, 2, 3
+"""

@@ -227,3 +227,40 @@ def sensor_topic_records(readings: DataFrame, topic: str = SENSOR_TOPIC) -> Data
 
 def encode_sensor_messages(spark: SparkSession, folder: str) -> DataFrame:
     return sensor_topic_records(read_records(spark, folder, "sensor_readings"))
+
+
+def sensor_anomaly_rate_by_location(spark: SparkSession, folder: str,
+                                    threshold: float = 2.0) -> DataFrame:
+    """Per location and event-time day: readings with a temperature, how many the per-sensor
+    monitor flags, and the flagged share - the alert volume an operator would see."""
+    readings = read_records(spark, folder, "sensor_readings", [*WINDOW_COLUMNS, "location", "ts"])
+    stats = rolling.rolling_stats(readings, "temperature", SENSOR_ORDER, keys=("sensor_id",))
+    z = rolling.zscore(F.col("temperature"), F.col("rolling_mean"), F.col("rolling_std"))
+    flagged = stats.withColumn("flag", rolling.anomaly_flag(
+        F.col("window_count"), F.col("rolling_std"), z, threshold))
+    return flagged.groupBy(F.to_date("ts").alias("day"), "location").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if("flag").alias("anomalies"),
+        (F.count_if("flag") / F.count(F.lit(1))).alias("anomaly_rate"))
+
+
+SENSOR_ANOMALY_RATE_BY_LOCATION_SQL = """
+WITH r AS (SELECT DISTINCT * FROM sensor_readings),
+s AS (
+  SELECT ts, location, temperature,
+         COUNT(temperature) OVER w AS n,
+         CAST(SUM(CAST(temperature AS DECIMAL(24,6))) OVER w AS DOUBLE)
+           / COUNT(temperature) OVER w AS m,
+         STDDEV_POP(temperature) OVER w AS sd
+  FROM r WHERE temperature IS NOT NULL
+  WINDOW w AS (PARTITION BY sensor_id ORDER BY ingest_ts, partition, "offset"
+               ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+),
+f AS (SELECT ts, location, coalesce(n >= 10 AND sd <> 0
+                                   AND round(abs(temperature - m) / sd, 9) > 2, false) AS flag
+      FROM s)
+SELECT CAST(ts AS DATE) AS day, location, count(*) AS readings,
+       count(*) FILTER (WHERE flag) AS anomalies,
+       count(*) FILTER (WHERE flag) / count(*) AS anomaly_rate
+FROM f GROUP BY 1, 2
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rillflow.plans import logs, payments
+from rillflow.plans import logs, payments, sensors
 from tests.conftest import data_folder
 from tests.oracle import assert_same_rows
 
@@ -20,6 +20,8 @@ CASES = [
     (payments.user_spend_anomalies, payments.USER_SPEND_ANOMALIES_SQL),
     (logs.log_status_class_counts, logs.LOG_STATUS_CLASS_COUNTS_SQL),
     (logs.service_latency_anomalies, logs.SERVICE_LATENCY_ANOMALIES_SQL),
+    (payments.payments_user_daily_spend, payments.PAYMENTS_USER_DAILY_SPEND_SQL),
+    (sensors.sensor_anomaly_rate_by_location, sensors.SENSOR_ANOMALY_RATE_BY_LOCATION_SQL),
 ]
 
 
