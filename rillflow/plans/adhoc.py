@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rillflow.operators import analytics, clean
-from rillflow.sources.tables import read_records, read_table
+from rillflow.sources.tables import read_table
 
 # An example of the user-written SQL this job runs: hot readings per location.
 HOT_READINGS_BY_LOCATION = """
@@ -18,11 +18,15 @@ GROUP BY location
 
 
 def register_views(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The landing tables each record once, and the people export without exact repeats."""
+    """The landing tables each record once, and the people export without exact repeats.
+
+    Copies are identical in every column, so a distinct over all columns keeps each record
+    once; because every column is a grouping key, the filters of user SQL move below it to the
+    scan."""
     return {
-        "sensor_readings": read_records(spark, folder, "sensor_readings"),
-        "payments": read_records(spark, folder, "payments"),
-        "service_logs": read_records(spark, folder, "service_logs"),
+        "sensor_readings": read_table(spark, folder, "sensor_readings").distinct(),
+        "payments": read_table(spark, folder, "payments").distinct(),
+        "service_logs": read_table(spark, folder, "service_logs").distinct(),
         "staff": clean.distinct_rows(read_table(spark, folder, "staff")),
     }
 
