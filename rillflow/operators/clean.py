@@ -103,7 +103,7 @@ def impute_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     count); integral columns take it truncated toward zero."""
     columns = list(columns) if columns is not None else numeric_columns(df)
     spark = df.sparkSession
-    medians = {c: quantiles.exact_median(df, c) for c in columns}
+    medians = {c: q[0] for c, q in quantiles.exact_quantiles_of(df, columns, [0.5]).items()}
     fills = spark.createDataFrame(
         [tuple(medians[c] for c in columns)],
         T.StructType([T.StructField(c, T.DoubleType()) for c in columns]),

@@ -64,7 +64,7 @@ def robust(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(x - median) / (q3 - q1) with exact interpolated quartiles; when q3 equals q1 every
     present value scales to 0."""
     spark = df.sparkSession
-    qs = {c: quantiles.exact_quantiles(df, c, [0.25, 0.5, 0.75]) for c in columns}
+    qs = quantiles.exact_quantiles_of(df, columns, [0.25, 0.5, 0.75])
     row = []
     fields = []
     for c in columns:
