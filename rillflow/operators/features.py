@@ -52,3 +52,10 @@ def calendar(ts: Column) -> list[Column]:
         F.dayofmonth(ts).alias("day"), F.hour(ts).alias("hour"),
         F.weekday(ts).alias("weekday"),
     ]
+
+
+def hour_start(ts: Column) -> Column:
+    """A zone-less timestamp truncated to its hour, built from its own fields so that the
+    session time zone plays no part (``date_trunc`` goes through it)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))

@@ -96,7 +96,7 @@ def sensor_hourly_summary(spark: SparkSession, folder: str) -> DataFrame:
     readings = read_records(spark, folder, "sensor_readings",
                             ["ts", "location", "temperature"]).where(F.col("ts").isNotNull())
     return (
-        readings.groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "location")
+        readings.groupBy(features.hour_start(F.col("ts")).alias("hour_start"), "location")
         .agg(
             F.count(F.lit(1)).alias("readings"),
             F.count("temperature").alias("with_temperature"),
