@@ -96,3 +96,44 @@ def test_change_snapshot_ignores_order_and_batches(spark, scratch):
                                              max_files_per_trigger=1), root, compact_every=2)
     assert_same_rows(streams.change_snapshot_result(spark, root), folder,
                      changes.CDC_SNAPSHOT_SQL)
+
+
+def test_keyed_stream_monitor_equals_batch_windows(spark, scratch):
+    """Per-sensor windows carried across micro-batches and a restart equal the batch job."""
+    from rillflow.operators import rolling
+    from rillflow.streaming import monitors
+
+    folder = data_folder("odd")
+    landing = os.path.join(scratch, "landing")
+    order = ARRIVAL_ORDER["sensor_readings"]
+    schema = land_in_parts(spark, folder, "sensor_readings", landing, 4, order)
+    root = os.path.join(scratch, "keyed")
+
+    def run(src):
+        monitor = monitors.CountWindowMonitor(
+            root, "temperature", order, ["partition", "offset", "sensor_id"],
+            ("count", "mean", "sum"), keys=("sensor_id",))
+        stream = monitors.deduplicated(landed_files(spark, src, "sensor_readings", schema,
+                                                    max_files_per_trigger=1),
+                                       ["partition", "offset"])
+        from rillflow.streaming.runner import run_batches
+        run_batches(stream, monitor, os.path.join(root, "checkpoint"))
+        return monitor
+
+    half = os.path.join(scratch, "half")
+    os.makedirs(half)
+    files = sorted(os.listdir(landing))
+    for f in files[:2]:
+        shutil.copy2(os.path.join(landing, f), os.path.join(half, f))
+    run(half)
+    for f in files[2:]:
+        shutil.copy2(os.path.join(landing, f), os.path.join(half, f))
+    monitor = run(half)
+    got = {(r.partition, r.offset): (r.window_count, r.rolling_sum)
+           for r in monitor.results(spark).collect()}
+    batch = rolling.rolling_stats(
+        spark.read.parquet(table_path(folder, "sensor_readings")).dropDuplicates(
+            ["partition", "offset"]), "temperature", order, keys=("sensor_id",),
+        stats=("count", "sum"))
+    want = {(r.partition, r.offset): (r.window_count, r.rolling_sum) for r in batch.collect()}
+    assert got == want
