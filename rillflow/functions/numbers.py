@@ -15,9 +15,6 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # Optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-INTEGER_TYPES = {"tinyint", "smallint", "int", "integer", "bigint", "long", "short", "byte"}
-FLOAT_TYPES = {"double", "float"}
-
 
 def trimmed(text: Column) -> Column:
     """Text without surrounding white space (spaces, tabs and line breaks)."""

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from rillflow.functions.numbers import canonical_type, parse_number
 from rillflow.operators import quantiles
 
-INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FLOATING = (T.FloatType, T.DoubleType)
 
 

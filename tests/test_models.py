@@ -4,7 +4,6 @@ import math
 import os
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from rillflow.operators import models
