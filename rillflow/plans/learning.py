@@ -102,7 +102,7 @@ def payment_failure_logistic(spark: SparkSession, folder: str) -> DataFrame:
     rows = models.split_by_key(final, [F.col("transaction_id")], HOLD_OUT,
                                ("train", "held_out"), name="_split").select(
         "transaction_id", "category", "amount",
-        (F.col("status") == "failed").cast("int").alias("label"),
+        F.coalesce(F.col("status") == "failed", F.lit(False)).cast("int").alias("label"),
         (F.col("_split") == "held_out").alias("held_out"),
         F.log1p(F.greatest(F.col("amount"), F.lit(0.0))).alias("log_amount"),
     )

@@ -92,6 +92,12 @@ def _auc(y, p):
     return (ranks[y == 1].sum() - n1 * (n1 + 1) / 2) / (n1 * n0)
 
 
+def test_payment_failure_logistic_on_odd_rows(spark):
+    out = learning.payment_failure_logistic(spark, data_folder("odd"))
+    assert out.where("label IS NULL").count() == 0
+    assert out.count() == out.select("transaction_id").distinct().count()
+
+
 def test_payment_failure_logistic_auc(spark):
     out = learning.payment_failure_logistic(spark, data_folder("sf0.01"))
     held = out.where("held_out AND failure_probability IS NOT NULL").toPandas()
