@@ -137,3 +137,21 @@ def test_keyed_stream_monitor_equals_batch_windows(spark, scratch):
         stats=("count", "sum"))
     want = {(r.partition, r.offset): (r.window_count, r.rolling_sum) for r in batch.collect()}
     assert got == want
+
+
+def test_retried_batch_leaves_store_unchanged(spark, scratch):
+    from rillflow.operators import cdc
+    from rillflow.streaming.changes import SnapshotStore
+
+    events = spark.read.parquet(table_path(data_folder("odd"), "change_events"))
+    first, second = events.randomSplit([0.5, 0.5], seed=7)
+    store = SnapshotStore(os.path.join(scratch, "store"), cdc.changes_from_table,
+                          compact_every=2)
+    store(first, 0)
+    store(second, 1)  # compacts batches 0 and 1 into a base
+    once = store.live(spark).collect()
+    store(second, 1)  # the same batch again, as after a failure before its commit
+    store(first, 0)
+    again = store.live(spark).collect()
+    assert sorted(map(tuple, once), key=str) == sorted(map(tuple, again), key=str)
+    assert os.path.exists(os.path.join(scratch, "store", "base", "upto=1", "_COMPLETE"))
