@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.operators.rolling import _null_safe_join, add_positions
+from rillflow.operators.rolling import HOT_ROWS, _null_safe_join, add_positions
 
 
 def _desc_range_value(value: Column) -> Column:
@@ -23,28 +23,29 @@ def _desc_range_value(value: Column) -> Column:
 
 
 def row_number_and_rank_desc(df: DataFrame, group: Sequence[str], value: str,
-                             tiebreak: Sequence[str]) -> DataFrame:
+                             tiebreak: Sequence[str], hot_rows: int = HOT_ROWS) -> DataFrame:
     """Adds ``row_num`` (order: ``value`` descending, NULLs last, then ``tiebreak`` ascending)
     and ``rank`` (1 + rows of the group with a strictly larger value; NULL values share the
     rank after all non-NULL ones)."""
     group = list(group)
     order = [F.col(value).desc_nulls_last(), *[F.col(t).asc() for t in tiebreak]]
     positioned = add_positions(df, order, group, range_value=_desc_range_value(F.col(value)),
-                               pos_col="_pos")
+                               pos_col="_pos", hot_rows=hot_rows)
     numbered = positioned.withColumn("row_num", (F.col("_pos") + 1).cast("int")).drop("_pos")
     firsts = numbered.groupBy(*group, value).agg(F.min("row_num").alias("rank"))
     return _null_safe_join(numbered, firsts, [*group, value])
 
 
-def dense_rank_desc(df: DataFrame, group: Sequence[str], value: Column, name: str
-                    ) -> DataFrame:
+def dense_rank_desc(df: DataFrame, group: Sequence[str], value: Column, name: str,
+                    hot_rows: int = HOT_ROWS) -> DataFrame:
     """Adds ``name`` = 1 + number of distinct larger non-NULL values in the group; rows whose
     value is NULL get NULL."""
     group = list(group)
     staged = df.withColumn("_v", value)
     distinct = staged.where(F.col("_v").isNotNull()).select(*group, "_v").distinct()
     positioned = add_positions(distinct, [F.col("_v").desc()], group,
-                               range_value=-F.col("_v").cast("double"), pos_col="_pos")
+                               range_value=-F.col("_v").cast("double"), pos_col="_pos",
+                               hot_rows=hot_rows)
     ranks = positioned.select(*group, "_v", (F.col("_pos") + 1).cast("int").alias(name))
     cols = [*group, "_v"]
     r = ranks.select(*[F.col(c).alias(f"_r_{c}") for c in cols], name)
