@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillflow.session import size_in_bytes
+
 # Dimension tables below this many bytes (Spark's own estimate) are broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
@@ -46,15 +48,6 @@ def collect_sorted(df: DataFrame, key: str, value: str, count_name: str = "payme
     )
 
 
-def size_in_bytes(df: DataFrame) -> int | None:
-    """Spark's size estimate of a plan's output, or None when it has none."""
-    try:
-        stats = df._jdf.queryExecution().optimizedPlan().stats()
-        return int(str(stats.sizeInBytes()))
-    except Exception:
-        return None
-
-
 def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "inner",
                    limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Joins a fact table to a dimension table. The dimension is broadcast when its estimated

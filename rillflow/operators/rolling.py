@@ -30,12 +30,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillflow.session import shuffle_partitions
+from rillflow.session import input_bytes, shuffle_partitions
 
 DEFAULT_SIZE = 50
 DEFAULT_BLOCK = 4096
 # A key with more rows than this is split into ranges; smaller keys are numbered whole.
 HOT_ROWS = 1_000_000
+# Each range aims at about this many input bytes; the range count is capped.
+BYTES_PER_RANGE = 64 * 1024 * 1024
+MAX_RANGES = 20_000
 # Hot keys are broadcast to tag their rows when there are at most this many, and range offsets
 # when there are at most BROADCAST_STARTS of them.
 BROADCAST_KEYS = 100_000
@@ -117,7 +120,7 @@ def add_positions(
         staged = staged.withColumn("_hot", F.lit(True))
         hot_rows_df = staged
 
-    n = ranges or max(2 * shuffle_partitions(spark), 16)
+    n = ranges or range_count(df)
     probs = [i / n for i in range(1, n)]
     row = hot_rows_df.select(F.percentile_approx("_rv", probs, 10000).alias("q")).first()
     cuts = sorted({float(x) for x in (row["q"] or [])
@@ -149,6 +152,15 @@ def add_positions(
     return out.drop("_start", "_rng", "_hot", *[f"_s{f}" for f in flags])
 
 
+def range_count(df: DataFrame) -> int:
+    """How many ranges to cut the order into: at least twice the shuffle partitions, and
+    enough that a range holds about ``BYTES_PER_RANGE`` of the input files."""
+    floor = max(2 * shuffle_partitions(df.sparkSession), 16)
+    size = input_bytes(df)
+    by_size = (size // BYTES_PER_RANGE + 1) if size else 0
+    return int(min(max(floor, by_size), MAX_RANGES))
+
+
 def _number(df: DataFrame, order, partition: list[str], pos_col: str, running: dict,
             flags: dict, start: Column, flag_starts: dict) -> DataFrame:
     within = Window.partitionBy(*partition).orderBy(*order)
