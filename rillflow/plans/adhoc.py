@@ -33,6 +33,7 @@ def register_views(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def ad_hoc_sql_view(spark: SparkSession, folder: str,
                     query: str = HOT_READINGS_BY_LOCATION) -> DataFrame:
+    """Runs user SQL (by default hot readings per location) over the registered views."""
     return analytics.run_sql(spark, query, register_views(spark, folder))
 
 

@@ -13,10 +13,12 @@ from rillflow.sources.tables import read_records
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw topic records, each record once."""
     return read_records(spark, folder, "bus_messages")
 
 
 def bus_route_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Routed records with their handler: sensor, transaction or log; other topics drop."""
     r = records(spark, folder).select("topic", "partition", "offset")
     return r.withColumn("route", bus.route(F.col("topic"))).where(F.col("route").isNotNull())
 
@@ -28,15 +30,21 @@ def _decode_job(spark, folder, handler, payload, job):
 
 
 def bus_decode_sensor_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor topic records decoded under the declared reading schema; undecodable payloads
+    go to a reject folder."""
     return _decode_job(spark, folder, "sensor", bus.SENSOR_PAYLOAD, "bus_decode_sensor")
 
 
 def bus_decode_transaction_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction topic records decoded under the declared payment schema; undecodable
+    payloads go to a reject folder."""
     return _decode_job(spark, folder, "transaction", bus.TRANSACTION_PAYLOAD,
                        "bus_decode_transaction")
 
 
 def bus_decode_log_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Log topic records decoded under the declared log schema; undecodable payloads go to a
+    reject folder."""
     return _decode_job(spark, folder, "log", bus.LOG_PAYLOAD, "bus_decode_log")
 
 
@@ -48,18 +56,22 @@ def bus_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bus_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic, field name and JSON kind: how many records carry it, to spot schema drift."""
     return bus.field_inventory(records(spark, folder))
 
 
 def bus_event_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The classifier feature array of each routed record with a JSON object payload."""
     return bus.event_features(records(spark, folder))
 
 
 def change_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records of the two change topics."""
     return records(spark, folder).where(F.col("topic").isin(*bus.CHANGE_TOPICS))
 
 
 def cdc_normalize_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """Change envelopes decoded into operation, key, image ids, source and commit time."""
     ch = cdc.changes_from_envelopes(change_records(spark, folder))
     return ch.select(
         "topic", "partition", "offset", "operation", "record_key",

@@ -21,22 +21,27 @@ def cdc_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cdc_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Creates and updates applied, deletes, ignored events and live keys."""
     return cdc.statistics(changes(spark, folder))
 
 
 def cdc_row_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every row with its validity range."""
     return cdc.history(changes(spark, folder))
 
 
 def cdc_update_diffs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each update compared with the stored row it replaces."""
     return cdc.update_diffs(changes(spark, folder))
 
 
 def change_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The numeric features of each created or updated row image."""
     return cdc.change_features(changes(spark, folder))
 
 
 def change_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The training label of each created or updated row image."""
     return cdc.change_labels(changes(spark, folder))
 
 

@@ -47,16 +47,19 @@ def _complete_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clustered_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete readings with their k-means cluster and scaled measures."""
     assigned, _ = models.kmeans_clusters(_complete_readings(spark, folder), MEASURES, k=3)
     return assigned
 
 
 def sensor_kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each reading with all three measures."""
     return clustered_readings(spark, folder).select("partition", "offset", "sensor_id",
                                                     "cluster")
 
 
 def sensor_kmeans_centers(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and scaled centre of each cluster."""
     return models.cluster_centres(clustered_readings(spark, folder), MEASURES).select(
         "cluster", "size", "center_temperature", "center_humidity", "center_pressure")
 
@@ -76,6 +79,8 @@ def train_status_forest(readings: DataFrame) -> PipelineModel:
 
 
 def sensor_status_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Status forest trained on 80% of complete readings; predictions and confidence for all
+    of them."""
     r = _held_out(_complete_readings(spark, folder).where(F.col("status").isNotNull()))
     model = train_status_forest(r.where(~F.col("held_out")))
     scored = models.score_classifier(model, r, MEASURES, "predicted_status")
@@ -84,6 +89,8 @@ def sensor_status_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_humidity_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Humidity forest trained on 80% of trainable readings; a prediction for every scorable
+    reading."""
     r = read_records(spark, folder, "sensor_readings")
     trainable = (F.col("temperature").isNotNull() & F.col("pressure").isNotNull()
                  & F.col("humidity").isNotNull())
@@ -127,6 +134,8 @@ def run_status_scoring(readings_stream: DataFrame, model: PipelineModel, root: s
 
 
 def sensor_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Trains the status forest, stores it, and scores the readings as a stream with the
+    loaded model."""
     root = new_job_dir(spark, "sensor_stream_scoring")
     train_status_forest(read_records(spark, folder, "sensor_readings")).write().save(
         f"{root}/model")

@@ -18,6 +18,7 @@ ALERT_FIELDS = ("service", "timestamp", "level", "response_time_ms", "status_cod
 
 
 def logs(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    """Log records, each record once (only ``columns`` when given)."""
     return read_records(spark, folder, "service_logs", columns)
 
 
@@ -66,6 +67,7 @@ def slow_alert_records(records: DataFrame, threshold: int = SLOW_MS,
 
 
 def publish_slow_log_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyed JSON alert records for every slow response."""
     return slow_alert_records(logs(spark, folder, ["service", "ts", "level", "response_time_ms",
                                                    "status_code"]))
 

@@ -76,6 +76,7 @@ def run_online_training(events: DataFrame, root: str, until_idle: bool = True):
 
 
 def final_state(spark: SparkSession, root: str) -> online.OnlineState:
+    """The latest stored model version of a training run."""
     return OnlineTrainer(root).state_before(spark)
 
 
@@ -95,6 +96,7 @@ def live_predictions(spark: SparkSession, folder: str, state: online.OnlineState
 
 
 def moments_table(spark: SparkSession, state: online.OnlineState) -> DataFrame:
+    """The running feature moments of a model state as rows."""
     rows = [(f, int(n), float(m) if n else None, float(m2 / n) if n else None)
             for f, n, m, m2 in zip(state.features, state.n, state.mean, state.m2)]
     return spark.createDataFrame(rows, "feature string, n bigint, mean double, variance double")
@@ -107,18 +109,21 @@ def _trained(spark: SparkSession, folder: str, job: str) -> tuple[str, online.On
 
 
 def cdc_online_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Trains the online models on the change feed and predicts the class of every live row."""
     _, state = _trained(spark, folder, "cdc_online_classifier")
     return live_predictions(spark, folder, state).select(
         "record_key", "label", "predicted_class", "probability")
 
 
 def cdc_online_regressor(spark: SparkSession, folder: str) -> DataFrame:
+    """Trains the online models on the change feed and predicts the target of every live row."""
     _, state = _trained(spark, folder, "cdc_online_regressor")
     return live_predictions(spark, folder, state).select(
         "record_key", "target", "predicted_target")
 
 
 def cdc_feature_moments(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean and population variance of each feature as stored with the models."""
     _, state = _trained(spark, folder, "cdc_feature_moments")
     return moments_table(spark, state)
 

@@ -15,6 +15,7 @@ TOP_N = 100
 
 
 def payments(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    """Payment records, each record once (only ``columns`` when given)."""
     return read_records(spark, folder, "payments", columns)
 
 
@@ -28,25 +29,30 @@ def final_status(records: DataFrame) -> DataFrame:
 
 
 def normalised_currency(c="currency"):
+    """Currency code trimmed and upper-cased."""
     return F.upper(trimmed(F.col(c)))
 
 
 def payments_final_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The last event of each transaction in arrival order."""
     return final_status(read_table(spark, folder, "payments")).select(
         "transaction_id", "ts", "user_id", "amount", "currency", "category", "merchant",
         "status", "partition", "offset", "ingest_ts")
 
 
 def merchant_amount_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Record count and amount total per merchant code."""
     return payments(spark, folder, ["merchant", "amount"]).groupBy("merchant").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount_sum"))
 
 
 def payments_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Record count per category."""
     return analytics.group_count(payments(spark, folder, ["category"]), ["category"], "payments")
 
 
 def payments_currency_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, total and maximum amount per normalised currency and status."""
     return payments(spark, folder, ["currency", "status", "amount"]).groupBy(
         normalised_currency().alias("currency"), "status").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount_sum"),
@@ -74,6 +80,7 @@ def user_payment_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payments_with_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment records joined to the merchant directory."""
     merchants = read_table(spark, folder, "merchants").select(
         "merchant", F.col("display_name").alias("merchant_name"),
         F.col("category").alias("merchant_category"), "country", "risk_tier")
@@ -84,12 +91,14 @@ def payments_with_merchant(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payments_rank_in_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Row number and rank by amount within each category."""
     p = payments(spark, folder, ["category", "amount"])
     ranked = ranking.row_number_and_rank_desc(p, ["category"], "amount", ["partition", "offset"])
     return ranked.select("partition", "offset", "category", "amount", "row_num", "rank")
 
 
 def largest_payments(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
+    """The ``n`` largest payment records with their position."""
     p = payments(spark, folder, ["transaction_id", "user_id", "merchant", "amount", "currency",
                                  "status"]).where(F.col("amount").isNotNull())
     top = analytics.top_n(p, [F.col("amount").desc(), F.col("partition"), F.col("offset")], n)

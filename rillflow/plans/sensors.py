@@ -226,6 +226,7 @@ def sensor_topic_records(readings: DataFrame, topic: str = SENSOR_TOPIC) -> Data
 
 
 def encode_sensor_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reading as a keyed JSON record for the sensor topic."""
     return sensor_topic_records(read_records(spark, folder, "sensor_readings"))
 
 

@@ -35,69 +35,84 @@ TEXT_DECLARED_TYPES = {"id": "bigint", "age": "int", "salary": "double"}
 
 
 def staff(spark: SparkSession, folder: str) -> DataFrame:
+    """The people export as stored."""
     return read_table(spark, folder, "staff")
 
 
 # --- profiling -------------------------------------------------------------------------------
 
 def staff_profile_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and column count of the people export."""
     return profile.shape(staff(spark, folder))
 
 
 def staff_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column: present, NULL and NaN counts and numeric statistics."""
     return profile.column_profile(staff(spark, folder))
 
 
 def staff_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read, removed as exact repeats and left."""
     return profile.dedup_report(staff(spark, folder))
 
 
 def staff_text_type_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per declared numeric column of the raw export: fields checked and failing conversion."""
     return profile.type_errors(read_table(spark, folder, "staff_text"), TEXT_DECLARED_TYPES)
 
 
 # --- missing values ----------------------------------------------------------------------------
 
 def staff_drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
+    """People rows without any missing value."""
     return clean.drop_incomplete(staff(spark, folder))
 
 
 def staff_keep_required(spark: SparkSession, folder: str) -> DataFrame:
+    """People rows whose id, name and age are present."""
     return clean.keep_required(staff(spark, folder), ["person_id", "name", "age"])
 
 
 def staff_fill_zero(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing numbers replaced by zero."""
     return clean.fill_zero(staff(spark, folder))
 
 
 def staff_fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing fields replaced by fixed per-column defaults."""
     return clean.fill_constants(staff(spark, folder), STAFF_DEFAULTS)
 
 
 def staff_impute_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing numbers replaced by the column mean, types kept."""
     return clean.impute_mean(staff(spark, folder), STAFF_NUMERIC)
 
 
 def staff_impute_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing age and salary replaced by the exact median."""
     return clean.impute_median(staff(spark, folder), ["age", "salary"])
 
 
 def staff_impute_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values, text included, replaced by the most frequent value."""
     return clean.impute_mode(staff(spark, folder),
                              ["name", "age", "salary", "department", "hired_at"])
 
 
 def staff_text_cast(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw text fields converted by the per-column type mapping."""
     return clean.cast_columns(read_table(spark, folder, "staff_text"), TEXT_CAST_MAPPING)
 
 
 # --- deduplication -----------------------------------------------------------------------------
 
 def staff_distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The people export without exact repeats."""
     return clean.distinct_rows(staff(spark, folder))
 
 
 def staff_one_per_person(spark: SparkSession, folder: str) -> DataFrame:
+    """One whole record per person id."""
     return clean.one_per_key(staff(spark, folder), ["person_id"])
 
 
@@ -122,6 +137,7 @@ def staff_department_salary_stats(spark: SparkSession, folder: str) -> DataFrame
 # --- features, scaling and ranking -------------------------------------------------------------
 
 def staff_age_salary_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Age and salary band of each people row."""
     s = staff(spark, folder)
     return s.select(
         "person_id", "age", "salary",
@@ -135,18 +151,22 @@ def _scaled(df: DataFrame) -> DataFrame:
 
 
 def staff_standard_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Age and salary standardised to zero mean and unit sample deviation."""
     return _scaled(scale.standard(staff(spark, folder), SCALED))
 
 
 def staff_minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Age and salary rescaled to the range 0 to 1."""
     return _scaled(scale.minmax(staff(spark, folder), SCALED))
 
 
 def staff_robust_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Age and salary scaled by median and interquartile range."""
     return _scaled(scale.robust(staff(spark, folder), SCALED))
 
 
 def staff_salary_dense_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense rank of salary within each department, highest first."""
     s = staff(spark, folder).select("person_id", "department", "salary")
     ranked = ranking.dense_rank_desc(s, ["department"], clean.usable_value(s, "salary"),
                                      "salary_rank")
@@ -175,6 +195,7 @@ def clean_mean_fill(df: DataFrame, output_path: str) -> dict:
 
 
 def clean_staff_mean_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean-fill cleaning pipeline, written to Parquet and read back."""
     out = new_job_dir(spark, "clean_staff_mean_fill") + "/cleaned"
     clean_mean_fill(staff(spark, folder), out)
     return spark.read.parquet(out)
@@ -196,6 +217,7 @@ def typed_defaults(raw: DataFrame) -> DataFrame:
 
 
 def clean_staff_typed_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed cleaning pipeline, appended to a declared CSV table and read back."""
     raw = read_table(spark, folder, "staff_text").select("id", "name", "age", "salary",
                                                           "department")
     out = new_job_dir(spark, "clean_staff_typed_defaults") + "/people_csv"
@@ -213,6 +235,7 @@ def mixed_fill(df: DataFrame) -> DataFrame:
 
 
 def clean_staff_mixed_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """The mixed-fill cleaning pipeline, written to Parquet and read back."""
     out = new_job_dir(spark, "clean_staff_mixed_fill") + "/cleaned"
     sink_file(mixed_fill(staff(spark, folder)), out)
     return spark.read.parquet(out)

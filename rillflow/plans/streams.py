@@ -34,6 +34,7 @@ def _ck(root: str) -> str:
 # --- count-window monitors ---------------------------------------------------------------------
 
 def sensor_monitor(root: str) -> monitors.CountWindowMonitor:
+    """The global count-window monitor of sensor temperatures with anomaly flags."""
     return monitors.CountWindowMonitor(
         root, "temperature", ARRIVAL_ORDER["sensor_readings"],
         ["partition", "offset", "sensor_id", "ts"], ("count", "mean", "std"),
@@ -48,10 +49,12 @@ def run_sensor_monitor(readings: DataFrame, root: str, until_idle: bool = True):
 
 
 def sensor_monitor_result(spark: SparkSession, root: str) -> DataFrame:
+    """All rows the sensor monitor has emitted."""
     return sensor_monitor(root).results(spark).select(*SENSOR_MONITOR_COLUMNS)
 
 
 def transaction_monitor(root: str) -> monitors.CountWindowMonitor:
+    """The global count-window monitor of payment amounts."""
     return monitors.CountWindowMonitor(
         root, "amount", ARRIVAL_ORDER["payments"], ["partition", "offset", "transaction_id",
                                                     "user_id"],
@@ -66,6 +69,7 @@ def run_transaction_monitor(payments: DataFrame, root: str, until_idle: bool = T
 
 
 def transaction_monitor_result(spark: SparkSession, root: str) -> DataFrame:
+    """All rows the transaction monitor has emitted."""
     return transaction_monitor(root).results(spark).select(*TRANSACTION_MONITOR_COLUMNS)
 
 
@@ -88,11 +92,13 @@ class _RawSensorHandler:
 
 
 def run_raw_sensor_monitor(records: DataFrame, root: str, until_idle: bool = True):
+    """The sensor monitor fed from raw topic records, each record once."""
     stream = monitors.deduplicated(records, bus.COORDINATES)
     return run_batches(stream, _RawSensorHandler(root), _ck(root), until_idle=until_idle)
 
 
 def raw_sensor_monitor_result(spark: SparkSession, root: str) -> DataFrame:
+    """All rows the raw-record sensor monitor has emitted."""
     return _RawSensorHandler(root).monitor.results(spark).select(*RAW_SENSOR_MONITOR_COLUMNS)
 
 
@@ -105,6 +111,7 @@ def run_log_monitor(logs: DataFrame, root: str, until_idle: bool = True):
 
 
 def log_monitor_result(spark: SparkSession, root: str) -> DataFrame:
+    """All alerts the log monitor has appended."""
     return spark.read.parquet(f"{root}/alerts")
 
 
@@ -118,6 +125,7 @@ def run_error_rate_windows(logs: DataFrame, root: str, until_idle: bool = True):
 
 
 def run_latency_by_service(logs: DataFrame, root: str, until_idle: bool = True):
+    """Latency summary per service kept current after each batch."""
     stream = monitors.deduplicated(logs, RECORD_COORDINATES["service_logs"])
     return run_batches(monitors.latency_by_service(stream),
                        monitors.TableOverwriter(f"{root}/current"), _ck(root),
@@ -125,6 +133,7 @@ def run_latency_by_service(logs: DataFrame, root: str, until_idle: bool = True):
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current answer of a complete-output aggregation job."""
     return spark.read.parquet(f"{root}/current")
 
 
@@ -153,6 +162,7 @@ def run_message_count(records: DataFrame, root: str, until_idle: bool = True):
 
 
 def message_count_result(spark: SparkSession, root: str) -> DataFrame:
+    """Running totals of deliveries, distinct records and routed records."""
     d = monitors.BatchCounter(f"{root}/deliveries", _delivery_counts).totals(spark)
     m = monitors.BatchCounter(f"{root}/messages", _message_counts).totals(spark)
     return d.crossJoin(m).select(
@@ -168,6 +178,7 @@ def run_dedup_records(records: DataFrame, root: str, until_idle: bool = True):
 
 
 def dedup_records_result(spark: SparkSession, root: str) -> DataFrame:
+    """The records the deduplicating stream has passed."""
     return spark.read.parquet(f"{root}/records").select(
         "topic", "partition", "offset", "msg_key", "value", "msg_ts")
 
@@ -175,6 +186,7 @@ def dedup_records_result(spark: SparkSession, root: str) -> DataFrame:
 # --- change capture ----------------------------------------------------------------------------
 
 def change_store(root: str, compact_every: int = 10) -> SnapshotStore:
+    """The durable current-state store of typed change events."""
     return SnapshotStore(f"{root}/store", cdc.changes_from_table, compact_every)
 
 
@@ -186,6 +198,7 @@ def run_change_snapshot(events: DataFrame, root: str, until_idle: bool = True,
 
 
 def change_snapshot_result(spark: SparkSession, root: str) -> DataFrame:
+    """Live keys of the change store."""
     return change_store(root).live(spark)
 
 
@@ -198,6 +211,7 @@ def _raw_change_rejects(batch: DataFrame) -> DataFrame:
 
 
 def raw_change_store(root: str, compact_every: int = 10) -> SnapshotStore:
+    """The durable current-state store of raw change envelopes, with quarantine."""
     return SnapshotStore(f"{root}/store", _raw_changes, compact_every,
                          reject_path=lambda b: f"{root}/rejects/batch={b}",
                          rejects=_raw_change_rejects)
@@ -213,66 +227,77 @@ def run_raw_change_snapshot(records: DataFrame, root: str, until_idle: bool = Tr
 
 
 def raw_change_snapshot_result(spark: SparkSession, root: str) -> DataFrame:
+    """Live keys of the raw-envelope change store."""
     return raw_change_store(root).live(spark, RAW_SNAPSHOT_FIELDS)
 
 
 # --- jobs over the landed tables ---------------------------------------------------------------
 
 def sensor_stream_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """The sensor monitor over the landed readings."""
     root = new_job_dir(spark, "sensor_stream_monitor")
     run_sensor_monitor(landed_files(spark, folder, "sensor_readings"), root)
     return sensor_monitor_result(spark, root)
 
 
 def transaction_stream_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """The transaction monitor over the landed payments."""
     root = new_job_dir(spark, "transaction_stream_monitor")
     run_transaction_monitor(landed_files(spark, folder, "payments"), root)
     return transaction_monitor_result(spark, root)
 
 
 def raw_sensor_stream_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """The sensor monitor over the landed raw topic records."""
     root = new_job_dir(spark, "raw_sensor_stream_monitor")
     run_raw_sensor_monitor(landed_files(spark, folder, "bus_messages"), root)
     return raw_sensor_monitor_result(spark, root)
 
 
 def log_stream_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Slow-response alerts over the landed logs."""
     root = new_job_dir(spark, "log_stream_monitor")
     run_log_monitor(landed_files(spark, folder, "service_logs"), root)
     return log_monitor_result(spark, root)
 
 
 def log_error_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Error share per service and five-minute window over the landed logs."""
     root = new_job_dir(spark, "log_error_rate_windows")
     run_error_rate_windows(landed_files(spark, folder, "service_logs"), root)
     return current_table(spark, root)
 
 
 def log_latency_by_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Latency summary per service over the landed logs."""
     root = new_job_dir(spark, "log_latency_by_service")
     run_latency_by_service(landed_files(spark, folder, "service_logs"), root)
     return current_table(spark, root)
 
 
 def bus_message_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Running message counts over the landed raw records."""
     root = new_job_dir(spark, "bus_message_count")
     run_message_count(landed_files(spark, folder, "bus_messages"), root)
     return message_count_result(spark, root)
 
 
 def bus_dedup_redelivered(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed raw record once."""
     root = new_job_dir(spark, "bus_dedup_redelivered")
     run_dedup_records(landed_files(spark, folder, "bus_messages"), root)
     return dedup_records_result(spark, root)
 
 
 def cdc_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The durable current state built from the landed change events as a stream."""
     root = new_job_dir(spark, "cdc_snapshot_stream")
     run_change_snapshot(landed_files(spark, folder, "change_events"), root)
     return change_snapshot_result(spark, root)
 
 
 def raw_cdc_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The current state built from landed raw change envelopes as a stream."""
     root = new_job_dir(spark, "raw_cdc_snapshot")
     run_raw_change_snapshot(landed_files(spark, folder, "bus_messages"), root)
     return raw_change_snapshot_result(spark, root)
