@@ -42,3 +42,19 @@ def test_flatten_and_collect(spark):
     flat = analytics.flatten(df, "xs", "x")
     lists = {r.k: r.amounts for r in analytics.collect_sorted(flat, "k", "x").collect()}
     assert lists == {"a": [1.0, 2.0, 3.0]}
+
+
+def test_dimension_join_broadcasts_only_below_the_limit(spark):
+    facts = spark.range(0, 1000).withColumn("k", F.col("id") % 10)
+    dim = spark.range(0, 10).withColumnRenamed("id", "k").withColumn("name", F.lit("x"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = analytics.join_dimension(facts, dim, "k")
+        plan = small._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and small.count() == 1000
+        big = analytics.join_dimension(facts, dim, "k", limit=0)
+        plan = big._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan and big.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
