@@ -6,12 +6,13 @@ that leaves some parts equal, so documents are looked up by the hash of each par
 holds several n-grams, so unrelated documents that share one common passage rarely meet, and no
 n-gram frequency is needed.
 
-Token-group matrix. Documents that meet gather around a leader, the one that shares most parts;
-a group is a leader's followers of about one size. Links to leaders are checked first and joined
-into components. What is left are documents whose part also occurs in another component. For
-them the matrix holds the token union of each group; a document's overlap with that union
-bounds its overlap with every member, and only groups that reach the bound are opened and their
-members compared exactly.
+Token-group matrix. Documents that meet gather around a leader, the one that shares most parts.
+Links to leaders are checked first and joined into components. Documents connected by shared
+parts form a group, so links never leave a group. Where a group still holds several components,
+the matrix has the token union of the group with the number of holders of each token. Tokens that
+a document holds alone bound its overlap with all others of the group, and with that the sizes a
+partner can have. Only the size bands of the group that qualify are opened, and only their members
+are compared exactly.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.llm.common import map_arrow, mixed, saved, shingle_set
@@ -129,58 +130,52 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _leaders(shared: DataFrame) -> DataFrame:
-    """For every shared part its followers and leader: the node that shares most parts."""
+    """Every node with the leaders of its parts: the nodes that share most parts."""
     degree = shared.groupBy("node").agg(F.count("*").alias("degree"))
-    ranked = shared.join(degree, "node")
-    top = ranked.groupBy("part").agg(F.max(F.struct("degree", "node")).alias("top"))
-    return shared.join(top, "part").select("node", F.col("top.node").alias("leader"),
-                                           F.col("top.degree").alias("degree"))
+    top = shared.join(degree, "node").groupBy("part").agg(
+        F.max(F.struct("degree", "node")).alias("top"))
+    return shared.join(top, "part").select(
+        F.col("node").alias("a"), F.col("top.node").alias("b")).where("a <> b").distinct()
 
 
-def _across(shared: DataFrame, stars: DataFrame, tokens: DataFrame, components: DataFrame,
-            percent: int) -> DataFrame:
-    """Pairs of nodes from different components that may still be linked.
+def _band(size: Column) -> Column:
+    """Sizes within about 2% of each other."""
+    return F.floor(F.log(size.cast("double")) * 50)
+
 
-    Only nodes that share a part with another component take part. The smaller component's node
-    queries the groups of the larger one."""
-    placed = _with_component(shared, components)
-    mixed_parts = placed.groupBy("part").agg(
+def _across(stars: DataFrame, tokens: DataFrame, components: DataFrame,
+            percent: int) -> DataFrame:
+    """Pairs of nodes from different components of a group that may still be linked. The node of
+    the smaller component queries the group."""
+    groups = connected_components(stars).withColumnRenamed("component", "group")
+    placed = _with_component(groups, components)
+    split = placed.groupBy("group").agg(
         F.min("component").alias("least"), F.max("component").alias("most")).where(
-        "least <> most").select("part")
-    open_nodes = placed.join(mixed_parts, "part").select("node", "component").distinct()
-    # A node follows the leader with most shared parts; a group holds sizes within 2%.
-    groups = stars.groupBy("node").agg(F.max(F.struct("degree", "leader")).alias("top"))
-    weight = _with_component(tokens.select("node"), components).groupBy("component").agg(
-        F.count("*").alias("weight"))
-    members = saved(
-        open_nodes.join(groups, "node").join(weight, "component").join(tokens, "node").select(
-            "node", "component", "weight", "tokens", F.size("tokens").cast("long").alias("n"),
-            F.struct(F.col("top.leader").alias("leader"),
-                     F.floor(F.log(F.size("tokens").cast("double")) * 50).alias("band"))
-            .alias("group")), "near-duplicates")
-    sizes = members.groupBy("group").agg(F.min("n").alias("least_n"), F.max("n").alias("most_n"))
-    held = members.select("node", "group", "n", F.explode("tokens").alias("token"))
-    matrix = held.groupBy("token", "group").agg(F.count("*").alias("holders"))
-    # A token counts towards a group if a member other than the query itself holds it.
-    overlap = held.select("node", "n", "token", F.col("group").alias("own")).join(
-        matrix, "token").where((F.col("own") != F.col("group")) | (F.col("holders") > 1)).groupBy(
-        "node", "n", "group").agg(F.count("*").alias("overlap"))
-    needed = percent * (F.col("n") + F.greatest(
-        F.col("least_n"), F.ceil(F.col("n") * percent / 100)))
-    opened = saved(overlap.join(sizes, "group").where(
-        ((100 + percent) * F.col("overlap") >= needed)
-        & (100 * F.col("n") >= percent * F.col("least_n"))
-        & (100 * F.col("most_n") >= percent * F.col("n"))).select("node", "group"),
-        "near-duplicates")
-    # Both ends of a link must qualify for the other's group.
-    able = members.join(opened.select("node").distinct(), "node").select(
-        "node", "component", "weight", "n", "group")
-    queries = opened.join(able.select("node", "component", "weight", "n"), "node").select(
-        F.col("node").alias("a"), F.col("n").alias("n_a"), "group",
-        F.struct("weight", "component").alias("from"))
-    return queries.join(able.withColumn("to", F.struct("weight", "component")), "group").where(
-        (F.col("from") < F.col("to")) & (100 * F.least("n", "n_a")
-                                         >= percent * F.greatest("n", "n_a"))).select(
+        "least <> most").select("group")
+    weight = placed.groupBy("component").agg(F.count("*").alias("weight"))
+    members = saved(placed.join(split, "group").join(weight, "component").join(tokens, "node"),
+                    "near-duplicates")
+    matrix = members.select("group", "node", F.explode("tokens").alias("token")).groupBy(
+        "group", "token").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+    alone = matrix.where("holders = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    known = saved(members.join(alone, "node", "left").select(
+        "node", "group", F.struct("weight", "component").alias("rank"),
+        F.size("tokens").cast("long").alias("n"), F.coalesce("alone", F.lit(0)).alias("alone")),
+        "near-duplicates").withColumn("band", _band(F.col("n")))
+    # A partner's size s: at most n - alone tokens are common, at least s + alone are in either.
+    least = F.ceil(F.col("n") * percent / 100)
+    most = F.floor((F.col("n") - F.col("alone")) * 100 / percent) - F.col("alone")
+    queries = known.where(most >= least).select(
+        F.col("node").alias("a"), "group", F.col("rank").alias("rank_a"), F.col("n").alias("n_a"),
+        F.col("alone").alias("alone_a"),
+        F.explode(F.sequence(_band(least), _band(most))).alias("band"))
+    # Bands that hold nothing but smaller components are not opened.
+    held = known.groupBy("group", "band").agg(F.max("rank").alias("top"))
+    opened = queries.join(held, ["group", "band"]).where("rank_a < top").drop("top")
+    common = F.least(F.col("n") - F.col("alone"), F.col("n_a") - F.col("alone_a"))
+    return opened.join(known, ["group", "band"]).where(
+        (F.col("rank_a") < F.col("rank"))
+        & (100 * common >= percent * (F.col("n") + F.col("n_a") - common))).select(
         "a", F.col("node").alias("b"))
 
 
@@ -209,16 +204,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     several = shared.groupBy("part").agg(F.min("node").alias("least"), F.max("node").alias("most"))
     shared = saved(shared.join(several.where("least <> most").select("part"), "part"),
                    "near-duplicates")
-    stars = saved(_leaders(shared).distinct(), "near-duplicates")
+    stars = saved(_leaders(shared), "near-duplicates")
     some = sets.join(shared.select("node").distinct(), "node").groupBy("node").agg(
         F.min("id").alias("id"))
     tokens = saved(_tokens(ready.join(some.select("id"), "id").select("text"), shingle_words),
                    "near-duplicates")
-    pairs = stars.where("node <> leader").select(F.col("node").alias("a"),
-                                                 F.col("leader").alias("b")).distinct()
-    links = saved(_linked(pairs, tokens, percent), "near-duplicates")
+    links = saved(_linked(stars, tokens, percent), "near-duplicates")
     components = connected_components(links)
-    more = saved(_linked(_across(shared, stars, tokens, components, percent), tokens, percent),
+    more = saved(_linked(_across(stars, tokens, components, percent), tokens, percent),
                  "near-duplicates")
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
