@@ -197,8 +197,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         F.col(text_col).cast("string").cast("binary").alias("text"))
     sets = saved(_sets(ready, shingle_words, percent), "near-duplicates")
     parts = sets.select("node", F.explode("parts").alias("part"))
-    met = parts.groupBy("part").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = parts.join(met.select("part"), "part").distinct()
+    # Written first: a join with a table on either side can split the rows of a frequent key.
+    met = saved(parts.groupBy("part").agg(F.count("*").alias("holders")).where("holders > 1")
+                .select("part"), "near-duplicates")
+    shared = parts.join(met, "part").distinct()
     # Copies of one set also meet; parts held by one node alone are of no use.
     shared = saved(shared, "near-duplicates")
     several = shared.groupBy("part").agg(F.min("node").alias("least"), F.max("node").alias("most"))
@@ -217,7 +219,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         components = connected_components(links.unionByName(more))
     placed = saved(_with_component(sets.select("id", "n", "node"), components),
                    "near-duplicates")
-    first = placed.groupBy("component").agg(F.min("id").alias("first"))
+    first = saved(placed.groupBy("component").agg(F.min("id").alias("first")), "near-duplicates")
     return placed.join(first, "component").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("first")).otherwise(F.col("id")).alias("component_id"))

@@ -276,7 +276,9 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Byte ranges (id, begin, end) of the texts (id, text) that are covered by strings of
     ``length`` bytes which also start elsewhere. Ranges of one text can overlap."""
     runs = saved(_runs(docs, length), "repeated-passages")
-    common = runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    # Written first: a join with a table on either side can split the rows of a frequent key.
+    common = saved(runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"),
+                   "repeated-passages")
     runs = saved(runs.join(common, "gram"), "repeated-passages")
     kinds = saved(runs.groupBy("gram", "around").agg(
         F.count("*").alias("n"),
