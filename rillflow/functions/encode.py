@@ -8,12 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def iso_text(ts: Column) -> Column:
-    """A zone-less timestamp as ISO-8601 text with all six fraction digits
-    (``2026-02-03T10:00:00.123456``); NULL stays NULL."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-
-
 def json_object(fields: Mapping[str, Column]) -> Column:
     """UTF-8 JSON text of one object with exactly ``fields``; NULL values are written as JSON
     null."""

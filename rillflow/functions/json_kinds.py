@@ -12,8 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-# The last character a complete JSON text of each kind ends with.
-_ENDINGS = {"OBJECT": "}", "ARRAY": "]", "STRING": '"'}
 
 
 def _path(name: str) -> str:
@@ -22,20 +20,13 @@ def _path(name: str) -> str:
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of a strict JSON text, NULL when the text is not strict JSON.
-
-    The parser stops after the first complete value, so a text with anything but white space
-    after that value is rejected here by checking how it ends."""
-    v = F.try_parse_json(text)
-    kind = F.schema_of_variant(v)
-    last = F.substring(F.regexp_replace(text, r"\s+$", ""), -1, 1)
-    ends_ok = (
-        F.when(kind.startswith("OBJECT"), last == "}")
-        .when(kind.startswith("ARRAY"), last == "]")
-        .when(kind == "STRING", last == '"')
-        .otherwise(last.rlike(r"[0-9a-z]"))
-    )
-    return F.when(v.isNotNull() & ends_ok, v)
+    """VARIANT of a strict JSON text, NULL when the text is not exactly one strict JSON value.
+
+    The parser stops after the first complete value. Text after it breaks at least one of the two
+    wrappers below, since nothing can close an array and an object alike."""
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(in_array.isNotNull(), F.variant_get(in_object, "$.v", "variant"))
 
 
 def is_object(v: Column) -> Column:

@@ -44,10 +44,12 @@ def parse_number(text: Column, type_name: str) -> Column:
     if t in ("double",):
         return F.when(ok, _finite(s.try_cast("double")))
     if t in ("int", "bigint", "smallint", "tinyint"):
-        # Exact for plain integers of any length; via decimal for fractions and exponents.
-        plain = F.when(s.rlike(INTEGER_TEXT), s.try_cast(t))
-        via_decimal = F.when(ok, s.try_cast("decimal(38,8)").try_cast(t))
-        return F.coalesce(plain, via_decimal)
+        # Without an exponent the digits before the point are the answer, whatever follows.
+        whole = F.regexp_replace(s, r"\..*$", "")
+        whole = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
+        exponent = s.rlike("[eE]")
+        return F.when(ok & ~exponent, whole.try_cast(t)).otherwise(
+            F.when(ok & exponent, s.try_cast("decimal(38,18)").try_cast(t)))
     raise ValueError(f"unsupported numeric type name: {type_name!r}")
 
 

@@ -57,16 +57,6 @@ def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "inner",
     return facts.join(side, on, how)
 
 
-def rank_within(df: DataFrame, partition: Sequence[str], order: Column,
-                tiebreak: Sequence[Column]) -> DataFrame:
-    """Adds ``row_num`` (ties broken by ``tiebreak``) and ``rank`` (gaps after ties) over one
-    shared window partition."""
-    w_rank = Window.partitionBy(*partition).orderBy(order)
-    w_row = Window.partitionBy(*partition).orderBy(order, *tiebreak)
-    return df.withColumn("row_num", F.row_number().over(w_row)).withColumn(
-        "rank", F.rank().over(w_rank))
-
-
 def top_n(df: DataFrame, order: Sequence[Column], n: int, position: str = "position"
           ) -> DataFrame:
     """The first ``n`` rows in ``order`` with their 1-based position. Each task keeps only its
@@ -91,56 +81,3 @@ def run_sql(spark, query: str, views: dict[str, DataFrame]) -> DataFrame:
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return spark.sql(query)
-
-
-# --- element-wise and whole-table operations on cached tables --------------------------------
-
-def from_rows(spark, rows, schema) -> DataFrame:
-    """A table from a local collection with a declared schema (small inputs only)."""
-    return spark.createDataFrame(rows, schema)
-
-
-def number_range(spark, start: int, end: int, name: str = "value") -> DataFrame:
-    """The integers start..end-1 as one column, generated by the executors."""
-    return spark.range(start, end).withColumnRenamed("id", name)
-
-
-def above(df: DataFrame, column: str, threshold: float) -> DataFrame:
-    """Rows whose value is strictly above ``threshold`` (a filter the scan can take)."""
-    return df.where(F.col(column) > threshold)
-
-
-def project(df: DataFrame, *exprs: Column | str) -> DataFrame:
-    """One expression per output column, evaluated per row inside generated code."""
-    return df.select(*exprs)
-
-
-def total(df: DataFrame, column: str) -> DataFrame:
-    """The sum of a column in one row (partial sums per task, then one merge)."""
-    return df.agg(F.sum(column).alias(f"{column}_sum"))
-
-
-def group_by_expression(df: DataFrame, key: Column, name: str = "key") -> DataFrame:
-    """Rows per value of a computed key, such as ``pmod(x, 2)`` (which, unlike ``%``, keeps
-    negative numbers in the same classes as Python's modulo)."""
-    return df.groupBy(key.alias(name)).agg(F.count(F.lit(1)).alias("count"))
-
-
-def reduce_by_key(df: DataFrame, keys: Sequence[str], *aggs: Column) -> DataFrame:
-    """Per-key reduction with map-side partial aggregation."""
-    return df.groupBy(*keys).agg(*aggs)
-
-
-def preview(df: DataFrame, order: Sequence[Column | str], n: int = 20) -> DataFrame:
-    """The first ``n`` rows in an explicit order (a stable preview)."""
-    return df.orderBy(*order).limit(n)
-
-
-def sort_rows(df: DataFrame, *order: Column | str) -> DataFrame:
-    """A global sort (range-partitioned, so it runs in many tasks)."""
-    return df.orderBy(*order)
-
-
-def flatten(df: DataFrame, column: str, name: str) -> DataFrame:
-    """One row per element of an array column."""
-    return df.withColumn(name, F.explode(column))

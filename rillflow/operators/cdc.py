@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillflow.functions import json_kinds as jk
+from rillflow.functions import times
 from rillflow.operators.rolling import add_positions, neighbour
 
 APPLIED = ("c", "u", "d")
@@ -38,7 +39,7 @@ EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 def epoch_millis(ts: Column) -> Column:
     """Milliseconds since the epoch of a zone-less timestamp, independent of the session zone."""
-    return F.timestamp_diff("MILLISECOND", F.expr(EPOCH_NTZ), ts)
+    return F.floor(times.epoch_micros(ts) / 1000).cast("long")
 
 
 def from_epoch_millis(ms: Column) -> Column:

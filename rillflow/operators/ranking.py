@@ -13,13 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.operators.rolling import HOT_ROWS, _null_safe_join, add_positions
+from rillflow.operators.rolling import HOT_ROWS, add_positions
 
 
 def _desc_range_value(value: Column) -> Column:
-    """A number that grows along ``value`` descending with NULLs last."""
+    """A number that grows along ``value`` descending, NaN first as the largest, NULLs last."""
     v = value.cast("double")
-    return F.when(v.isNull() | F.isnan(v), F.lit(float("inf"))).otherwise(-v)
+    return F.when(v.isNull(), F.lit(float("inf"))).when(
+        F.isnan(v), F.lit(float("-inf"))).otherwise(-v)
 
 
 def row_number_and_rank_desc(df: DataFrame, group: Sequence[str], value: str,
@@ -30,10 +31,9 @@ def row_number_and_rank_desc(df: DataFrame, group: Sequence[str], value: str,
     group = list(group)
     order = [F.col(value).desc_nulls_last(), *[F.col(t).asc() for t in tiebreak]]
     positioned = add_positions(df, order, group, range_value=_desc_range_value(F.col(value)),
-                               pos_col="_pos", hot_rows=hot_rows)
-    numbered = positioned.withColumn("row_num", (F.col("_pos") + 1).cast("int")).drop("_pos")
-    firsts = numbered.groupBy(*group, value).agg(F.min("row_num").alias("rank"))
-    return _null_safe_join(numbered, firsts, [*group, value])
+                               pos_col="_pos", hot_rows=hot_rows,
+                               rank_by=F.col(value).desc_nulls_last())
+    return positioned.withColumn("row_num", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
 def dense_rank_desc(df: DataFrame, group: Sequence[str], value: Column, name: str,

@@ -30,22 +30,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillflow.functions import times
 from rillflow.session import input_bytes, shuffle_partitions
 
 DEFAULT_SIZE = 50
 DEFAULT_BLOCK = 4096
 # A key with more rows than this is split into ranges; smaller keys are numbered whole.
 HOT_ROWS = 1_000_000
-# Each range aims at about this many input bytes; the range count is capped.
+# Each range aims at about this many input bytes.
 BYTES_PER_RANGE = 64 * 1024 * 1024
-MAX_RANGES = 20_000
 # Hot keys are broadcast to tag their rows when there are at most this many, and range offsets
 # when there are at most BROADCAST_STARTS of them.
 BROADCAST_KEYS = 100_000
 BROADCAST_STARTS = 2_000_000
-# Sums run in this exact decimal type so that means and totals do not depend on the
-# order in which an engine adds the values (exact for measures with up to six decimals).
-EXACT_SUM_TYPE = "decimal(24,6)"
 
 ALL_STATS = ("count", "mean", "std", "sum", "min", "max", "median")
 
@@ -55,9 +52,7 @@ def order_number(df: DataFrame, name: str) -> Column:
     dt = df.schema[name].dataType
     c = F.col(name)
     if isinstance(dt, T.TimestampNTZType):
-        return F.expr(
-            f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{name}`)"
-        ).cast("double")
+        return times.epoch_micros(c).cast("double")
     if isinstance(dt, T.TimestampType):
         return F.unix_micros(c).cast("double")
     if isinstance(dt, T.DateType):
@@ -83,8 +78,11 @@ def add_positions(
     ranges: int | None = None,
     running: dict[str, Column] | None = None,
     hot_rows: int = HOT_ROWS,
+    rank_by: Column | None = None,
 ) -> DataFrame:
     """Adds a dense 0-based position per key, following ``order`` (which must be a total order).
+    With ``rank_by``, the leading order item that ``range_value`` follows, also adds ``rank``:
+    equal values share a range, so their rank in it plus its start is the rank in the key.
 
     A key with at most ``hot_rows`` rows is numbered by a plain ``row_number`` over that key,
     which fits one task. A hotter key (and the whole input when there is no key) is cut into
@@ -111,7 +109,7 @@ def add_positions(
                .where(F.col("_kn") > hot_rows).select(*keys).withColumn("_hot", F.lit(True)))
         n_hot = hot.count()
         if n_hot == 0:
-            return _plain_positions(staged, order, keys, pos_col, running, flags)
+            return _plain_positions(staged, order, keys, pos_col, running, flags, rank_by)
         side = F.broadcast(hot) if n_hot <= BROADCAST_KEYS else hot
         staged = _null_safe_join(staged, side, keys, how="left").withColumn(
             "_hot", F.coalesce(F.col("_hot"), F.lit(False)))
@@ -122,7 +120,7 @@ def add_positions(
 
     n = ranges or range_count(df)
     probs = [i / n for i in range(1, n)]
-    row = hot_rows_df.select(F.percentile_approx("_rv", probs, 10000).alias("q")).first()
+    row = hot_rows_df.select(F.percentile_approx("_rv", probs, max(10_000, 4 * n)).alias("q")).first()
     cuts = sorted({float(x) for x in (row["q"] or [])
                    if x is not None and math.isfinite(float(x))})
     splits = [float("-inf")] + cuts + [float("inf")]
@@ -148,7 +146,8 @@ def add_positions(
                              [*keys, "_rng"], how="left")
     out = _number(joined, order, [*keys, "_rng"], pos_col, running, flags,
                   start=F.coalesce(F.col("_start"), F.lit(0)),
-                  flag_starts={f: F.coalesce(F.col(f"_s{f}"), F.lit(0)) for f in flags})
+                  flag_starts={f: F.coalesce(F.col(f"_s{f}"), F.lit(0)) for f in flags},
+                  rank_by=rank_by)
     return out.drop("_start", "_rng", "_hot", *[f"_s{f}" for f in flags])
 
 
@@ -158,14 +157,18 @@ def range_count(df: DataFrame) -> int:
     floor = max(2 * shuffle_partitions(df.sparkSession), 16)
     size = input_bytes(df)
     by_size = (size // BYTES_PER_RANGE + 1) if size else 0
-    return int(min(max(floor, by_size), MAX_RANGES))
+    return int(max(floor, by_size))
 
 
 def _number(df: DataFrame, order, partition: list[str], pos_col: str, running: dict,
-            flags: dict, start: Column, flag_starts: dict) -> DataFrame:
+            flags: dict, start: Column, flag_starts: dict,
+            rank_by: Column | None = None) -> DataFrame:
     within = Window.partitionBy(*partition).orderBy(*order)
     upto = within.rowsBetween(Window.unboundedPreceding, 0)
     out = df.withColumn(pos_col, (start + F.row_number().over(within) - 1).cast("long"))
+    if rank_by is not None:
+        ranked = Window.partitionBy(*partition).orderBy(rank_by)
+        out = out.withColumn("rank", (start + F.rank().over(ranked)).cast("int"))
     for name in running:
         f = f"_f_{name}"
         out = out.withColumn(name, (flag_starts[f] + F.sum(f).over(upto)).cast("long"))
@@ -173,10 +176,10 @@ def _number(df: DataFrame, order, partition: list[str], pos_col: str, running: d
 
 
 def _plain_positions(staged: DataFrame, order, keys: list[str], pos_col: str, running: dict,
-                     flags: dict) -> DataFrame:
+                     flags: dict, rank_by: Column | None) -> DataFrame:
     """Positions when no key is hot: one ``row_number`` per key."""
     out = _number(staged.drop("_rv"), order, keys, pos_col, running, flags, F.lit(0),
-                  {f: F.lit(0) for f in flags})
+                  {f: F.lit(0) for f in flags}, rank_by)
     return out
 
 
@@ -240,16 +243,17 @@ def rolling_stats(
     w = Window.partitionBy(*keys, "_blk").orderBy(pos).rowsBetween(-(size - 1), 0)
     v = F.col(value)
     cnt = F.count(v).over(w)
-    exact_sum = F.sum(v.cast(EXACT_SUM_TYPE)).over(w).cast("double")
+    # A window adds its values in their order, so the sum does not depend on how rows are split.
+    added = F.sum(v.cast("double")).over(w)
     out = {}
     if "count" in stats:
         out["window_count"] = cnt.cast("int")
     if "mean" in stats:
-        out["rolling_mean"] = exact_sum / cnt
+        out["rolling_mean"] = added / cnt
     if "std" in stats:
         out["rolling_std"] = F.stddev_pop(v.cast("double")).over(w)
     if "sum" in stats:
-        out["rolling_sum"] = exact_sum
+        out["rolling_sum"] = added
     if "min" in stats:
         out["rolling_min"] = F.min(v).over(w).cast("double")
     if "max" in stats:

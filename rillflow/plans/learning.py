@@ -3,6 +3,8 @@ tables, plus the scoring stream that uses a trained forest."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from rillflow.sources.tables import RECORD_COORDINATES, read_records, read_table
 from rillflow.streaming import monitors
 from rillflow.streaming.runner import landed_files, run_to_sink
 
+log = logging.getLogger(__name__)
+
 MEASURES = ("temperature", "humidity", "pressure")
 HOLD_OUT = (0.8, 0.2)
 # Critical readings are about 1% of all; weighting them lets depth-5 trees give them leaves.
@@ -40,6 +44,22 @@ def staff_salary_regression(spark: SparkSession, folder: str) -> DataFrame:
         "rows_used bigint, coefficient_age double, intercept double, rmse double, r2 double")
 
 
+def staff_salary_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Salaries predicted from age for the fifth of the people held out of the least-squares fit.
+    The fit's coefficient, intercept and training errors are logged."""
+    s = clean.distinct_rows(read_table(spark, folder, "staff")).where(
+        F.col("age").isNotNull() & F.col("salary").isNotNull() & ~F.isnan("salary"))
+    rows = models.split_by_key(s, [F.col("person_id")], HOLD_OUT, ("train", "test"))
+    fit = models.linear_fit(rows.where("split = 'train'").select(
+        F.col("age").cast("double").alias("age"), "salary"), ["age"], "salary")
+    slope, intercept = float(fit["coefficients"][0]), float(fit["intercept"])
+    log.info("salary = %s + %s * age; training RMSE %s, R2 %s", intercept, slope, fit["rmse"],
+             fit["r2"])
+    return rows.where("split = 'test'").select(
+        "person_id", "age", "salary",
+        (F.lit(intercept) + F.lit(slope) * F.col("age")).alias("predicted_salary"))
+
+
 def _complete_readings(spark: SparkSession, folder: str) -> DataFrame:
     r = read_records(spark, folder, "sensor_readings")
     return r.where(F.col("temperature").isNotNull() & F.col("humidity").isNotNull()

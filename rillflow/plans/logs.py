@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.functions import encode
+from rillflow.functions import encode, times
 from rillflow.operators import rolling
+from rillflow.session import new_job_dir
 from rillflow.sources.tables import ARRIVAL_ORDER, read_records
+from rillflow.streaming.runner import publish_to_files
 
 LOG_ORDER = ARRIVAL_ORDER["service_logs"]
 SLOW_MS = 1000
@@ -59,7 +61,7 @@ def slow_alert_records(records: DataFrame, threshold: int = SLOW_MS,
     """One keyed JSON record (topic, key, value) per log slower than ``threshold``."""
     slow = records.where(F.col("response_time_ms") > threshold)
     payload = {
-        "service": F.col("service"), "timestamp": encode.iso_text(F.col("ts")),
+        "service": F.col("service"), "timestamp": times.iso_text(F.col("ts")),
         "level": F.col("level"), "response_time_ms": F.col("response_time_ms"),
         "status_code": F.col("status_code"),
     }
@@ -67,9 +69,9 @@ def slow_alert_records(records: DataFrame, threshold: int = SLOW_MS,
 
 
 def publish_slow_log_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Keyed JSON alert records for every slow response."""
-    return slow_alert_records(logs(spark, folder, ["service", "ts", "level", "response_time_ms",
-                                                   "status_code"]))
+    """Publishes a keyed JSON alert record for every slow response, to files."""
+    records = logs(spark, folder, ["service", "ts", "level", "response_time_ms", "status_code"])
+    return publish_to_files(slow_alert_records(records), new_job_dir(spark, "log-alerts"))
 
 
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.

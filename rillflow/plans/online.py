@@ -75,6 +75,22 @@ def run_online_training(events: DataFrame, root: str, until_idle: bool = True):
                        until_idle=until_idle)
 
 
+def train_day_by_day(events: DataFrame, root: str, most_days: int | None = None) -> None:
+    """Trains on stored events one arrival day after the other, so that each day is predicted by
+    the models of the days before. Days whose version is stored are skipped: a run that was
+    stopped goes on where it ended. ``most_days`` ends a run early."""
+    spark, trainer = events.sparkSession, OnlineTrainer(root)
+    day = F.to_date("msg_ts")
+    days = sorted(r[0] for r in events.select(day).distinct().collect())
+    try:
+        stored = {r[0] for r in spark.read.parquet(trainer.versions_path).select("batch").collect()}
+    except AnalysisException:
+        stored = set()
+    for number, date in enumerate(days[:most_days]):
+        if number not in stored:
+            trainer(events.where(day == F.lit(date)), number)
+
+
 def final_state(spark: SparkSession, root: str) -> online.OnlineState:
     """The latest stored model version of a training run."""
     return OnlineTrainer(root).state_before(spark)
@@ -129,16 +145,20 @@ def cdc_feature_moments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cdc_online_predict(spark: SparkSession, folder: str) -> DataFrame:
-    """Each trained event with the prediction of the model as it stood before that event's
-    batch was trained."""
-    root, _ = _trained(spark, folder, "cdc_online_predict")
+    """Each created or updated row with the prediction of the models as they stood when its day
+    began; the first day has none."""
+    root = new_job_dir(spark, "cdc_online_predict")
+    train_day_by_day(read_records(spark, folder, "change_events"), root)
     return spark.read.parquet(f"{root}/predictions").drop("batch")
 
 
 def cdc_model_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored model versions of a training run: batch id, events trained so far and the
-    coefficients, as a restarted run finds them."""
-    root, _ = _trained(spark, folder, "cdc_model_resume")
+    """The stored model versions, one per day, of a training run that stops after three days and
+    is resumed: day number, events trained so far and the coefficients."""
+    root = new_job_dir(spark, "cdc_model_resume")
+    events = read_records(spark, folder, "change_events")
+    train_day_by_day(events, root, most_days=3)
+    train_day_by_day(events, root)
     versions = spark.read.parquet(f"{root}/versions")
     state = F.col("state")
     return versions.select(

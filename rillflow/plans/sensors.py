@@ -6,8 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.functions import encode, times
 from rillflow.operators import analytics, features, rolling, scale
+from rillflow.session import new_job_dir
 from rillflow.sources.tables import ARRIVAL_ORDER, read_records
+from rillflow.streaming.runner import publish_to_files
 
 MEASURES = ("temperature", "humidity", "pressure")
 SENSOR_ORDER = ARRIVAL_ORDER["sensor_readings"]
@@ -214,10 +217,8 @@ SENSOR_TOPIC = "sensor-data"
 
 def sensor_topic_records(readings: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
     """One keyed JSON record per reading, keyed by sensor (an empty id gives a NULL key)."""
-    from rillflow.functions import encode
-
     payload = {
-        "sensor_id": F.col("sensor_id"), "timestamp": encode.iso_text(F.col("ts")),
+        "sensor_id": F.col("sensor_id"), "timestamp": times.iso_text(F.col("ts")),
         "temperature": F.col("temperature"), "humidity": F.col("humidity"),
         "pressure": F.col("pressure"), "location": F.col("location"),
         "status": F.col("status"),
@@ -226,8 +227,9 @@ def sensor_topic_records(readings: DataFrame, topic: str = SENSOR_TOPIC) -> Data
 
 
 def encode_sensor_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each reading as a keyed JSON record for the sensor topic."""
-    return sensor_topic_records(read_records(spark, folder, "sensor_readings"))
+    """Publishes each reading as a keyed JSON record for the sensor topic, to files."""
+    return publish_to_files(sensor_topic_records(read_records(spark, folder, "sensor_readings")),
+                            new_job_dir(spark, "sensor-data"))
 
 
 def sensor_anomaly_rate_by_location(spark: SparkSession, folder: str,

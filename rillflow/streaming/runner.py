@@ -13,22 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillflow.sources.tables import table_path
-
 
 def landed_files(spark: SparkSession, folder: str, table: str,
                  schema: T.StructType | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over the Parquet files of one landing table in ``folder``: ``{table}.parquet``
-    and any further ``{table}-*.parquet`` files that land there, oldest first."""
-    if schema is None:
-        schema = spark.read.parquet(table_path(folder, table)).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{table}*.parquet")
-              .option("latestFirst", "false"))
+    """A stream over one landing table in ``folder``: ``{table}.parquet`` and any further
+    ``{table}-*.parquet`` that land there, oldest first. Each may be a file or a folder of part
+    files. Raises an error if there is no input yet."""
+    path = f"{folder.rstrip('/')}/{table}{{,-*}}.parquet"
+    stored = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema or stored).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def topic_records(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str],
@@ -58,6 +55,13 @@ def publish(records: DataFrame, bootstrap_servers: str, checkpoint: str):
             .option("checkpointLocation", checkpoint).start())
 
 
+def publish_to_files(records: DataFrame, path: str) -> DataFrame:
+    """Writes ``topic, key, value`` rows as Parquet, for consumers that read files instead of a
+    broker, and returns what is stored there."""
+    records.write.parquet(path)
+    return records.sparkSession.read.parquet(path)
+
+
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                 output_mode: str = "append", until_idle: bool = True, name: str | None = None):
     """Runs ``handle(batch, batch_id)`` for each micro-batch with progress kept in

@@ -1,47 +1,26 @@
-"""Whole-table operations on a generated range and a small categories table."""
+"""Aggregates, sorted lists and joins over small tables."""
 
 from pyspark.sql import functions as F
 
 from rillflow.operators import analytics
 
 
-def test_range_operations(spark):
-    nums = analytics.number_range(spark, 1, 101)
-    doubled = analytics.preview(analytics.project(nums, (F.col("value") * 2).alias("d")),
-                                ["d"], 5)
-    assert [r.d for r in doubled.collect()] == [2, 4, 6, 8, 10]
-    assert analytics.above(nums, "value", 50).count() == 50
-    assert analytics.total(nums, "value").first()[0] == 5050
-    parity = analytics.group_by_expression(nums, F.pmod("value", F.lit(2)), "parity")
-    assert parity.count() == 2
-    neg = analytics.number_range(spark, -3, 0)
-    assert {r.parity for r in analytics.group_by_expression(
-        neg, F.pmod("value", F.lit(2)), "parity").collect()} == {0, 1}
-
-
-def test_categories_table(spark):
-    rows = [(i, 10 * i, f"cat_{i % 3}") for i in range(1, 1001)]
-    df = analytics.from_rows(spark, rows, "id long, value long, category string")
-    m = analytics.quick_metrics(df, "value", 50).first()
-    assert (m.records, m.above, m.mean_value) == (1000, 995, 5005.0)
-    s = analytics.numeric_summary(df, ["id", "value"]).first()
-    assert (s.id_avg, s.id_sum, s.id_max) == (500.5, 500500, 1000)
-    assert (s.value_avg, s.value_sum, s.value_max) == (5005.0, 5005000, 10000)
-    counts = {r.category: r["count"] for r in analytics.group_count(df, ["category"]).collect()}
-    assert counts == {"cat_0": 333, "cat_1": 334, "cat_2": 333}
-    per = {r.category: r.s for r in analytics.reduce_by_key(
-        df, ["category"], F.sum("value").alias("s")).collect()}
-    assert sum(per.values()) == 5005000
-    top = analytics.sort_rows(df, F.col("value").desc()).first()
-    assert top.id == 1000
-
-
-def test_flatten_and_collect(spark):
-    df = spark.createDataFrame([("a", [3.0, 1.0]), ("b", []), ("a", [2.0])],
-                               "k string, xs array<double>")
-    flat = analytics.flatten(df, "xs", "x")
-    lists = {r.k: r.amounts for r in analytics.collect_sorted(flat, "k", "x").collect()}
-    assert lists == {"a": [1.0, 2.0, 3.0]}
+def test_aggregates_skip_missing_values(spark):
+    df = spark.createDataFrame([("north", 4.5, 2), ("north", None, -7), ("south", 0.5, None),
+                                (None, 61.0, 1)], "region string, load double, shift int")
+    quick = analytics.quick_metrics(df, "load", 4.5).first()
+    assert (quick.records, quick.above, quick.mean_value) == (4, 1, 22.0)
+    summary = analytics.numeric_summary(df, ["shift"]).first()
+    assert (summary.shift_sum, summary.shift_max) == (-4, 2)
+    counts = {r.region: r["count"] for r in analytics.group_count(df, ["region"]).collect()}
+    assert counts == {"north": 2, "south": 1, None: 1}
+
+
+def test_values_are_collected_in_order(spark):
+    df = spark.createDataFrame([("a", 3.0), ("a", 1.0), ("b", 5.0), ("a", 2.0)],
+                               "k string, x double")
+    lists = {r.k: r.amounts for r in analytics.collect_sorted(df, "k", "x").collect()}
+    assert lists == {"a": [1.0, 2.0, 3.0], "b": [5.0]}
 
 
 def test_dimension_join_broadcasts_only_below_the_limit(spark):
