@@ -10,8 +10,10 @@ place by its number among the pieces of its length.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -28,17 +30,22 @@ from rillflow.sources.tables import read_table
 SEARCH_NODES = 20_000
 # So many pieces are left to branch and bound.
 LAST_PIECES = 120
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 600_000
+
+# How the byte-level vocabulary's tokenizer splits a text before it joins bytes.
+SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+                 r"""|\s+(?!\S)|\s+""")
 
 
 class ChunkIds(dict):
     """Token ids, as little-endian 32-bit bytes, of text chunks that start at a word's space."""
 
     def __init__(self, tokenizer_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        import tiktoken
+        with open(tokenizer_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encode = tiktoken.Encoding(os.path.basename(tokenizer_file), pat_str=SPLIT_PATTERN,
+                                        mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= REMEMBERED_CHUNKS:
@@ -47,7 +54,8 @@ class ChunkIds(dict):
         return ids
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.encode(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def of(self, text: str) -> bytes:
         """The ids of a whole text. The tokenizer never joins what stands before a space and the
@@ -188,8 +196,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, e
     with ``with_ids`` the token ``ids``. Sequences are filled without gaps.
 
     A NULL or empty text is the end token alone. Repeated rows are packed once each. An empty
-    table gives no rows; other columns are ignored. ``tokenizer_file`` must be readable on every
-    executor.
+    table gives no rows; other columns are ignored. ``tokenizer_file`` has a byte-level vocabulary
+    as ranks (base64 token and number per line) and must be readable on every executor.
     """
     pieces = saved(_pieces(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")),
                            tokenizer_file, capacity, end_id, with_ids), "packing")
@@ -228,7 +236,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, e
 
 def tokenizer_path(folder: str | None = None) -> str:
     """The byte-level vocabulary in a folder of tokenizers, by default TOKENIZER_DIR."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,7 +111,7 @@ def test_archives_give_pages_back(spark, tmp_path):
 
 def test_packed_tokens_are_those_of_the_tokenizer(spark):
     from tokenizers import Tokenizer
-    plain = Tokenizer.from_file(tokenizer_path())
+    plain = Tokenizer.from_file(tokenizer_path().replace(".tiktoken", ".json"))
     texts = reference.made_up_texts(6) + ["a  b", "a \n b", " x", "x ", "it's\n\n ok", "don't  "]
     rows = pack_documents(reference.documents(spark, texts), tokenizer_path(), capacity=64).collect()
     pieces, sequences = {}, {}
