@@ -101,21 +101,34 @@ def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _tokens(texts: DataFrame, width: int) -> DataFrame:
-    """The node of each text and its set as an array of hashes."""
+    """The node of each text, its set as an array of hashes, its size, and the eighth of the set
+    whose hashes end in three zero bits."""
 
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [shingle_set(x, width) for x in batch.column(0).to_pylist()]
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate([set_hash(x) for x in found]).view(np.int64)),
-             pa.ListArray.from_arrays(ends, np.concatenate(found).view(np.int64))],
-            ["node", "tokens"])
+             pa.ListArray.from_arrays(ends, np.concatenate(found).view(np.int64)),
+             pa.array(np.diff(ends), pa.int64()),
+             pa.array([x[x & np.uint64(7) == 0].view(np.int64) for x in found],
+                      pa.list_(pa.int64()))], ["node", "tokens", "n", "some"])
 
-    return map_arrow(texts, rows, "node long, tokens array<long>")
+    return map_arrow(texts, rows, "node long, tokens array<long>, n long, some array<long>")
 
 
 def _linked(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) of nodes whose sets are similar enough, by exact comparison."""
+    """Those pairs (a, b) of nodes whose sets are similar enough, by exact comparison.
+
+    Sizes and an eighth of each set are compared first: even if all the rest of the smaller set
+    were common, most unrelated pairs would fall short, and their whole sets need not move."""
+    ends = [tokens.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"),
+                          F.col("some").alias(f"some_{x}")) for x in "ab"]
+    known = F.size(F.array_intersect("some_a", "some_b")).cast("long")
+    most = known + F.least(*(F.col(f"n_{x}") - F.size(f"some_{x}") for x in "ab"))
+    pairs = saved(pairs.join(ends[0], "a").join(ends[1], "b").where(
+        100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b"),
+        "near-duplicates")
     left = tokens.select(F.col("node").alias("a"), F.col("tokens").alias("left"))
     right = tokens.select(F.col("node").alias("b"), F.col("tokens").alias("right"))
     both = F.size(F.array_intersect("left", "right")).cast("long")
@@ -153,7 +166,8 @@ def _across(stars: DataFrame, tokens: DataFrame, components: DataFrame,
         F.min("component").alias("least"), F.max("component").alias("most")).where(
         "least <> most").select("group")
     weight = placed.groupBy("component").agg(F.count("*").alias("weight"))
-    members = saved(placed.join(split, "group").join(weight, "component").join(tokens, "node"),
+    members = saved(placed.join(split, "group").join(weight, "component").join(
+            tokens.select("node", "tokens"), "node"),
                     "near-duplicates")
     matrix = members.select("group", "node", F.explode("tokens").alias("token")).groupBy(
         "group", "token").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
