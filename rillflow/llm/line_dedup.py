@@ -47,18 +47,24 @@ def _spread(lines: DataFrame, exact: bool) -> DataFrame:
                                      distinct("near").alias("surroundings"))
 
 
+def _places_of(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The places of the chosen lines. They are written before anything counts them: a join that
+    ends a job can split a frequent line over tasks, and its counts then merge from partial ones."""
+    return saved(lines.join(saved(chosen.select("line"), "line-dedup"), "line"), "line-dedup")
+
+
 def boilerplate_lines(lines: DataFrame, least_sites: int) -> DataFrame:
     """Lines on at least ``least_sites`` sites with different neighbours in at least half of their
     places: (line, first), where first is the smallest document id that has it."""
     common = lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= least_sites)
-    known = lines.join(common.select("line"), "line")
+    known = _places_of(lines, common)
     rough = saved(_spread(known, exact=False), "line-dedup")
 
     def near(value: str, limit: Column) -> Column:
         return F.abs(F.col(value) - limit) <= F.greatest(limit * SKETCH_ERROR, F.lit(1.0))
 
     close = near("sites", F.lit(float(least_sites))) | near("surroundings", F.col("times") / 2)
-    exact = _spread(known.join(rough.where(close).select("line"), "line"), exact=True)
+    exact = _spread(_places_of(known, rough.where(close)), exact=True)
     return rough.where(~close).unionByName(exact).where(
         (F.col("sites") >= least_sites) & (2 * F.col("surroundings") >= F.col("times"))).select(
         "line", "first")
