@@ -36,13 +36,16 @@ def distinct_words(text: bytes | None) -> set[bytes]:
 
 
 def _word_lists(docs: DataFrame) -> DataFrame:
+    """The distinct words of labelled texts (id, text, toxic)."""
+
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([[w.decode("utf-8", "replace") for w in distinct_words(x)]
                                         for x in batch.column(1).to_pylist()],
-                                       pa.list_(pa.string()))], ["id", "words"])
+                                       pa.list_(pa.string())), batch.column(2)],
+            ["id", "words", "toxic"])
 
-    return map_arrow(docs, rows, "id long, words array<string>")
+    return map_arrow(docs, rows, "id long, words array<string>, toxic int")
 
 
 def telling_words(known: DataFrame, most: int) -> list[str]:
@@ -97,7 +100,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, lis
                         F.col(text_col).cast("string").cast("binary").alias("text"))
     marked = labels.where(F.col(toxic_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(toxic_col).cast("int").alias("toxic"))
-    known = saved(_word_lists(ready.join(marked, "id", "left_semi")).join(marked, "id"), "toxicity")
+    known = saved(_word_lists(ready.join(marked, "id")), "toxicity")
     vocabulary = telling_words(known, FIT_WORDS)
     place = {w.encode(): i for i, w in enumerate(vocabulary)}
 
