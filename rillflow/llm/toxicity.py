@@ -7,12 +7,14 @@ learns from predictions as uncertain as those it will meet.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.common import map_arrow, saved
+from rillflow.llm.common import map_arrow, saved, word_hashes
 from rillflow.llm.linear import fit_logistic, sigmoid
 from rillflow.sources.tables import read_table
 
@@ -36,22 +38,26 @@ def distinct_words(text: bytes | None) -> set[bytes]:
 
 
 def _word_lists(docs: DataFrame) -> DataFrame:
-    """The distinct words of labelled texts (id, text, toxic)."""
+    """The codes of the distinct words of every text (id, text). They take half the room of the
+    text itself, so they are what is shuffled."""
 
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([[w.decode("utf-8", "replace") for w in distinct_words(x)]
+            [batch.column(0), pa.array([_codes(distinct_words(x))
                                         for x in batch.column(1).to_pylist()],
-                                       pa.list_(pa.string())), batch.column(2)],
-            ["id", "words", "toxic"])
+                                       pa.list_(pa.int32()))], ["id", "words"])
+
+    return map_arrow(docs, rows, "id long, words array<int>")
+
 
-    return map_arrow(docs, rows, "id long, words array<string>, toxic int")
+def _codes(words: Iterable[bytes]) -> np.ndarray:
+    """32-bit hashes of words; the few words that share one count as the same feature."""
+    return (word_hashes(list(words)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def telling_words(known: DataFrame, most: int) -> list[str]:
-    """Words whose presence says most about the label, by a signed chi-square statistic over all
-    labelled documents (words, toxic)."""
-    total, bad = known.agg(F.count("*"), F.sum("toxic")).first()
+def telling_words(known: DataFrame, total: int, bad: int, most: int) -> list[int]:
+    """Codes of the words whose presence says most about the label, by a signed chi-square
+    statistic over all labelled documents (words, toxic), of which ``bad`` are toxic."""
     if not bad or bad == total:
         return []
     expected = F.col("n") * bad / total
@@ -61,6 +67,15 @@ def telling_words(known: DataFrame, most: int) -> list[str]:
     return [r.word for r in counts.orderBy(gain.desc(), "word").limit(most).collect()]
 
 
+def _least_hashes(rows: DataFrame, count: int, most: int) -> DataFrame:
+    """At most ``most`` of ``count`` rows, those with the least id hashes. Hashes spread evenly, so
+    a cut a little above the share wanted leaves few rows to sort."""
+    share = min(1.0, (most + 10 * most ** 0.5 + 10) / max(count, 1))
+    order = F.xxhash64("id")
+    return rows.where(order <= int(share * (2 ** 64 - 2 ** 12)) - 2 ** 63).orderBy(
+        order, "id").limit(most)
+
+
 def fit_chain(x: np.ndarray, labels: np.ndarray, fold: np.ndarray) -> list[np.ndarray]:
     """One weight vector per column of ``labels``, for features ``x`` and the probabilities of
     the columns before."""
@@ -100,33 +115,36 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, lis
                         F.col(text_col).cast("string").cast("binary").alias("text"))
     marked = labels.where(F.col(toxic_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(toxic_col).cast("int").alias("toxic"))
-    known = saved(_word_lists(ready.join(marked, "id")), "toxicity")
-    vocabulary = telling_words(known, FIT_WORDS)
-    place = {w.encode(): i for i, w in enumerate(vocabulary)}
+    # Labels grow with the documents, so both sides are shuffled at every size.
+    known = saved(_word_lists(ready).join(marked.hint("merge"), "id"), "toxicity")
+    total, bad = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    vocabulary = telling_words(known, total, bad, FIT_WORDS)
+    place = {w: i for i, w in enumerate(vocabulary)}
 
     def vectors(lists: list) -> np.ndarray:
         x = np.zeros((len(lists), len(place) + 1))
         x[:, -1] = 1
         for i, words in enumerate(lists):
-            x[i, [place[w] for w in words]] = 1
+            x[i, [place[w] for w in words if w in place]] = 1
         return x
 
     rows = []
-    used = F.array(*map(F.lit, vocabulary)) if vocabulary else F.array().cast("array<string>")
-    seeds = F.array(*(F.lit(w) for several in categories.values() for w in several))
-    for value in (1, 0):
-        rows += known.where(F.col("toxic") == value).orderBy(F.xxhash64("id"), "id").limit(
-            fit_documents).select("toxic", F.array_intersect("words", used).alias("words"),
-                                  F.array_intersect("words", seeds).alias("seeds"),
-                                  F.pmod(F.xxhash64("id"), F.lit(FOLDS)).alias("fold")).collect()
-    truth = np.array([[*(r.toxic and bool({*r.seeds} & {*several})
-                         for several in categories.values()), r.toxic] for r in rows], float)
-    x = vectors([[w.encode() for w in r.words] for r in rows])
+    seeds = {name: {*_codes(w.encode() for w in several).tolist()}
+             for name, several in categories.items()}
+    used = F.array(*(F.lit(w).cast("int") for w in {*vocabulary}.union(*seeds.values())))
+    small = known.select("id", "toxic", F.array_intersect("words", used).alias("words"),
+                         F.pmod(F.xxhash64("id"), F.lit(FOLDS)).alias("fold"))
+    for value, count in ((1, bad), (0, total - bad)):
+        rows += _least_hashes(small.where(F.col("toxic") == value), count, fit_documents).collect()
+    truth = np.array([[*(r.toxic and not several.isdisjoint(r.words)
+                         for several in seeds.values()), r.toxic] for r in rows], float)
+    x = vectors([r.words for r in rows])
     chain = fit_chain(x, truth, np.array([r.fold for r in rows])) if vocabulary else []
     names = [*categories, "toxicity"]
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = vectors([distinct_words(t) & place.keys() for t in batch.column(1).to_pylist()])
+        found = vectors([_codes(distinct_words(t)).tolist()
+                         for t in batch.column(1).to_pylist()])
         chances = apply_chain(found, chain) if chain else np.zeros((len(found), len(names)))
         return pa.RecordBatch.from_arrays(
             [batch.column(0), *(pa.array(c) for c in chances.T)], ["id", *names])
