@@ -11,8 +11,8 @@ Links to leaders are checked first and joined into components. Documents connect
 parts form a group, so links never leave a group. Where a group still holds several components,
 the matrix has the token union of the group with the number of holders of each token. Tokens that
 a document holds alone bound its overlap with all others of the group, and with that the sizes a
-partner can have. Only the size bands of the group that qualify are opened, and only their members
-are compared exactly.
+partner can have. Only the size bands of the group that qualify are opened. Their members are
+compared by a sketch that never overstates a difference, and exactly where it leaves a doubt.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ from rillflow.llm.common import map_arrow, mixed, saved, shingle_set
 from rillflow.llm.components import connected_components
 from rillflow.sources.tables import read_table
 
+# Slots of the sketch that tells how much two sets differ at least.
+PARITY_BITS = 2048
+
 # Each size band ends at this many times its start.
 BAND_GROWTH = 1.4
 
@@ -100,9 +103,17 @@ def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return map_arrow(docs, rows, "id long, n long, node long, parts array<long>")
 
 
+def parity_bits(tokens: np.ndarray) -> np.ndarray:
+    """Whether an odd number of tokens falls in each of ``PARITY_BITS`` slots, as 64-bit numbers.
+    Two sets differ in at least as many tokens as their bits do."""
+    counts = np.bincount((tokens % np.uint64(PARITY_BITS)).astype(np.int64),
+                         minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _tokens(texts: DataFrame, width: int) -> DataFrame:
-    """The node of each text, its set as an array of hashes, its size, and the eighth of the set
-    whose hashes end in three zero bits."""
+    """The node of each text, its set as an array of hashes, its size, the eighth of the set
+    whose hashes end in three zero bits, and its parity bits."""
 
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [shingle_set(x, width) for x in batch.column(0).to_pylist()]
@@ -112,9 +123,12 @@ def _tokens(texts: DataFrame, width: int) -> DataFrame:
              pa.ListArray.from_arrays(ends, np.concatenate(found).view(np.int64)),
              pa.array(np.diff(ends), pa.int64()),
              pa.array([x[x & np.uint64(7) == 0].view(np.int64) for x in found],
-                      pa.list_(pa.int64()))], ["node", "tokens", "n", "some"])
+                      pa.list_(pa.int64())),
+             pa.array([parity_bits(x) for x in found], pa.list_(pa.int64()))],
+            ["node", "tokens", "n", "some", "bits"])
 
-    return map_arrow(texts, rows, "node long, tokens array<long>, n long, some array<long>")
+    return map_arrow(texts, rows, "node long, tokens array<long>, n long, some array<long>, "
+                                  "bits array<long>")
 
 
 def _linked(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
@@ -167,29 +181,34 @@ def _across(stars: DataFrame, tokens: DataFrame, components: DataFrame,
         "least <> most").select("group")
     weight = placed.groupBy("component").agg(F.count("*").alias("weight"))
     members = saved(placed.join(split, "group").join(weight, "component").join(
-            tokens.select("node", "tokens"), "node"),
+            tokens.select("node", "tokens", "bits"), "node"),
                     "near-duplicates")
     matrix = members.select("group", "node", F.explode("tokens").alias("token")).groupBy(
         "group", "token").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
     alone = matrix.where("holders = 1").groupBy("node").agg(F.count("*").alias("alone"))
     known = saved(members.join(alone, "node", "left").select(
         "node", "group", F.struct("weight", "component").alias("rank"),
-        F.size("tokens").cast("long").alias("n"), F.coalesce("alone", F.lit(0)).alias("alone")),
+        F.size("tokens").cast("long").alias("n"), F.coalesce("alone", F.lit(0)).alias("alone"),
+        "bits"),
         "near-duplicates").withColumn("band", _band(F.col("n")))
     # A partner's size s: at most n - alone tokens are common, at least s + alone are in either.
     least = F.ceil(F.col("n") * percent / 100)
     most = F.floor((F.col("n") - F.col("alone")) * 100 / percent) - F.col("alone")
     queries = known.where(most >= least).select(
         F.col("node").alias("a"), "group", F.col("rank").alias("rank_a"), F.col("n").alias("n_a"),
-        F.col("alone").alias("alone_a"),
+        F.col("alone").alias("alone_a"), F.col("bits").alias("bits_a"),
         F.explode(F.sequence(_band(least), _band(most))).alias("band"))
     # Bands that hold nothing but smaller components are not opened.
     held = known.groupBy("group", "band").agg(F.max("rank").alias("top"))
     opened = queries.join(held, ["group", "band"]).where("rank_a < top").drop("top")
     common = F.least(F.col("n") - F.col("alone"), F.col("n_a") - F.col("alone_a"))
+    total = F.col("n") + F.col("n_a")
+    differ = F.aggregate(F.zip_with("bits", "bits_a", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda so_far, more: so_far + more)
     return opened.join(known, ["group", "band"]).where(
         (F.col("rank_a") < F.col("rank"))
-        & (100 * common >= percent * (F.col("n") + F.col("n_a") - common))).select(
+        & (100 * common >= percent * (total - common))
+        & ((100 + percent) * differ <= (100 - percent) * total)).select(
         "a", F.col("node").alias("b"))
 
 
