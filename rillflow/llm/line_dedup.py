@@ -2,14 +2,13 @@
 
 The spread of a line is the number of distinct sites that show it, estimated by HyperLogLog
 sketches that merge in the aggregation; only lines whose estimate lies near the threshold get an
-exact distinct count. A copied document spreads its lines too, but there each line follows the
-same line again and again. Such lines are left to document deduplication: boilerplate must also
-stand in many different surroundings.
+exact distinct count. A copied document spreads its lines too, but that is left to document
+deduplication: all copies of a text count as one document, on the site of the first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.llm.common import saved
@@ -22,29 +21,21 @@ SKETCH_ERROR = 3 * 1.04 / 2 ** (SKETCH_LG_K / 2)
 
 def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
     """Lines long enough to judge: document, site, position, and hashes of the line and of the
-    one before it (of the one after it, for the first line)."""
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    before = F.concat(F.array(F.try_element_at("lines", F.lit(2))), F.col("lines"))
-    rows = docs.select("id", "site", lines.alias("lines")).select(
-        "id", "site", F.posexplode(F.arrays_zip(
-            F.col("lines").alias("line"), F.slice(before, 1, F.size("lines")).alias("near")))
-        .alias("pos", "x"))
-    return rows.where(F.length(F.trim("x.line")) >= least_chars).select(
-        "id", "site", "pos", F.xxhash64(F.trim("x.line")).alias("line"),
-        F.xxhash64(F.trim("x.near")).alias("near"))
+    whole text."""
+    rows = docs.select("id", "site", F.xxhash64("text").alias("copy"), F.posexplode(
+        F.split(F.coalesce("text", F.lit("")), "\n")).alias("pos", "x"))
+    return rows.where(F.length(F.trim("x")) >= least_chars).select(
+        "id", "site", "copy", "pos", F.xxhash64(F.trim("x")).alias("line"))
 
 
 def _spread(lines: DataFrame, exact: bool) -> DataFrame:
-    """Per line: first document, occurrences, distinct sites and distinct neighbours."""
-
-    def distinct(column: str) -> Column:
-        if exact:
-            return F.count_distinct(F.col(column))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LG_K))
-
-    return lines.groupBy("line").agg(F.min("id").alias("first"), F.count("*").alias("times"),
-                                     distinct("site").alias("sites"),
-                                     distinct("near").alias("surroundings"))
+    """Per line: first document and distinct sites, where every text counts on one site."""
+    texts = lines.groupBy("line", "copy").agg(
+        F.min("id").alias("first"),
+        F.min(F.when(F.col("site").isNotNull(), F.struct("id", "site")))["site"].alias("site"))
+    sites = F.count_distinct("site") if exact else F.hll_sketch_estimate(
+        F.hll_sketch_agg("site", SKETCH_LG_K))
+    return texts.groupBy("line").agg(F.min("first").alias("first"), sites.alias("sites"))
 
 
 def _places_of(lines: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -54,27 +45,23 @@ def _places_of(lines: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def boilerplate_lines(lines: DataFrame, least_sites: int) -> DataFrame:
-    """Lines on at least ``least_sites`` sites with different neighbours in at least half of their
-    places: (line, first), where first is the smallest document id that has it."""
+    """Lines on at least ``least_sites`` sites: (line, first), where first is the smallest
+    document id that has it."""
     common = lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= least_sites)
     known = _places_of(lines, common)
     rough = saved(_spread(known, exact=False), "line-dedup")
-
-    def near(value: str, limit: Column) -> Column:
-        return F.abs(F.col(value) - limit) <= F.greatest(limit * SKETCH_ERROR, F.lit(1.0))
-
-    close = near("sites", F.lit(float(least_sites))) | near("surroundings", F.col("times") / 2)
+    close = F.abs(F.col("sites") - least_sites) <= max(least_sites * SKETCH_ERROR, 1.0)
     exact = _spread(_places_of(known, rough.where(close)), exact=True)
     return rough.where(~close).unionByName(exact).where(
-        (F.col("sites") >= least_sites) & (2 * F.col("surroundings") >= F.col("times"))).select(
-        "line", "first")
+        F.col("sites") >= least_sites).select("line", "first")
 
 
 def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        site_col: str = "source", least_sites: int = 10, least_chars: int = 16,
                        count_col: str | None = None) -> DataFrame:
     """Removes boilerplate lines from every text, except in the document with the smallest id
-    that has them, so that one copy stays in the corpus.
+    that has them, so that one copy stays in the corpus. Boilerplate is what at least
+    ``least_sites`` sites show; equal texts count once, on the site of the smallest id.
 
     Lines end at newlines and are compared without surrounding spaces; those shorter than
     ``least_chars`` are never removed. All rows and columns of ``docs`` stay; ``count_col`` names

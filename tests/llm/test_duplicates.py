@@ -59,7 +59,7 @@ def test_benchmark_windows_match_every_position(spark):
 def test_boilerplate_goes_but_for_its_first_place(spark):
     notice = "Subscribe to our letter"
     texts = [f"own line number {i} here\n{notice}\nlast line of text {i}" for i in range(30)]
-    # The same text everywhere is a copied document, whose lines keep their neighbours.
+    # The same text everywhere is a copied document, which counts on one site.
     texts += ["first line of a copy\nsecond line of a copy"] * 30 + [None, ""]
     docs = reference.documents(spark, texts)
     result = remove_boilerplate(docs, count_col="n_removed")
@@ -70,6 +70,15 @@ def test_boilerplate_goes_but_for_its_first_place(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("copies", [0, 100])
+def test_every_line_of_a_notice_goes(spark, copies):
+    notice = "All offers end on Sunday\n\nPrices include delivery\nWrite to us with questions"
+    texts = [f"own line number {i} here\n{notice}" for i in range(30)]
+    texts += texts[-1:] * copies
+    got = {r.doc_id: r.text for r in remove_boilerplate(reference.documents(spark, texts)).collect()}
+    assert got == {i: t if i == 0 else t.split("\n")[0] + "\n" for i, t in enumerate(texts)}
+
+
 def test_empty_tables(spark):
     none = reference.documents(spark, ["x"]).where("false")
     items = spark.createDataFrame([], "item_id long, text string")
