@@ -76,16 +76,18 @@ def _least_hashes(rows: DataFrame, count: int, most: int) -> DataFrame:
         order, "id").limit(most)
 
 
-def fit_chain(x: np.ndarray, labels: np.ndarray, fold: np.ndarray) -> list[np.ndarray]:
+def fit_chain(x: np.ndarray, labels: np.ndarray, fold: np.ndarray,
+              times: np.ndarray) -> list[np.ndarray]:
     """One weight vector per column of ``labels``, for features ``x`` and the probabilities of
-    the columns before."""
+    the columns before. Each row counts ``times`` times."""
     chain = []
     for y in labels.T:
         outside = np.zeros(len(x))
         for k in range(FOLDS):
             rest = fold != k
-            outside[~rest] = sigmoid(x[~rest] @ fit_logistic(x[rest], y[rest], 0.1))
-        chain.append(fit_logistic(x, y, 0.1))
+            outside[~rest] = sigmoid(x[~rest] @ fit_logistic(
+                x[rest], y[rest], 0.1, times=times[rest]))
+        chain.append(fit_logistic(x, y, 0.1, times=times))
         x = np.column_stack([x, outside])
     return chain
 
@@ -107,7 +109,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, lis
     ``labels`` holds ids with 1 (toxic) or 0; NULLs are left out. A labelled toxic document belongs
     to the categories whose words it has. The words that the models look at are chosen from all
     labelled documents; the fit takes at most ``fit_documents`` of each kind, those with the least
-    id hashes. Without toxic labels every probability is 0.
+    id hashes, and each counts for its share of all labelled documents of its kind. Without toxic
+    labels every probability is 0.
 
     A NULL or empty text has no words. Repeated rows are scored alike; other columns are ignored.
     """
@@ -128,18 +131,21 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, lis
             x[i, [place[w] for w in words if w in place]] = 1
         return x
 
-    rows = []
+    rows, times = [], []
     seeds = {name: {*_codes(w.encode() for w in several).tolist()}
              for name, several in categories.items()}
     used = F.array(*(F.lit(w).cast("int") for w in {*vocabulary}.union(*seeds.values())))
     small = known.select("id", "toxic", F.array_intersect("words", used).alias("words"),
                          F.pmod(F.xxhash64("id"), F.lit(FOLDS)).alias("fold"))
     for value, count in ((1, bad), (0, total - bad)):
-        rows += _least_hashes(small.where(F.col("toxic") == value), count, fit_documents).collect()
+        taken = _least_hashes(small.where(F.col("toxic") == value), count, fit_documents).collect()
+        rows += taken
+        times += [count / len(taken)] * len(taken) if taken else []
     truth = np.array([[*(r.toxic and not several.isdisjoint(r.words)
                          for several in seeds.values()), r.toxic] for r in rows], float)
     x = vectors([r.words for r in rows])
-    chain = fit_chain(x, truth, np.array([r.fold for r in rows])) if vocabulary else []
+    chain = fit_chain(x, truth, np.array([r.fold for r in rows]),
+                      np.array(times)) if vocabulary else []
     names = [*categories, "toxicity"]
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:

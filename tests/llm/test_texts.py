@@ -91,6 +91,15 @@ def test_held_out_toxicity(spark, labelled):
         "toxic").count() == 0
 
 
+def test_toxicity_keeps_the_real_share_in_a_bounded_fit(spark):
+    # Invented labels: one in four texts with the word "hm" is toxic, and no other text.
+    rows = [(i, "hm" if i < 400 else "fine", int(i < 100)) for i in range(1100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = score_toxicity(docs, docs, {"insult": ["idiot"]}, fit_documents=60)
+    chance = got.where("doc_id = 0").first()
+    assert not chance.toxic and 0.1 < chance.toxicity < 0.45
+
+
 def test_archives_give_pages_back(spark, tmp_path):
     html = ["<p>é</p>", None, "", "same", "same", "x" * 100_000, "\r\n\r\n"]
     pages = spark.createDataFrame([(i, None if i == 2 else f"http://h/{i}", t)
