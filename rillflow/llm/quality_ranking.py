@@ -2,8 +2,8 @@
 
 A Bradley-Terry model: the chance that a good document is preferred to a poor one is the logistic
 function of the difference of their scores, and a score is a weighted sum of text features. So the
-weights come from a logistic fit on feature differences of preference pairs. A quantile of the
-scores of labelled documents then separates good from poor.
+weights come from a logistic fit on feature differences of preference pairs. The quantile of the
+scores of all labelled documents with the fewest mistakes then separates good from poor.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from rillflow.sources.tables import read_table
 # Labelled documents of each kind that the fit uses at most, and preference pairs drawn of them.
 FIT_DOCUMENTS = 20_000
 FIT_PAIRS = 60_000
+# Bins per unit of score in which labelled documents are counted.
+BINS = 256
 
 
 def features(m: str) -> Column:
@@ -51,14 +53,16 @@ def fit_preferences(good: np.ndarray, poor: np.ndarray, pairs: int = FIT_PAIRS)
     return fit_logistic(x, (np.arange(pairs) % 2).astype(float))
 
 
-def best_quantile(good: np.ndarray, poor: np.ndarray) -> float:
-    """The quantile of all scores, in steps of 0.5%, that separates with the fewest mistakes."""
-    scores = np.concatenate([good, poor])
-    if not len(scores):
+def best_cut(bins: list[tuple[int, int, int]]) -> float:
+    """The score that separates good from poor documents with the fewest mistakes, from (bin, good,
+    poor) counts. It lies midway between two bins, or outside all if one verdict fits best."""
+    if not bins:
         return 0.0
-    cuts = np.quantile(scores, np.arange(0, 0.9, 0.005))
-    wrong = [(good < c).sum() + (poor >= c).sum() for c in cuts]
-    return float(cuts[int(np.argmin(wrong))])
+    place, good, poor = np.array(sorted(bins)).T
+    below, above = np.append(place[0], place + 1), np.append(place, place[-1] + 1)
+    wrong = np.append(0, good.cumsum()) + poor.sum() - np.append(0, poor.cumsum())
+    best = int(np.argmin(wrong))
+    return float(below[best] + above[best]) / 2 / BINS
 
 
 def rank_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
@@ -68,9 +72,10 @@ def rank_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     1 from a score of 0.5.
 
     ``labels`` holds ids with 1 (good) or 0 (poor); other values and NULLs are left out. The fit
-    takes at most ``fit_documents`` documents of each kind, those with the least id hashes; scoring
-    covers all rows. Without labels of both kinds every score is 0.5. A NULL or empty text is
-    scored as a text without words. Repeated rows are scored alike; other columns are ignored.
+    takes at most ``fit_documents`` documents of each kind, those with the least id hashes; the
+    limit between good and poor comes from all labels, and scoring covers all rows. Without labels
+    of both kinds every score is 0.5. A NULL or empty text is scored as a text without words.
+    Repeated rows are scored alike; other columns are ignored.
     """
     find_package_in_workers(docs)
     scored = saved(docs.select(F.col(id_col).alias("id"), text_metrics(F.col(text_col)).alias("m"))
@@ -84,9 +89,14 @@ def rank_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     good, poor = sample(1), sample(0)
     weights = fit_preferences(good, poor)
-    cut = best_quantile(good @ weights, poor @ weights) if len(good) and len(poor) else 0.0
-    total = sum((F.col("x")[i] * float(w) for i, w in enumerate(weights)), F.lit(-cut))
-    score = 1 / (1 + F.exp(-total))
+    total = sum((F.col("x")[i] * float(w) for i, w in enumerate(weights)), F.lit(0.0))
+    cut = 0.0
+    if len(good) and len(poor):
+        counts = known.groupBy(F.floor(total * BINS).alias("bin")).agg(
+            F.count_if(F.col("good") == 1).alias("good"),
+            F.count_if(F.col("good") == 0).alias("poor")).where("good + poor > 0")
+        cut = best_cut([tuple(r) for r in counts.collect()])
+    score = 1 / (1 + F.exp(cut - total))
     return scored.select(F.col("id").alias(id_col), score.alias("score"),
                          (score >= 0.5).cast("int").alias("predicted"))
 

@@ -82,6 +82,21 @@ def test_held_out_quality_and_certified_rules(spark, labelled):
     assert all(kept[i] for i in kept if i % 4)
 
 
+@pytest.mark.parametrize("clean, mixed_good, mixed_poor, junk, most", [
+    (700, 300, 100, 0, 50),  # most texts of the mixed kind are good, though few in an even sample
+    (50, 0, 0, 1450, 2000)])  # nearly all texts are poor
+def test_quality_limit_comes_from_all_labels(spark, clean, mixed_good, mixed_poor, junk,
+                                                 most):
+    text = "some words of an invented text number "
+    rows = [(text, 1)] * clean + [(text.replace(" ", "# "), 1)] * mixed_good
+    rows += [(text.replace(" ", "# "), 0)] * mixed_poor + [(text.replace(" ", "### "), 0)] * junk
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                                 "doc_id long, text string, quality int")
+    got = {r.doc_id: r.predicted for r in rank_quality(docs, docs, fit_documents=most).collect()}
+    good = clean + mixed_good + mixed_poor
+    assert got == {i: int(i < good) for i in range(len(rows))}
+
+
 def test_held_out_toxicity(spark, labelled):
     known = labelled.where("doc_id % 3 <> 0").select("doc_id", "toxic")
     got = {r.doc_id: r for r in score_toxicity(
