@@ -32,6 +32,24 @@ def test_license_phrases_and_templates(spark):
     assert all(got[i].score == 0 for i in range(len(texts) - 3))
 
 
+def test_similar_licenses_are_told_apart(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms "
+           "of the GNU {}General Public License as published by the Free Software Foundation, either "
+           "version {} of the License, or (at your option) any later version.")
+    apache = ("You may not use this file except in compliance with the License. You may obtain a copy "
+              "of the License at http://{}-2.0\n\nUnless required by applicable law or agreed to in "
+              "writing, software distributed under the License is distributed on an \"AS IS\" BASIS, "
+              "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.")
+    texts = {gnu.format("", 3): ["gpl-3.0"], "Licensed under CC BY-NC 4.0.": ["cc-by-nc-4.0"],
+             apache.format("www.apache.org/licenses/LICENSE"): ["apache-2.0"],
+             gnu.format("", 2): [], gnu.format("Lesser ", 3): [], "Licensed under CC BY-NC-SA 4.0": [],
+             apache.format("www.osedu.org/licenses/ECL"): [], "Released under the MIT-0 License": []}
+    # Phrases such as "general public license" stand in all licenses of a family.
+    got = {r.doc_id: [x for x in r.labels if x not in r.phrase_labels]
+           for r in scan_licenses(reference.documents(spark, list(texts))).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_quality_figures(spark):
     texts = reference.made_up_texts(5)
     docs = reference.documents(spark, texts)
