@@ -253,3 +253,24 @@ def change_label(after: str = "after") -> Column:
 def change_labels(changes: DataFrame) -> DataFrame:
     rows = changes.where(F.col("operation").isin("c", "u") & F.col("after").isNotNull())
     return rows.select("topic", "partition", "offset", change_label().alias("label"))
+
+
+def key_churn(changes: DataFrame) -> DataFrame:
+    """Per source table and day: how many keys were created, updated, deleted and revived.
+
+    What a change does depends on its key's state before it. A create or update creates a key that
+    was never live, revives a deleted one and updates a live one; a delete counts only for a live
+    key. A key counts once per day and effect. Days are UTC days of the sequence time.
+    """
+    written = F.col("operation").isin("c", "u")
+    pos = _positioned(changes.select(*SEQUENCE, "record_key", "operation", "db", "source_table"),
+                      {"writes": written})
+    prev = neighbour(pos, ["record_key"], "pos", ["operation"], -1, "_prev")
+    was_live = F.coalesce(F.col("operation_prev").isin("c", "u"), F.lit(False))
+    effects = {"created": written & (F.col("writes") == 1), "updated": written & was_live,
+               "deleted": ~written & was_live,
+               "revived": written & ~was_live & (F.col("writes") > 1)}
+    group = ["db", "source_table", "day"]
+    per_key = prev.withColumn("day", from_epoch_millis(F.col("seq_ms")).cast("date")).groupBy(
+        *group, "record_key").agg(*[F.max(c.cast("int")).alias(n) for n, c in effects.items()])
+    return per_key.groupBy(*group).agg(*[F.sum(n).alias(n) for n in effects])

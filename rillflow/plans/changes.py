@@ -45,6 +45,11 @@ def change_labels(spark: SparkSession, folder: str) -> DataFrame:
     return cdc.change_labels(changes(spark, folder))
 
 
+def cdc_key_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys created, updated, deleted and revived per source table and day."""
+    return cdc.key_churn(changes(spark, folder))
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 _CHANGES = """
 WITH e AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM change_events),
@@ -160,3 +165,21 @@ SELECT topic, partition, "offset",
        ELSE 0.0 END AS label
 FROM n WHERE operation IN ('c', 'u') AND after IS NOT NULL
 """
+
+CDC_KEY_CHURN_SQL = _CHANGES + """,
+o AS (SELECT *, operation <> 'd' AS written,
+             lag(operation) OVER w AS previous,
+             count(*) FILTER (operation <> 'd') OVER w AS writes
+      FROM a WINDOW w AS (PARTITION BY record_key ORDER BY seq_ms, topic, partition, "offset")),
+f AS (SELECT source.db AS db, source.table_name AS source_table, record_key,
+             CAST(make_timestamp(seq_ms * 1000) AS DATE) AS day,
+             CASE WHEN written AND writes = 1 THEN 'created' WHEN written AND previous = 'd' THEN 'revived'
+                  WHEN written THEN 'updated' WHEN previous <> 'd' THEN 'deleted' END AS effect
+      FROM o)
+SELECT db, source_table, day,
+       count(DISTINCT record_key) FILTER (effect = 'created') AS created,
+       count(DISTINCT record_key) FILTER (effect = 'updated') AS updated,
+       count(DISTINCT record_key) FILTER (effect = 'deleted') AS deleted,
+       count(DISTINCT record_key) FILTER (effect = 'revived') AS revived
+FROM f GROUP BY db, source_table, day
+"""

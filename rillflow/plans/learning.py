@@ -14,7 +14,8 @@ from rillflow.plans.payments import final_status
 from rillflow.session import new_job_dir
 from rillflow.sources.tables import RECORD_COORDINATES, read_records, read_table
 from rillflow.streaming import monitors
-from rillflow.streaming.runner import landed_files, run_to_sink
+from rillflow.streaming.runner import landed_files, run_batches
+from rillflow.streaming.stored import each_record_once
 
 log = logging.getLogger(__name__)
 
@@ -146,11 +147,15 @@ def run_status_scoring(readings_stream: DataFrame, model: PipelineModel, root: s
                        until_idle: bool = True):
     """Scores each streamed reading with a trained status forest (loaded before the stream
     starts); readings missing a measure get NULL predictions."""
-    stream = monitors.deduplicated(readings_stream, RECORD_COORDINATES["sensor_readings"])
-    scored = models.score_classifier(model, stream, MEASURES, "predicted_status")
-    out = scored.select("partition", "offset", "sensor_id", "status", "predicted_status",
-                        "confidence")
-    return run_to_sink(out, f"{root}/scored", f"{root}/checkpoint", until_idle)
+    def score(batch: DataFrame, batch_id: int) -> None:
+        scored = models.score_classifier(model, batch, MEASURES, "predicted_status")
+        scored.select("partition", "offset", "sensor_id", "status", "predicted_status",
+                      "confidence").write.mode("overwrite").parquet(
+            f"{root}/scored/batch={batch_id}")
+
+    return run_batches(readings_stream, each_record_once(
+        score, root, RECORD_COORDINATES["sensor_readings"]), f"{root}/checkpoint",
+        until_idle=until_idle)
 
 
 def sensor_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +166,7 @@ def sensor_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
         f"{root}/model")
     model = PipelineModel.load(f"{root}/model")
     run_status_scoring(landed_files(spark, folder, "sensor_readings"), model, root)
-    return spark.read.parquet(f"{root}/scored")
+    return monitors.batch_results(spark, f"{root}/scored")
 
 
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from rillflow.operators import cdc, online
 from rillflow.session import new_job_dir
 from rillflow.sources.tables import RECORD_COORDINATES, read_records
-from rillflow.streaming import monitors
 from rillflow.streaming.runner import landed_files, run_batches
+from rillflow.streaming.stored import each_record_once
 
 log = logging.getLogger(__name__)
 
@@ -70,9 +70,9 @@ class OnlineTrainer:
 
 def run_online_training(events: DataFrame, root: str, until_idle: bool = True):
     """Trains on created and updated rows of a change stream, each record once."""
-    stream = monitors.deduplicated(events, RECORD_COORDINATES["change_events"])
-    return run_batches(stream, OnlineTrainer(root), f"{root}/checkpoint",
-                       until_idle=until_idle)
+    return run_batches(events, each_record_once(
+        OnlineTrainer(root), root, RECORD_COORDINATES["change_events"]), f"{root}/checkpoint",
+        until_idle=until_idle)
 
 
 def train_day_by_day(events: DataFrame, root: str, most_days: int | None = None) -> None:

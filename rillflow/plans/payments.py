@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.numbers import trimmed
 from rillflow.operators import analytics, ranking, rolling
+from rillflow.operators.recent import recent_totals
 from rillflow.sources.tables import ARRIVAL_ORDER, read_records, read_table
 
 PAYMENT_ORDER = ARRIVAL_ORDER["payments"]
@@ -151,6 +152,17 @@ def user_spend_anomalies(spark: SparkSession, folder: str, threshold: float = 2.
              "rolling_std", "z_score")
 
 
+def payment_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """For each transaction, the same user's payments in the hour up to it: how many, how much and
+    at how many merchants. A transaction counts once, by its last record."""
+    known = final_status(read_table(spark, folder, "payments")).where(
+        F.col("ts").isNotNull() & F.col("user_id").isNotNull()).select(
+        "transaction_id", "user_id", "ts", "amount", "merchant")
+    return recent_totals(known, "user_id", "ts", "amount", "merchant").select(
+        "transaction_id", "user_id", "ts", F.col("recent_count").alias("payments_1h"),
+        F.col("recent_amount").alias("amount_1h"), F.col("recent_values").alias("merchants_1h"))
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 PAYMENTS_FINAL_STATUS_SQL = """
 WITH p AS (SELECT DISTINCT * FROM payments WHERE transaction_id IS NOT NULL)
@@ -263,3 +275,14 @@ SELECT user_id, CAST(ts AS DATE) AS day,
        count(*) AS payments, sum(amount) AS spend
 FROM f WHERE status = 'completed' GROUP BY 1, 2, 3
 """
+
+PAYMENT_VELOCITY_SQL = """
+WITH t AS (SELECT DISTINCT ON (transaction_id) transaction_id, user_id, ts, amount, merchant
+           FROM payments WHERE transaction_id IS NOT NULL
+           ORDER BY transaction_id, ingest_ts DESC, partition DESC, "offset" DESC),
+k AS (SELECT * FROM t WHERE ts IS NOT NULL AND user_id IS NOT NULL)
+SELECT a.transaction_id, a.user_id, a.ts, count(*) AS payments_1h, sum(b.amount) AS amount_1h,
+       count(DISTINCT b.merchant) AS merchants_1h
+FROM k a JOIN k b ON a.user_id = b.user_id AND b.ts BETWEEN a.ts - INTERVAL 1 HOUR AND a.ts
+GROUP BY a.transaction_id, a.user_id, a.ts
+"""

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.operators import cdc
+from rillflow.plans.changes import CDC_SNAPSHOT_SQL
 from rillflow.session import new_job_dir
 from rillflow.sources import bus
 from rillflow.sources.tables import ARRIVAL_ORDER, RECORD_COORDINATES
 from rillflow.streaming import monitors
-from rillflow.streaming.changes import SnapshotStore
-from rillflow.streaming.runner import landed_files, run_batches, run_to_sink
+from rillflow.streaming.changes import LiveTotals, SnapshotStore
+from rillflow.streaming.runner import landed_files, run_batches
+from rillflow.streaming.stored import each_record_once
 
 SENSOR_MONITOR_COLUMNS = ("partition", "offset", "sensor_id", "ts", "temperature",
                           "window_count", "rolling_mean", "rolling_std", "is_anomaly")
@@ -31,6 +33,12 @@ def _ck(root: str) -> str:
     return f"{root}/checkpoint"
 
 
+def _run_once_each(stream: DataFrame, handle, root: str, coordinates, until_idle: bool):
+    """Handles the records of a stream in batches, redelivered ones only the first time."""
+    return run_batches(stream, each_record_once(handle, root, coordinates), _ck(root),
+                       until_idle=until_idle)
+
+
 # --- count-window monitors ---------------------------------------------------------------------
 
 def sensor_monitor(root: str) -> monitors.CountWindowMonitor:
@@ -44,8 +52,8 @@ def sensor_monitor(root: str) -> monitors.CountWindowMonitor:
 def run_sensor_monitor(readings: DataFrame, root: str, until_idle: bool = True):
     """Rolling temperature mean, deviation and anomaly flag over the last 50 readings of all
     sensors, per reading in arrival order; redelivered readings are handled once."""
-    stream = monitors.deduplicated(readings, RECORD_COORDINATES["sensor_readings"])
-    return run_batches(stream, sensor_monitor(root), _ck(root), until_idle=until_idle)
+    return _run_once_each(readings, sensor_monitor(root), root,
+                          RECORD_COORDINATES["sensor_readings"], until_idle)
 
 
 def sensor_monitor_result(spark: SparkSession, root: str) -> DataFrame:
@@ -64,8 +72,8 @@ def transaction_monitor(root: str) -> monitors.CountWindowMonitor:
 def run_transaction_monitor(payments: DataFrame, root: str, until_idle: bool = True):
     """Rolling sum, mean and maximum of the last 50 amounts, all users and currencies added as
     they are."""
-    stream = monitors.deduplicated(payments, RECORD_COORDINATES["payments"])
-    return run_batches(stream, transaction_monitor(root), _ck(root), until_idle=until_idle)
+    return _run_once_each(payments, transaction_monitor(root), root,
+                          RECORD_COORDINATES["payments"], until_idle)
 
 
 def transaction_monitor_result(spark: SparkSession, root: str) -> DataFrame:
@@ -93,8 +101,7 @@ class _RawSensorHandler:
 
 def run_raw_sensor_monitor(records: DataFrame, root: str, until_idle: bool = True):
     """The sensor monitor fed from raw topic records, each record once."""
-    stream = monitors.deduplicated(records, bus.COORDINATES)
-    return run_batches(stream, _RawSensorHandler(root), _ck(root), until_idle=until_idle)
+    return _run_once_each(records, _RawSensorHandler(root), root, bus.COORDINATES, until_idle)
 
 
 def raw_sensor_monitor_result(spark: SparkSession, root: str) -> DataFrame:
@@ -102,46 +109,67 @@ def raw_sensor_monitor_result(spark: SparkSession, root: str) -> DataFrame:
     return _RawSensorHandler(root).monitor.results(spark).select(*RAW_SENSOR_MONITOR_COLUMNS)
 
 
-# --- stateless and aggregating log streams -----------------------------------------------------
+# --- log streams ---------------------------------------------------------------------------------
+
+def _each_log_once(logs: DataFrame, handle, root: str, until_idle: bool):
+    return _run_once_each(logs, handle, root, RECORD_COORDINATES["service_logs"], until_idle)
+
 
 def run_log_monitor(logs: DataFrame, root: str, until_idle: bool = True):
     """A warning for each slow response and an info line otherwise, appended exactly once."""
-    stream = monitors.deduplicated(logs, RECORD_COORDINATES["service_logs"])
-    return run_to_sink(monitors.slow_alerts(stream), f"{root}/alerts", _ck(root), until_idle)
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        monitors.slow_alerts(batch).write.mode("overwrite").parquet(
+            f"{root}/alerts/batch={batch_id}")
+
+    return _each_log_once(logs, alert, root, until_idle)
 
 
 def log_monitor_result(spark: SparkSession, root: str) -> DataFrame:
     """All alerts the log monitor has appended."""
-    return spark.read.parquet(f"{root}/alerts")
+    return monitors.batch_results(spark, f"{root}/alerts")
 
 
 def run_error_rate_windows(logs: DataFrame, root: str, until_idle: bool = True):
-    """Error share per service and five-minute window, updated as late records arrive (no
-    record is dropped for lateness, so windows stay in the state store)."""
-    stream = monitors.deduplicated(logs, RECORD_COORDINATES["service_logs"])
-    return run_batches(monitors.error_rate_windows(stream),
-                       monitors.TableOverwriter(f"{root}/current"), _ck(root),
-                       output_mode="complete", until_idle=until_idle)
+    """Error share per service and five-minute window, updated as late records arrive. What is kept
+    grows with the windows, not with the records."""
+    windows = monitors.error_windows(root)
+    return _each_log_once(logs, lambda batch, n: windows.write(monitors.window_counts(batch), n),
+                          root, until_idle)
+
+
+def error_rate_windows_result(spark: SparkSession, root: str) -> DataFrame:
+    """All windows as they stand."""
+    return monitors.error_windows(root).read(spark).select(
+        "window_start", "window_end", "service", "logs", "errors",
+        (F.col("errors") / F.col("logs")).alias("error_rate"))
 
 
 def run_latency_by_service(logs: DataFrame, root: str, until_idle: bool = True):
     """Latency summary per service kept current after each batch."""
-    stream = monitors.deduplicated(logs, RECORD_COORDINATES["service_logs"])
-    return run_batches(monitors.latency_by_service(stream),
-                       monitors.TableOverwriter(f"{root}/current"), _ck(root),
-                       output_mode="complete", until_idle=until_idle)
+    latencies = monitors.service_latencies(root)
+    return _each_log_once(logs, lambda batch, n: latencies.write(monitors.latency_counts(batch), n),
+                          root, until_idle)
 
 
-def current_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current answer of a complete-output aggregation job."""
-    return spark.read.parquet(f"{root}/current")
+def latency_by_service_result(spark: SparkSession, root: str) -> DataFrame:
+    """Per service: timed records, mean and maximum response time and the slow share."""
+    return monitors.service_latencies(root).read(spark).select(
+        "service", "timed", (F.col("total_ms") / F.col("timed")).alias("mean_ms"), "max_ms",
+        (F.col("slow") / F.col("timed")).alias("slow_share"))
 
 
-# --- raw records -------------------------------------------------------------------------------
+def run_error_bursts(logs: DataFrame, root: str, until_idle: bool = True):
+    """Windows whose error share rises far above the service's own recent windows. Late records
+    add or withdraw bursts."""
+    return _each_log_once(logs, monitors.ErrorBurstMonitor(root), root, until_idle)
 
-def _delivery_counts(batch: DataFrame) -> DataFrame:
-    return batch.agg(F.count(F.lit(1)).alias("deliveries"))
 
+def error_bursts_result(spark: SparkSession, root: str) -> DataFrame:
+    """The bursts as they stand."""
+    return monitors.ErrorBurstMonitor(root).current(spark)
+
+
+# --- raw records -------------------------------------------------------------------------------
 
 def _message_counts(batch: DataFrame) -> DataFrame:
     return batch.agg(F.count(F.lit(1)).alias("messages"),
@@ -149,37 +177,33 @@ def _message_counts(batch: DataFrame) -> DataFrame:
 
 
 def run_message_count(records: DataFrame, root: str, until_idle: bool = True):
-    """Running counts of deliveries (copies included), distinct records and routed records.
+    """Running counts of deliveries (copies included), distinct records and routed records."""
+    totals = monitors.RunningTotals(f"{root}/totals")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        deliveries = batch.agg(F.count(F.lit(1)).alias("deliveries"))
+        each_record_once(lambda fresh, n: totals.add(
+            deliveries.crossJoin(_message_counts(fresh)), n), root, bus.COORDINATES)(batch, batch_id)
 
-    Two queries share the source: one counts every delivery per batch, the other counts the
-    records that the deduplicating state store lets through."""
-    q1 = run_batches(records, monitors.BatchCounter(f"{root}/deliveries", _delivery_counts),
-                     f"{root}/checkpoint-deliveries", until_idle=until_idle)
-    q2 = run_batches(monitors.deduplicated(records, bus.COORDINATES),
-                     monitors.BatchCounter(f"{root}/messages", _message_counts),
-                     f"{root}/checkpoint-messages", until_idle=until_idle)
-    return q1, q2
+    return run_batches(records, count, _ck(root), until_idle=until_idle)
 
 
 def message_count_result(spark: SparkSession, root: str) -> DataFrame:
     """Running totals of deliveries, distinct records and routed records."""
-    d = monitors.BatchCounter(f"{root}/deliveries", _delivery_counts).totals(spark)
-    m = monitors.BatchCounter(f"{root}/messages", _message_counts).totals(spark)
-    return d.crossJoin(m).select(
-        F.coalesce("deliveries", F.lit(0)).cast("long").alias("deliveries"),
-        F.coalesce("messages", F.lit(0)).cast("long").alias("messages"),
-        F.coalesce("routed", F.lit(0)).cast("long").alias("routed"))
+    return monitors.RunningTotals(f"{root}/totals").totals.latest(spark)
 
 
 def run_dedup_records(records: DataFrame, root: str, until_idle: bool = True):
     """Each raw record once, remembered across batches and restarts."""
-    return run_to_sink(monitors.deduplicated(records, bus.COORDINATES), f"{root}/records",
-                       _ck(root), until_idle)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/records/batch={batch_id}")
+
+    return _run_once_each(records, keep, root, bus.COORDINATES, until_idle)
 
 
 def dedup_records_result(spark: SparkSession, root: str) -> DataFrame:
     """The records the deduplicating stream has passed."""
-    return spark.read.parquet(f"{root}/records").select(
+    return monitors.batch_results(spark, f"{root}/records").select(
         "topic", "partition", "offset", "msg_key", "value", "msg_ts")
 
 
@@ -202,6 +226,18 @@ def change_snapshot_result(spark: SparkSession, root: str) -> DataFrame:
     return change_store(root).live(spark)
 
 
+def live_totals(root: str, compact_every: int = 10) -> LiveTotals:
+    """Totals per status over the live rows of a change store."""
+    return LiveTotals(change_store(root, compact_every), root)
+
+
+def run_live_totals(events: DataFrame, root: str, until_idle: bool = True,
+                    compact_every: int = 10):
+    """Applies both change topics, as one stream, and brings the totals up to date after each
+    batch."""
+    return run_batches(events, live_totals(root, compact_every), _ck(root), until_idle=until_idle)
+
+
 def _raw_changes(batch: DataFrame) -> DataFrame:
     return cdc.changes_from_envelopes(batch.where(F.col("topic").isin(*bus.CHANGE_TOPICS)))
 
@@ -265,14 +301,21 @@ def log_error_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Error share per service and five-minute window over the landed logs."""
     root = new_job_dir(spark, "log_error_rate_windows")
     run_error_rate_windows(landed_files(spark, folder, "service_logs"), root)
-    return current_table(spark, root)
+    return error_rate_windows_result(spark, root)
 
 
 def log_latency_by_service(spark: SparkSession, folder: str) -> DataFrame:
     """Latency summary per service over the landed logs."""
     root = new_job_dir(spark, "log_latency_by_service")
     run_latency_by_service(landed_files(spark, folder, "service_logs"), root)
-    return current_table(spark, root)
+    return latency_by_service_result(spark, root)
+
+
+def log_service_error_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-minute windows of the landed logs in which a service fails far more than it used to."""
+    root = new_job_dir(spark, "log_service_error_bursts")
+    run_error_bursts(landed_files(spark, folder, "service_logs"), root)
+    return error_bursts_result(spark, root)
 
 
 def bus_message_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,6 +339,14 @@ def cdc_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
     return change_snapshot_result(spark, root)
 
 
+def cdc_live_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Live rows of the source table and their values per status, kept current by the landed change
+    events as a stream."""
+    root = new_job_dir(spark, "cdc_live_totals")
+    run_live_totals(landed_files(spark, folder, "change_events"), root)
+    return live_totals(root).current(spark)
+
+
 def raw_cdc_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The current state built from landed raw change envelopes as a stream."""
     root = new_job_dir(spark, "raw_cdc_snapshot")
@@ -435,3 +486,28 @@ SELECT record_key,
        THEN TRY_CAST(value->>'$.after.label' AS INTEGER) END AS label
 FROM l WHERE operation <> 'd'
 """
+
+CDC_LIVE_TOTALS_SQL = f"""
+WITH live AS ({CDC_SNAPSHOT_SQL})
+SELECT status, count(*) AS live_rows, avg(value) AS value_avg, sum(value) AS value_sum,
+       max(value) AS value_max
+FROM live GROUP BY status
+"""
+
+LOG_SERVICE_ERROR_BURSTS_SQL = """
+WITH r AS (SELECT DISTINCT partition, "offset", ts, service, level FROM service_logs
+           WHERE ts IS NOT NULL),
+c AS (SELECT time_bucket(INTERVAL '5 minutes', ts) AS window_start, service, count(*) AS logs,
+             count(*) FILTER (upper(trim(level)) IN ('ERROR', 'CRITICAL')) AS errors
+      FROM r GROUP BY ALL),
+e AS (SELECT *, errors / logs AS error_rate FROM c),
+b AS (SELECT *, avg(error_rate) OVER w AS baseline_mean, stddev_pop(error_rate) OVER w AS baseline_std,
+             count(*) OVER w AS recent, min(error_rate) OVER w AS lowest,
+             max(error_rate) OVER w AS highest
+      FROM e WINDOW w AS (PARTITION BY service ORDER BY window_start
+                          ROWS BETWEEN 49 PRECEDING AND CURRENT ROW))
+SELECT window_start, service, logs, errors, error_rate, baseline_mean, baseline_std,
+       round((error_rate - baseline_mean) / baseline_std, 9) AS z_score
+FROM b WHERE recent >= 10 AND lowest < highest
+  AND round((error_rate - baseline_mean) / baseline_std, 9) > 2
+"""

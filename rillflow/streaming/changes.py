@@ -1,46 +1,19 @@
-"""A durable current-state table fed by a change stream, without MERGE.
-
-Each micro-batch writes its latest change per key (deletes kept as tombstones with their
-sequence) to ``{root}/deltas/batch=N``, overwriting that folder, so a retried batch leaves the
-store unchanged. Every ``compact_every`` batches the latest base and the deltas after it are
-merged into a new base ``{root}/base/upto=N``, marked complete by a ``_COMPLETE`` file written
-last. The current state is the newest complete base merged with the deltas after it; keeping
-tombstones means an old change that arrives after a delete cannot revive the key.
+"""A durable current-state table fed by a change stream, without MERGE, and totals over it.
+
+Each micro-batch stores its latest change per key, deletes included: with the delete and its place
+in the sequence kept, an older change that arrives later cannot revive the key. The store is split
+into parts by key, and only parts with changes are rewritten when stored batches are merged.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.operators import cdc
-
-log = logging.getLogger(__name__)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _complete_bases(spark: SparkSession, root: str) -> list[int]:
-    fs, base = _fs(spark, f"{root}/base")
-    if not fs.exists(base):
-        return []
-    out = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("upto="):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(),
-                                                                        "_COMPLETE")
-            if fs.exists(marker):
-                out.append(int(name[len("upto="):]))
-    return sorted(out)
+from rillflow.streaming.stored import PartedTable, Versions
 
 
 class SnapshotStore:
@@ -48,63 +21,62 @@ class SnapshotStore:
 
     def __init__(self, root: str, normalise: Callable[[DataFrame], DataFrame],
                  compact_every: int = 10, reject_path: Callable[[int], str] | None = None,
-                 rejects: Callable[[DataFrame], DataFrame] | None = None):
-        self.root = root.rstrip("/")
+                 rejects: Callable[[DataFrame], DataFrame] | None = None, parts: int = 32):
         self.normalise = normalise
-        self.compact_every = compact_every
         self.reject_path = reject_path
         self.rejects = rejects
-
-    def _deltas(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(f"{self.root}/deltas")
-        except AnalysisException:
-            return None
-
-    def state(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
-        """Latest change per key over all stored batches (up to ``upto`` when given)."""
-        bases = [b for b in _complete_bases(spark, self.root) if upto is None or b <= upto]
-        parts = []
-        since = -1
-        if bases:
-            since = bases[-1]
-            parts.append(spark.read.parquet(f"{self.root}/base/upto={since}"))
-        deltas = self._deltas(spark)
-        if deltas is not None:
-            d = deltas.where(F.col("batch") > since)
-            if upto is not None:
-                d = d.where(F.col("batch") <= upto)
-            parts.append(d.drop("batch"))
-        if not parts:
-            return None
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p)
-        return cdc.merge_latest(merged)
+        self.table = PartedTable(root, ["record_key"], cdc.merge_latest, parts, compact_every)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         if self.rejects is not None and self.reject_path is not None:
             self.rejects(batch).write.mode("overwrite").parquet(self.reject_path(batch_id))
-        latest = cdc.latest_change(self.normalise(batch))
-        latest.write.mode("overwrite").parquet(f"{self.root}/deltas/batch={batch_id}")
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact(spark, batch_id)
-
-    def compact(self, spark: SparkSession, upto: int) -> None:
-        """Writes the merged state up to batch ``upto`` as a new base."""
-        state = self.state(spark, upto)
-        if state is None:
-            return
-        path = f"{self.root}/base/upto={upto}"
-        state.write.mode("overwrite").parquet(path)
-        fs, p = _fs(spark, f"{path}/_COMPLETE")
-        fs.create(p, True).close()
-        log.info("compacted change store up to batch %s", upto)
+        self.table.write(cdc.latest_change(self.normalise(batch)), batch_id)
 
     def live(self, spark: SparkSession, fields=None) -> DataFrame:
         """The current-state table: live keys with their row image fields."""
-        state = self.state(spark)
+        state = self.table.read(spark)
         if state is None:
-            raise RuntimeError(f"no stored changes under {self.root}")
+            raise RuntimeError(f"no stored changes under {self.table.root}")
         return cdc.live_rows(state, fields)
+
+
+class LiveTotals:
+    """Keeps row counts and value totals per status of a store's live rows up to date.
+
+    A row that changes its status or goes must leave the totals again, which a sum or a maximum
+    cannot undo. Totals are therefore kept for each part of the store, and a batch computes those of
+    the parts it changed from their live rows.
+    """
+
+    def __init__(self, store: SnapshotStore, root: str):
+        self.store = store
+        self.totals = Versions(f"{root.rstrip('/')}/totals")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        self.store(batch, batch_id)
+        table = self.store.table
+        before = self.totals.latest(spark, batch_id)
+        changed = table.changed(spark, batch_id)
+        state = table.read(spark, batch_id, changed)
+        if state is None:
+            if before is not None:
+                self.totals.write(before, batch_id)
+            return
+        value = F.col("value")
+        totals = cdc.live_rows(state).groupBy(table.part().alias("part"), "status").agg(
+            F.count(F.lit(1)).alias("live_rows"), F.count(value).alias("values"),
+            F.sum(value).alias("value_sum"), F.max(value).alias("value_max"))
+        if before is not None:
+            totals = totals.unionByName(before.where(~F.col("part").isin(changed)))
+        self.totals.write(totals, batch_id)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """One row per status among the live rows."""
+        totals = self.totals.latest(spark)
+        if totals is None:
+            raise RuntimeError(f"no totals under {self.totals.path}")
+        return totals.groupBy("status").agg(
+            F.sum("live_rows").alias("live_rows"),
+            F.try_divide(F.sum("value_sum"), F.sum("values")).alias("value_avg"),
+            F.sum("value_sum").alias("value_sum"), F.max("value_max").alias("value_max"))

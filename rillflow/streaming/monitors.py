@@ -1,5 +1,4 @@
-"""Stream monitors: count-window statistics with a carried tail, stateless alerts and running
-aggregates.
+"""Stream monitors: count-window statistics with a carried tail, alerts and running totals.
 
 Structured Streaming rejects row-frame windows on streams, and a window over one global order
 would run in one task. :class:`CountWindowMonitor` therefore handles each micro-batch as a batch
@@ -15,32 +14,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillflow.operators import rolling
+from rillflow.streaming.stored import PartedTable, Versions
 
 log = logging.getLogger(__name__)
 
 
-def deduplicated(stream: DataFrame, coordinates: Sequence[str],
-                 broker_time: str | None = None, retention: str | None = None) -> DataFrame:
-    """Drops redelivered copies from a stream by record coordinates, remembering seen records in
-    the checkpointed state store across batches and restarts. With ``retention`` (for example
-    ``"7 days"``) the state keeps only records younger than that by ``broker_time``; copies
-    arriving later than that would pass again, so leave it unset when they can."""
-    if retention and broker_time:
-        return (stream.withWatermark(broker_time, retention)
-                .dropDuplicatesWithinWatermark(list(coordinates)))
-    return stream.dropDuplicates(list(coordinates))
-
-
-def _read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def batch_results(spark: SparkSession, folder: str) -> DataFrame:
+    """What all batches have written to ``{folder}/batch=N``."""
+    return spark.read.parquet(folder).drop("batch")
 
 
 class CountWindowMonitor:
@@ -48,8 +33,8 @@ class CountWindowMonitor:
     (per key when ``keys`` is given), in ``order``, across micro-batches.
 
     Records are counted when ``value`` is not NULL. ``post`` adds columns to the result rows
-    (for example an anomaly flag). Results go to ``{root}/out/batch=N`` and the carry to
-    ``{root}/carry/batch=N``.
+    (for example an anomaly flag). Results go to ``{root}/out/batch=N``; the carry is below
+    ``{root}/carry``.
     """
 
     def __init__(self, root: str, value: str, order: Sequence[str], columns: Sequence[str],
@@ -64,30 +49,16 @@ class CountWindowMonitor:
         self.keys = list(keys)
         self.size = size
         self.post = post
+        self.carry = Versions(f"{self.root}/carry")
 
     @property
     def out_path(self) -> str:
         return f"{self.root}/out"
 
-    @property
-    def carry_path(self) -> str:
-        return f"{self.root}/carry"
-
-    def _carry_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        stored = _read_partitioned(spark, self.carry_path)
-        if stored is None:
-            return None
-        earlier = stored.where(F.col("batch") < batch_id)
-        prev = earlier.agg(F.max("batch")).first()[0]
-        if prev is None:
-            return None
-        return earlier.where(F.col("batch") == prev).drop("batch")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = batch.where(F.col(self.value).isNotNull()).select(*self.columns).withColumn(
             "_phase", F.lit(1))
-        carry = self._carry_before(spark, batch_id)
+        carry = self.carry.latest(batch.sparkSession, batch_id)
         if carry is not None:
             rows = carry.select(*self.columns).withColumn("_phase", F.lit(0)).unionByName(rows)
         lead = rolling.order_number(rows, self.order[0])
@@ -106,17 +77,13 @@ class CountWindowMonitor:
             tail = rolling._null_safe_join(positioned, last, self.keys) if self.keys else \
                 positioned.crossJoin(F.broadcast(last))
             tail = tail.where(F.col("_pos") > F.col("_last") - (self.size - 1))
-            tail.select(*self.columns).write.mode("overwrite").parquet(
-                f"{self.carry_path}/batch={batch_id}")
+            self.carry.write(tail.select(*self.columns), batch_id)
         finally:
             positioned.unpersist()
 
     def results(self, spark: SparkSession) -> DataFrame:
         """All result rows written so far."""
-        out = _read_partitioned(spark, self.out_path)
-        if out is None:
-            raise RuntimeError(f"no results under {self.out_path}")
-        return out.drop("batch")
+        return batch_results(spark, self.out_path)
 
 
 def anomaly_columns(value: str, threshold: float = 2.0) -> Callable[[DataFrame], DataFrame]:
@@ -157,59 +124,121 @@ def error_levels(level: Column) -> Column:
     return F.coalesce(F.upper(F.trim(level)).isin("ERROR", "CRITICAL"), F.lit(False))
 
 
-def error_rate_windows(records: DataFrame, size: str = "5 minutes") -> DataFrame:
-    """Logs, errors and error share per service and tumbling event-time window (aligned to the
-    epoch, so five-minute windows start on the hour); NULL times are dropped."""
+def window_counts(records: DataFrame, size: str = "5 minutes") -> DataFrame:
+    """Logs and errors per service and tumbling event-time window (aligned to the epoch, so
+    five-minute windows start on the hour); NULL times are dropped."""
     timed = records.where(F.col("ts").isNotNull())
-    agg = timed.groupBy(F.window("ts", size).alias("w"), "service").agg(
+    return timed.groupBy("service", F.window("ts", size).alias("w")).agg(
         F.count(F.lit(1)).alias("logs"),
-        F.count_if(error_levels(F.col("level"))).alias("errors"))
-    return agg.select(
+        F.count_if(error_levels(F.col("level"))).alias("errors")).select(
         F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-        "service", "logs", "errors",
-        (F.col("errors") / F.col("logs")).alias("error_rate"))
+        F.col("w.end").cast("timestamp_ntz").alias("window_end"), "service", "logs", "errors")
 
 
-def latency_by_service(records: DataFrame, threshold: int = 1000) -> DataFrame:
-    """Per service: timed records, mean and maximum response time and the slow share."""
-    timed = records.where(F.col("response_time_ms").isNotNull())
-    return timed.groupBy("service").agg(
-        F.count(F.lit(1)).alias("timed"),
-        F.avg("response_time_ms").alias("mean_ms"),
-        F.max("response_time_ms").alias("max_ms"),
-        (F.count_if(F.col("response_time_ms") > threshold) / F.count(F.lit(1)))
-        .alias("slow_share"))
+def error_windows(root: str) -> PartedTable:
+    """Stored window counts. Late records add to their own window, however old it is."""
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_start", "window_end", "service").agg(
+            F.sum("logs").alias("logs"), F.sum("errors").alias("errors"))
 
+    return PartedTable(f"{root}/windows", ["service"], add_up)
 
-class TableOverwriter:
-    """foreachBatch handler that replaces a Parquet table with each complete result, so the
-    table always holds the current answer and a retried batch writes the same table."""
 
-    def __init__(self, path: str):
-        self.path = path
+def latency_counts(records: DataFrame, threshold: int = 1000) -> DataFrame:
+    """Per service: timed records, their total and maximum response time, and the slow ones."""
+    took = F.col("response_time_ms")
+    return records.where(took.isNotNull()).groupBy("service").agg(
+        F.count(F.lit(1)).alias("timed"), F.sum(took).alias("total_ms"),
+        F.max(took).alias("max_ms"), F.count_if(took > threshold).alias("slow"))
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(self.path)
-        log.info("batch %s: result table replaced at %s", batch_id, self.path)
 
+def service_latencies(root: str) -> PartedTable:
+    """Stored latency counts."""
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("service").agg(
+            *[F.sum(c).alias(c) for c in ("timed", "total_ms", "slow")],
+            F.max("max_ms").alias("max_ms"))
 
-class BatchCounter:
-    """foreachBatch handler writing one row of counts per batch to ``{root}/batch=N``; running
-    totals are the sums over the stored rows."""
+    return PartedTable(f"{root}/latencies", ["service"], add_up)
 
-    def __init__(self, root: str, counts: Callable[[DataFrame], DataFrame]):
-        self.root = root.rstrip("/")
-        self.counts = counts
+
+class RunningTotals:
+    """Adds the numbers of each batch to those of the batches before it."""
+
+    def __init__(self, path: str):
+        self.totals = Versions(path)
+
+    def add(self, counts: DataFrame, batch_id: int) -> None:
+        """``counts`` is one row of numbers; the new totals are logged."""
+        before = self.totals.latest(counts.sparkSession, batch_id)
+        both = counts if before is None else counts.unionByName(before)
+        self.totals.write(both.agg(*[F.sum(c).cast("long").alias(c) for c in counts.columns]),
+                          batch_id)
+        log.info("after batch %s: %s", batch_id,
+                 self.totals.latest(counts.sparkSession).first().asDict())
+
+
+def error_bursts(windows: DataFrame, size: int = rolling.DEFAULT_SIZE, least: int = 10,
+                 threshold: float = 2.0) -> DataFrame:
+    """Adds each window's error rate, the mean and deviation (population form) of the rates of its
+    service's last ``size`` windows, this one included, and ``is_burst``: there are ``least`` such
+    windows or more, their rates differ, and this rate is more than ``threshold`` deviations above
+    their mean. A service has few windows, whatever its traffic, so one task can hold them."""
+    recent = Window.partitionBy("service").orderBy("window_start").rowsBetween(-(size - 1), 0)
+    rate = F.col("error_rate")
+    out = windows.withColumn("error_rate", F.col("errors") / F.col("logs")).withColumns({
+        "baseline_mean": F.avg(rate).over(recent), "baseline_std": F.stddev_pop(rate).over(recent),
+        "_enough": (F.count(rate).over(recent) >= least)
+        & (F.min(rate).over(recent) < F.max(rate).over(recent))})
+    z = F.round(F.try_divide(rate - F.col("baseline_mean"), F.col("baseline_std")), 9)
+    return out.withColumn("z_score", z).withColumn(
+        "is_burst", F.col("_enough") & F.coalesce(F.col("z_score") > threshold, F.lit(False))
+        ).drop("_enough")
+
+
+class ErrorBurstMonitor:
+    """Keeps a list of error bursts that late records can still change.
+
+    A batch changes the counts of some windows. Only those windows and the ones that have them among
+    their recent windows are judged again. ``{root}/bursts/deltas/batch=N`` lists what a batch adds
+    or changes (``is_burst``) and what it withdraws (not ``is_burst``).
+    """
+
+    COLUMNS = ("window_start", "service", "logs", "errors", "error_rate", "baseline_mean",
+               "baseline_std", "z_score")
+
+    def __init__(self, root: str, size: int = rolling.DEFAULT_SIZE):
+        self.size = size
+        self.windows = error_windows(root)
+        row = F.struct("batch", *self.COLUMNS, "is_burst")
+        self.bursts = PartedTable(f"{root}/bursts", ["service"], lambda rows: rows.groupBy(
+            "service", "window_start").agg(F.max_by(row, "batch").alias("r")).select("r.*"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts(batch).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
-        totals = self.totals(batch.sparkSession).first()
-        log.info("after batch %s: %s", batch_id, totals.asDict() if totals else {})
-
-    def totals(self, spark: SparkSession) -> DataFrame:
-        stored = _read_partitioned(spark, self.root)
-        if stored is None:
-            raise RuntimeError(f"no counts under {self.root}")
-        cols = [c for c in stored.columns if c != "batch"]
-        return stored.agg(*[F.sum(c).cast("long").alias(c) for c in cols])
+        spark = batch.sparkSession
+        self.windows.write(window_counts(batch), batch_id)
+        parts = self.windows.changed(spark, batch_id)
+        state = self.windows.read(spark, batch_id, parts)
+        if state is None:
+            return
+        own = window_counts(batch).select("service", "window_start").withColumn("_new", F.lit(True))
+        recent = Window.partitionBy("service").orderBy("window_start").rowsBetween(
+            -(self.size - 1), 0)
+        judged = rolling._null_safe_join(error_bursts(state, self.size), own,
+                                         ["service", "window_start"], "left").withColumn(
+            "_again", F.max("_new").over(recent)).where("_again").select(*self.COLUMNS, "is_burst")
+        before = self.bursts.read(spark, batch_id - 1, parts)
+        if before is None:
+            news = judged.where("is_burst")
+        else:
+            known = before.where("is_burst").select(
+                "service", "window_start", F.struct(*self.COLUMNS).alias("_before"))
+            now = F.when(F.col("is_burst"), F.struct(*self.COLUMNS))
+            news = rolling._null_safe_join(judged, known, ["service", "window_start"], "left").where(
+                ~now.eqNullSafe(F.col("_before"))).drop("_before")
+        self.bursts.write(news.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+
+    def current(self, spark: SparkSession) -> DataFrame | None:
+        """The bursts as they stand now."""
+        bursts = self.bursts.read(spark)
+        return None if bursts is None else bursts.where("is_burst").select(*self.COLUMNS)

@@ -14,17 +14,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Input bytes of a micro-batch, unless a single file is larger, so that a backlog is worked off in
+# steps of a bounded size.
+BATCH_BYTES = 64 << 30
+
+
 def landed_files(spark: SparkSession, folder: str, table: str,
                  schema: T.StructType | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over one landing table in ``folder``: ``{table}.parquet`` and any further
     ``{table}-*.parquet`` that land there, oldest first. Each may be a file or a folder of part
-    files. Raises an error if there is no input yet."""
+    files. Raises an error if there is no input yet. A batch takes ``max_files_per_trigger`` files,
+    or as many as hold about ``BATCH_BYTES``. Jobs whose results depend on arrival order need files
+    that landed in that order."""
     path = f"{folder.rstrip('/')}/{table}{{,-*}}.parquet"
     stored = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema or stored).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(path)
 
 

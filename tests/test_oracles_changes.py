@@ -21,6 +21,7 @@ CASES = [
     (changes.cdc_update_diffs, changes.CDC_UPDATE_DIFFS_SQL),
     (changes.change_feature_vectors, changes.CHANGE_FEATURE_VECTORS_SQL),
     (changes.change_labels, changes.CHANGE_LABELS_SQL),
+    (changes.cdc_key_churn, changes.CDC_KEY_CHURN_SQL),
 ]
 
 

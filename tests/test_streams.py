@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rillflow.operators import cdc
 from rillflow.plans import changes, streams
 from rillflow.sources.tables import ARRIVAL_ORDER, table_path
-from rillflow.streaming.runner import landed_files
+from rillflow.streaming.runner import landed_files, run_batches
+from rillflow.streaming.stored import PartedTable, SeenOffsets, each_record_once
 from tests.conftest import data_folder
 from tests.oracle import assert_same_rows
 
@@ -21,6 +23,8 @@ CASES = [
     (streams.bus_message_count, streams.BUS_MESSAGE_COUNT_SQL),
     (streams.bus_dedup_redelivered, streams.BUS_DEDUP_REDELIVERED_SQL),
     (streams.cdc_snapshot_stream, changes.CDC_SNAPSHOT_SQL),
+    (streams.cdc_live_totals, streams.CDC_LIVE_TOTALS_SQL),
+    (streams.log_service_error_bursts, streams.LOG_SERVICE_ERROR_BURSTS_SQL),
 ]
 
 
@@ -113,11 +117,9 @@ def test_keyed_stream_monitor_equals_batch_windows(spark, scratch):
         monitor = monitors.CountWindowMonitor(
             root, "temperature", order, ["partition", "offset", "sensor_id"],
             ("count", "mean", "sum"), keys=("sensor_id",))
-        stream = monitors.deduplicated(landed_files(spark, src, "sensor_readings", schema,
-                                                    max_files_per_trigger=1),
-                                       ["partition", "offset"])
-        from rillflow.streaming.runner import run_batches
-        run_batches(stream, monitor, os.path.join(root, "checkpoint"))
+        run_batches(landed_files(spark, src, "sensor_readings", schema, max_files_per_trigger=1),
+                    each_record_once(monitor, root, ["partition", "offset"]),
+                    os.path.join(root, "checkpoint"))
         return monitor
 
     half = os.path.join(scratch, "half")
@@ -140,7 +142,6 @@ def test_keyed_stream_monitor_equals_batch_windows(spark, scratch):
 
 
 def test_retried_batch_leaves_store_unchanged(spark, scratch):
-    from rillflow.operators import cdc
     from rillflow.streaming.changes import SnapshotStore
 
     events = spark.read.parquet(table_path(data_folder("odd"), "change_events"))
@@ -155,3 +156,95 @@ def test_retried_batch_leaves_store_unchanged(spark, scratch):
     again = store.live(spark).collect()
     assert sorted(map(tuple, once), key=str) == sorted(map(tuple, again), key=str)
     assert os.path.exists(os.path.join(scratch, "store", "base", "upto=1", "_COMPLETE"))
+
+
+def test_live_totals_take_values_back(spark, scratch):
+    """Statuses change, the row with the highest value goes, and changes arrive late and twice."""
+    image = "struct<id: long, value: double, status: string>"
+    steps = [
+        [("c", 1, 5.0, "a", 10), ("c", 2, 9.0, "a", 10), ("c", 3, None, None, 10)],
+        [("u", 2, 1.0, "b", 20), ("c", 2, 9.0, "a", 10)],
+        [("d", 1, None, None, 30), ("u", 1, 7.0, "a", 25), ("r", 3, 4.0, "z", 40)],
+        [],
+        [("u", 1, 2.0, "b", 35), ("d", 3, None, None, 41)],
+    ]
+    want = [{"a": (2, 7.0, 14.0, 9.0), None: (1, None, None, None)},
+            {"a": (1, 5.0, 5.0, 5.0), "b": (1, 1.0, 1.0, 1.0), None: (1, None, None, None)},
+            {"b": (1, 1.0, 1.0, 1.0), None: (1, None, None, None)},
+            {"b": (1, 1.0, 1.0, 1.0), None: (1, None, None, None)},
+            {"b": (2, 1.5, 3.0, 2.0)}]
+    fields = ", ".join(f"{n}: {t}" for n, t in cdc.IMAGE_FIELDS)
+    totals = streams.live_totals(scratch, compact_every=2)
+    offset = 0
+    for batch_id, (step, expected) in enumerate(zip(steps, want)):
+        rows = []
+        for op, key, value, status, ms in step:
+            offset += 1
+            row = {"id": key, "value": value, "status": status}
+            rows.append((op, *((row, None) if op == "d" else (None, row)), None, ms, "t", 0, offset,
+                         None))
+        batch = spark.createDataFrame(rows, (
+            f"op string, before {image}, after struct<{fields}>, source struct<db: string, "
+            "table_name: string>, ts_ms long, topic string, partition int, offset long, "
+            "msg_ts timestamp_ntz"))
+        for _ in range(2):  # the second time as after a failure before the batch was committed
+            totals(batch, batch_id)
+            got = {r.status: tuple(r)[1:] for r in totals.current(spark).collect()}
+            assert got == expected
+
+
+def test_error_bursts_change_with_late_records(spark, scratch):
+    """Batches across arrival order end with the bursts of an unbroken run."""
+    folder = data_folder("sf0.01")
+    landing = os.path.join(scratch, "landing")
+    schema = land_in_parts(spark, folder, "service_logs", landing, 5, ["partition", "offset"],
+                           shuffle=True)
+    root = os.path.join(scratch, "job")
+    for _ in range(2):
+        streams.run_error_bursts(landed_files(spark, landing, "service_logs", schema,
+                                              max_files_per_trigger=1), root)
+    got = streams.error_bursts_result(spark, root)
+    assert_same_rows(got, folder, streams.LOG_SERVICE_ERROR_BURSTS_SQL)
+    news = spark.read.parquet(f"{root}/bursts/deltas")
+    assert news.where("NOT is_burst").count() > 0
+
+
+def test_seen_offsets_are_ranges(spark, scratch):
+    seen = SeenOffsets(scratch, ["topic", "partition", "offset"])
+    batches = [[("a", 0, i) for i in (1, 2, 3, 3, 7)], [("a", 0, i) for i in (4, 5, 6, 7, 1 << 21)],
+               [("a", 1, 1), ("b", 0, 1), ("a", 0, 5)], []]
+    passed = []
+    for number, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, "topic string, partition int, offset long")
+        for _ in range(2):
+            fresh = seen.fresh(batch, number)
+            seen.add(fresh, number)
+        passed.append(sorted(tuple(r) for r in fresh.collect()))
+    assert passed == [[("a", 0, 1), ("a", 0, 2), ("a", 0, 3), ("a", 0, 7)],
+                      [("a", 0, 4), ("a", 0, 5), ("a", 0, 6), ("a", 0, 1 << 21)],
+                      [("a", 1, 1), ("b", 0, 1)], []]
+    assert sorted(tuple(r) for r in seen.ranges.latest(spark).collect()) == [
+        ("a", 0, 1, 7), ("a", 0, 1 << 21, 1 << 21), ("a", 1, 1, 1), ("b", 0, 1, 1)]
+    assert sorted(os.listdir(f"{scratch}/seen")) == ["batch=2", "batch=3"]
+
+
+def test_only_changed_parts_are_rewritten(spark, scratch):
+    add_up = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    table = PartedTable(scratch, ["k"], add_up, parts=8, compact_every=2)
+    rows = lambda *pairs: spark.createDataFrame(pairs, "k string, n long")
+    keys = [f"k{i}" for i in range(40)]
+    table.write(rows(*[(k, 1) for k in keys]), 0)
+    table.write(rows(("k1", 1), (None, 5)), 1)
+    table.write(rows(("k1", 1)), 2)
+    table.write(rows(("k1", 1)), 3)
+    got = {r.k: r.n for r in table.read(spark).collect()}
+    assert got == dict.fromkeys(keys, 1) | {"k1": 4, None: 5}
+    parts = lambda n: [x for x in os.listdir(f"{scratch}/base/upto={n}") if x.startswith("_part=")]
+    assert len(parts(3)) == 1
+    table.write(rows(("k2", 1)), 4)
+    table.write(rows(("k2", 1)), 5)
+    # The batches that the first two compactions merged are gone, and so is the part they replaced.
+    assert sorted(os.listdir(f"{scratch}/deltas")) == ["batch=4", "batch=5"]
+    assert len(parts(1)) == 7
+    assert {r.k: r.n for r in table.read(spark).collect()} == got | {"k2": 3}
+    assert {r.k: r.n for r in table.read(spark, only=table.changed(spark, 5)).collect()}["k2"] == 3
