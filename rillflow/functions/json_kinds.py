@@ -8,7 +8,7 @@ inside the JVM; no payload is handed to Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -19,6 +19,13 @@ def _path(name: str) -> str:
     return f"$['{escaped}']"
 
 
+def allow_repeated_names(df: DataFrame) -> DataFrame:
+    """Lets the session of ``df`` parse objects that repeat a field name, which JSON allows; the last
+    value counts. Without this setting Spark takes them for broken."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def parse(text: Column) -> Column:
     """VARIANT of a strict JSON text, NULL when the text is not exactly one strict JSON value.
 

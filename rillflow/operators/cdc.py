@@ -103,7 +103,8 @@ def changes_from_envelopes(records: DataFrame) -> DataFrame:
                  .when(jk.kind_of(op_field) == "null", F.lit(None))
                  .otherwise(F.variant_get(op_field, "$", "string")))
     ts_ms = jk.integer_field(v, "ts_ms", "bigint")
-    staged = records.withColumn("_v", jk.parse(F.col("value"))).where(jk.is_object(v))
+    staged = jk.allow_repeated_names(records).withColumn("_v", jk.parse(F.col("value"))).where(
+        jk.is_object(v))
     out = staged.select(
         "topic", "partition", "offset", "msg_ts",
         operation.alias("operation"),

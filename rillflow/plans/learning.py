@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from rillflow.operators import clean, models
 from rillflow.plans.payments import final_status
 from rillflow.session import new_job_dir
-from rillflow.sources.tables import RECORD_COORDINATES, read_records, read_table
+from rillflow.sources.tables import (ARRIVAL_ORDER, RECORD_COORDINATES, read_records,
+                                     read_table)
 from rillflow.streaming import monitors
 from rillflow.streaming.runner import landed_files, run_batches
 from rillflow.streaming.stored import each_record_once
@@ -158,13 +159,50 @@ def run_status_scoring(readings_stream: DataFrame, model: PipelineModel, root: s
         until_idle=until_idle)
 
 
+MONITOR_WITH_SCORES_COLUMNS = ("partition", "offset", "sensor_id", "temperature", "rolling_mean",
+                               "rolling_std", "is_anomaly", "status", "predicted_status",
+                               "confidence")
+
+
+def scored_monitor(root: str, model: PipelineModel) -> monitors.CountWindowMonitor:
+    """The count-window monitor of sensor temperatures that also scores each reading."""
+    flag = monitors.anomaly_columns("temperature")
+    return monitors.CountWindowMonitor(
+        root, "temperature", ARRIVAL_ORDER["sensor_readings"],
+        ["partition", "offset", "sensor_id", "humidity", "pressure", "status"],
+        ("count", "mean", "std"),
+        post=lambda rows: models.score_classifier(model, flag(rows), MEASURES, "predicted_status"))
+
+
+def run_monitor_with_scores(readings_stream: DataFrame, model: PipelineModel, root: str,
+                            until_idle: bool = True):
+    """Rolling statistics, an anomaly flag and the trained model's verdict for each streamed
+    reading, in arrival order."""
+    return run_batches(readings_stream, each_record_once(
+        scored_monitor(root, model), root, RECORD_COORDINATES["sensor_readings"]),
+        f"{root}/checkpoint", until_idle=until_idle)
+
+
+def _stored_status_forest(spark: SparkSession, folder: str, root: str) -> PipelineModel:
+    """The status forest, trained on the stored readings and loaded back from where it is kept."""
+    train_status_forest(read_records(spark, folder, "sensor_readings")).write().save(
+        f"{root}/model")
+    return PipelineModel.load(f"{root}/model")
+
+
+def sensor_monitor_with_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling statistics and model scores of the landed readings, read as a stream."""
+    root = new_job_dir(spark, "sensor_monitor_with_scores")
+    model = _stored_status_forest(spark, folder, root)
+    run_monitor_with_scores(landed_files(spark, folder, "sensor_readings"), model, root)
+    return monitors.batch_results(spark, f"{root}/out").select(*MONITOR_WITH_SCORES_COLUMNS)
+
+
 def sensor_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Trains the status forest, stores it, and scores the readings as a stream with the
     loaded model."""
     root = new_job_dir(spark, "sensor_stream_scoring")
-    train_status_forest(read_records(spark, folder, "sensor_readings")).write().save(
-        f"{root}/model")
-    model = PipelineModel.load(f"{root}/model")
+    model = _stored_status_forest(spark, folder, root)
     run_status_scoring(landed_files(spark, folder, "sensor_readings"), model, root)
     return monitors.batch_results(spark, f"{root}/scored")
 

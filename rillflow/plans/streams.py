@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.functions import json_kinds as jk
 from rillflow.operators import cdc
 from rillflow.plans.changes import CDC_SNAPSHOT_SQL
 from rillflow.session import new_job_dir
@@ -16,7 +17,7 @@ from rillflow.sources.tables import ARRIVAL_ORDER, RECORD_COORDINATES
 from rillflow.streaming import monitors
 from rillflow.streaming.changes import LiveTotals, SnapshotStore
 from rillflow.streaming.runner import landed_files, run_batches
-from rillflow.streaming.stored import each_record_once
+from rillflow.streaming.stored import each_record_once, numbered
 
 SENSOR_MONITOR_COLUMNS = ("partition", "offset", "sensor_id", "ts", "temperature",
                           "window_count", "rolling_mean", "rolling_std", "is_anomaly")
@@ -109,6 +110,63 @@ def raw_sensor_monitor_result(spark: SparkSession, root: str) -> DataFrame:
     return _RawSensorHandler(root).monitor.results(spark).select(*RAW_SENSOR_MONITOR_COLUMNS)
 
 
+# The measure that each route's rolling statistics follow.
+ROUTE_MEASURES = {"sensor": "temperature", "transaction": "amount", "log": "response_time_ms"}
+LIVE_MONITOR_COLUMNS = ("topic", "partition", "offset", "route", "measure", "rolling_mean",
+                        "rolling_std", "is_anomaly", "rolling_sum", "rolling_max", "is_slow")
+
+
+class LiveMonitor:
+    """Monitors all raw topics in one pass: a window for each route, quarantined records, alerts for
+    slow responses and a running message count. The count is stored last, and only batches that it
+    covers are read, so the outputs of a batch appear together."""
+
+    def __init__(self, root: str, slow_ms: int = 1000):
+        self.root = root
+        self.slow_ms = slow_ms
+        self.messages = monitors.RunningTotals(f"{root}/messages")
+        self.monitor = monitors.CountWindowMonitor(
+            root, "measure", ARRIVAL_ORDER["bus_messages"], [*bus.COORDINATES, "route"],
+            ("count", "mean", "std", "sum", "max"), keys=("route",), post=self._by_route)
+
+    def _by_route(self, rows: DataFrame) -> DataFrame:
+        """Keeps the figures that a route reports."""
+        route = F.col("route")
+        flagged = monitors.anomaly_columns("measure")(rows)
+        kept = {"rolling_mean": route != "log", "rolling_std": route == "sensor",
+                "is_anomaly": route == "sensor", "rolling_sum": route == "transaction",
+                "rolling_max": route == "transaction"}
+        return flagged.withColumns({c: F.when(on, F.col(c)) for c, on in kept.items()}).withColumn(
+            "is_slow", F.when(route == "log", F.col("measure") > self.slow_ms))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        routed = batch.withColumn("route", bus.route(F.col("topic"))).where("route IS NOT NULL")
+        bus.rejects(routed).write.mode("overwrite").parquet(f"{self.root}/rejects/batch={batch_id}")
+        v = F.col("_v")
+        measure = F.coalesce(*[F.when(F.col("route") == r, jk.number_field(v, name))
+                               for r, name in ROUTE_MEASURES.items()])
+        counted = bus.with_payload(routed).withColumn("measure", measure)
+        slow = counted.where((F.col("route") == "log") & (F.col("measure") > self.slow_ms))
+        service = F.coalesce(jk.string_field(v, "service"), F.lit("unknown"))
+        slow.select(*bus.COORDINATES, service.alias("service"), "measure", F.format_string(
+            "Slow response from %s: %s ms", service, F.col("measure").cast("string")).alias(
+            "alert_text")).write.mode("overwrite").parquet(f"{self.root}/alerts/batch={batch_id}")
+        self.monitor(counted, batch_id)
+        self.messages.add(_message_counts(batch), batch_id)
+
+    def results(self, spark: SparkSession, output: str = "out") -> DataFrame:
+        """The rows of one output: ``out``, ``alerts`` or ``rejects``."""
+        done = numbered(spark, self.messages.totals.path, "batch")
+        return spark.read.parquet(f"{self.root}/{output}").where(
+            F.col("batch") <= (done[-1] if done else -1)).drop("batch")
+
+
+def run_live_monitor(records: DataFrame, root: str, until_idle: bool = True):
+    """Rolling statistics for sensors and payments and slow-response flags for logs, from raw topic
+    records."""
+    return _run_once_each(records, LiveMonitor(root), root, bus.COORDINATES, until_idle)
+
+
 # --- log streams ---------------------------------------------------------------------------------
 
 def _each_log_once(logs: DataFrame, handle, root: str, until_idle: bool):
@@ -290,6 +348,14 @@ def raw_sensor_stream_monitor(spark: SparkSession, folder: str) -> DataFrame:
     return raw_sensor_monitor_result(spark, root)
 
 
+def bus_live_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """One result per landed raw record with a measure: rolling statistics for sensors and payments,
+    slow-response flags for logs."""
+    root = new_job_dir(spark, "bus_live_monitor")
+    run_live_monitor(landed_files(spark, folder, "bus_messages"), root)
+    return LiveMonitor(root).results(spark).select(*LIVE_MONITOR_COLUMNS)
+
+
 def log_stream_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Slow-response alerts over the landed logs."""
     root = new_job_dir(spark, "log_stream_monitor")
@@ -444,6 +510,34 @@ SELECT *, coalesce(window_count >= 10 AND rolling_std <> 0
 FROM s
 """
 
+BUS_LIVE_MONITOR_SQL = """
+WITH o AS (SELECT DISTINCT * FROM bus_messages WHERE json_valid(value)
+           AND NOT regexp_matches(value, '[:\\[,]\\s*[-+]?(NaN|Infinity)\\s*[,}\\]]')
+           AND json_type(value) = 'OBJECT'),
+r AS (SELECT *, CASE WHEN contains(topic, 'sensor') THEN 'sensor'
+                     WHEN contains(topic, 'transaction') THEN 'transaction'
+                     WHEN contains(topic, 'log') THEN 'log' END AS route FROM o),
+f AS (SELECT *, CASE route WHEN 'sensor' THEN json_extract(value, '$.temperature')
+                           WHEN 'transaction' THEN json_extract(value, '$.amount')
+                           WHEN 'log' THEN json_extract(value, '$.response_time_ms') END AS field
+      FROM r),
+m AS (SELECT topic, partition, "offset", msg_ts, route, CAST(field AS DOUBLE) AS measure
+      FROM f WHERE json_type(field) IN ('DOUBLE', 'UBIGINT', 'BIGINT')),
+s AS (SELECT *, count(*) OVER w AS n, avg(measure) OVER w AS mean, stddev_pop(measure) OVER w AS std,
+             sum(measure) OVER w AS total, max(measure) OVER w AS highest
+      FROM m WINDOW w AS (PARTITION BY route ORDER BY msg_ts, topic, partition, "offset"
+                          ROWS BETWEEN 49 PRECEDING AND CURRENT ROW))
+SELECT topic, partition, "offset", route, measure,
+       CASE WHEN route <> 'log' THEN mean END AS rolling_mean,
+       CASE WHEN route = 'sensor' THEN std END AS rolling_std,
+       CASE WHEN route = 'sensor' THEN n >= 10 AND std <> 0
+                 AND round(abs(measure - mean) / std, 9) > 2 END AS is_anomaly,
+       CASE WHEN route = 'transaction' THEN total END AS rolling_sum,
+       CASE WHEN route = 'transaction' THEN highest END AS rolling_max,
+       CASE WHEN route = 'log' THEN measure > 1000 END AS is_slow
+FROM s
+"""
+
 RAW_CDC_SNAPSHOT_SQL = """
 WITH r AS (SELECT DISTINCT * FROM bus_messages),
 o AS (SELECT * FROM r WHERE topic IN ('cdc-changes', 'database-changes') AND json_valid(value)

@@ -74,7 +74,7 @@ def reject_reason(value: Column) -> Column:
 def with_payload(records: DataFrame) -> DataFrame:
     """Adds ``_v``: the payload as VARIANT when it is a strict JSON object, else NULL."""
     v = jk.parse(F.col("value"))
-    return records.withColumn("_v", F.when(jk.is_object(v), v))
+    return jk.allow_repeated_names(records).withColumn("_v", F.when(jk.is_object(v), v))
 
 
 def typed_field(v: Column, name: str, kind: str, sql_type: str) -> Column:
@@ -104,9 +104,8 @@ def decode(records: DataFrame, payload: Mapping[str, tuple[str, str, str]],
 
 def rejects(records: DataFrame) -> DataFrame:
     """Records whose payload is not a JSON object, with coordinates, key, value and reason."""
-    return records.select(*COORDINATES, "msg_key", "value",
-                          reject_reason(F.col("value")).alias("reason")
-                          ).where(F.col("reason").isNotNull())
+    return jk.allow_repeated_names(records).select(
+        *COORDINATES, "msg_key", "value", reject_reason(F.col("value")).alias("reason")).where(F.col("reason").isNotNull())
 
 
 def routed(records: DataFrame, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rillflow.operators import cdc
 from rillflow.plans import changes, streams
+from rillflow.sources import bus
 from rillflow.sources.tables import ARRIVAL_ORDER, table_path
 from rillflow.streaming.runner import landed_files, run_batches
 from rillflow.streaming.stored import PartedTable, SeenOffsets, each_record_once
@@ -25,6 +26,7 @@ CASES = [
     (streams.cdc_snapshot_stream, changes.CDC_SNAPSHOT_SQL),
     (streams.cdc_live_totals, streams.CDC_LIVE_TOTALS_SQL),
     (streams.log_service_error_bursts, streams.LOG_SERVICE_ERROR_BURSTS_SQL),
+    (streams.bus_live_monitor, streams.BUS_LIVE_MONITOR_SQL),
 ]
 
 
@@ -248,3 +250,34 @@ def test_only_changed_parts_are_rewritten(spark, scratch):
     assert len(parts(1)) == 7
     assert {r.k: r.n for r in table.read(spark).collect()} == got | {"k2": 3}
     assert {r.k: r.n for r in table.read(spark, only=table.changed(spark, 5)).collect()}["k2"] == 3
+
+
+def test_live_monitor_outputs_of_a_batch_appear_together(spark, scratch):
+    """Records in several batches give the rows of one run; rejects, alerts and counts add up."""
+    folder = data_folder("sf0.01")
+    landing = os.path.join(scratch, "landing")
+    schema = land_in_parts(spark, folder, "bus_messages", landing, 3, ARRIVAL_ORDER["bus_messages"])
+    root = os.path.join(scratch, "job")
+    for _ in range(2):
+        streams.run_live_monitor(landed_files(spark, landing, "bus_messages", schema,
+                                              max_files_per_trigger=1), root)
+    job = streams.LiveMonitor(root)
+    rows = job.results(spark).select(*streams.LIVE_MONITOR_COLUMNS)
+    assert_same_rows(rows, folder, streams.BUS_LIVE_MONITOR_SQL)
+    assert job.results(spark, "alerts").count() == rows.where("is_slow").count() > 0
+    records = spark.read.parquet(table_path(folder, "bus_messages")).distinct()
+    assert job.results(spark, "rejects").count() > 0
+    assert job.messages.totals.latest(spark).first().messages == records.count()
+    # A batch whose last output is missing does not show yet.
+    job.monitor.results(spark).limit(1).write.parquet(f"{root}/out/batch=99")
+    assert job.results(spark).count() == rows.count()
+
+
+def test_payloads_may_repeat_a_field_name(spark):
+    # Payloads made up for the test.
+    values = ['{"temperature": 1, "temperature": 2.5}', '{"temperature": 1', '[1]']
+    records = spark.createDataFrame([("sensor-data", 0, i, None, v) for i, v in enumerate(values)],
+                                    "topic string, partition int, offset long, msg_key string, value string")
+    assert [r.temperature for r in bus.decode(records, bus.SENSOR_PAYLOAD).collect()] == [2.5]
+    assert {r.offset: r.reason for r in bus.rejects(records).collect()} == {
+        1: "malformed", 2: "not_object"}
