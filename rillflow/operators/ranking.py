@@ -9,11 +9,13 @@ group into value ranges and adds running offsets, so every task sees a bounded s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.operators.rolling import HOT_ROWS, add_positions
+from rillflow.session import new_job_dir
 
 
 def _desc_range_value(value: Column) -> Column:
@@ -52,3 +54,23 @@ def dense_rank_desc(df: DataFrame, group: Sequence[str], value: Column, name: st
     cond = [staged[c].eqNullSafe(r[f"_r_{c}"]) for c in group] + [staged["_v"] == r["_r__v"]]
     joined = staged.join(r, cond, "left")
     return joined.drop(*[f"_r_{c}" for c in cols]).drop("_v")
+
+
+def numbered(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Adds ``name``: the rows numbered from 0 along ``order``, which must tell all rows apart.
+
+    Spark sorts the rows in ranges, each in a task of its own, and writes them with their place in
+    their range. Only the sizes of the ranges are added up outside, so nothing is sorted whole."""
+    spark = df.sparkSession
+    path = f"{new_job_dir(spark, 'numbered')}/rows"
+    df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    # The upper bits of the id are the number of the range, the lower ones the place in it.
+    sizes = sorted(tuple(r) for r in rows.groupBy(
+        F.shiftright("_id", 33).alias("range")).count().collect())
+    starts = accumulate((n for _, n in sizes), initial=0)
+    before = spark.createDataFrame([(r, s) for (r, _), s in zip(sizes, starts)],
+                                   "_range long, _start long")
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.join(F.broadcast(before), F.shiftright("_id", 33) == F.col("_range")).select(
+        *df.columns, (F.col("_start") + place).cast("int").alias(name))

@@ -24,6 +24,8 @@ MEASURES = ("temperature", "humidity", "pressure")
 HOLD_OUT = (0.8, 0.2)
 # Critical readings are about 1% of all; weighting them lets depth-5 trees give them leaves.
 STATUS_WEIGHTS = {"critical": 5.0}
+# The scoring stream would rather raise a false alarm than miss a critical reading.
+CAUTIOUS_WEIGHTS = {"critical": 20.0}
 
 
 def staff_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,12 +94,12 @@ def _held_out(df: DataFrame) -> DataFrame:
         "held_out", F.col("_split") == "held_out").drop("_split")
 
 
-def train_status_forest(readings: DataFrame) -> PipelineModel:
+def train_status_forest(readings: DataFrame, weights=STATUS_WEIGHTS) -> PipelineModel:
     """The status forest (100 trees, depth at most 5, seed 42) on readings with all three
     measures and a status."""
     complete = readings.where(F.col("temperature").isNotNull() & F.col("humidity").isNotNull()
                               & F.col("pressure").isNotNull() & F.col("status").isNotNull())
-    return models.forest_classifier(complete, MEASURES, "status", class_weights=STATUS_WEIGHTS)
+    return models.forest_classifier(complete, MEASURES, "status", class_weights=weights)
 
 
 def sensor_status_forest(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,9 +185,10 @@ def run_monitor_with_scores(readings_stream: DataFrame, model: PipelineModel, ro
         f"{root}/checkpoint", until_idle=until_idle)
 
 
-def _stored_status_forest(spark: SparkSession, folder: str, root: str) -> PipelineModel:
+def _stored_status_forest(spark: SparkSession, folder: str, root: str,
+                          weights=STATUS_WEIGHTS) -> PipelineModel:
     """The status forest, trained on the stored readings and loaded back from where it is kept."""
-    train_status_forest(read_records(spark, folder, "sensor_readings")).write().save(
+    train_status_forest(read_records(spark, folder, "sensor_readings"), weights).write().save(
         f"{root}/model")
     return PipelineModel.load(f"{root}/model")
 
@@ -202,7 +205,7 @@ def sensor_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Trains the status forest, stores it, and scores the readings as a stream with the
     loaded model."""
     root = new_job_dir(spark, "sensor_stream_scoring")
-    model = _stored_status_forest(spark, folder, root)
+    model = _stored_status_forest(spark, folder, root, CAUTIOUS_WEIGHTS)
     run_status_scoring(landed_files(spark, folder, "sensor_readings"), model, root)
     return monitors.batch_results(spark, f"{root}/scored")
 

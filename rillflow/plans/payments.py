@@ -3,7 +3,7 @@ joins, top-n, distinct users and per-user spending alerts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.numbers import trimmed
@@ -133,11 +133,10 @@ def payments_distinct_users_approx(spark: SparkSession, folder: str,
 
 def payment_category_index(spark: SparkSession, folder: str) -> DataFrame:
     """Categories numbered from 0 by falling frequency, ties by code point order (the encoding a
-    frequency-ordered string indexer uses). The ordering runs over distinct categories only."""
+    frequency-ordered string indexer uses)."""
     counts = payments(spark, folder, ["category"]).where(F.col("category").isNotNull()).groupBy(
         "category").agg(F.count(F.lit(1)).alias("frequency"))
-    w = Window.orderBy(F.col("frequency").desc(), F.col("category"))
-    return counts.withColumn("category_index", (F.row_number().over(w) - 1).cast("int"))
+    return ranking.numbered(counts, [F.desc("frequency"), F.asc("category")], "category_index")
 
 
 def user_spend_anomalies(spark: SparkSession, folder: str, threshold: float = 2.0) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 from rillflow.functions.numbers import parse_strict, trimmed
 from rillflow.operators import clean, features, profile, ranking, scale
 from rillflow.session import new_job_dir
-from rillflow.sources.files import scan_csv_typed, sink_csv_typed, sink_file
+from rillflow.sources.files import (held, load_csv, save_csv, scan_csv_typed, sink_csv_typed,
+                                    sink_file)
 from rillflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -241,6 +242,46 @@ def clean_staff_mixed_fill(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+# --- saving and preparing ----------------------------------------------------------------------
+
+def staff_csv_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """The people export saved as CSV files, loaded back and held in memory, no value changed."""
+    people = staff(spark, folder)
+    path = new_job_dir(spark, "staff_csv_reload") + "/people"
+    save_csv(people, path)
+    return held(load_csv(spark, path, people.schema))
+
+
+def prepare_for_models(people: DataFrame, output_path: str) -> dict:
+    """Makes a training table of people rows and overwrites ``output_path`` with it.
+
+    Missing ages and salaries take the mean, exact repeats are dropped, and then each row gets its
+    age band, the number of its department (0 for the one with the most rows) and its standardised
+    age and salary. Returns the report: rows, columns and NULLs before cleaning, repeats removed."""
+    spark = people.sparkSession
+    shape = profile.shape(people).first()
+    nulls = profile.null_counts(people).first().asDict()
+    cleaned = f"{new_job_dir(spark, 'prepare_for_models')}/cleaned"
+    clean.distinct_rows(clean.impute_mean(people, SCALED)).write.parquet(cleaned)
+    rows = spark.read.parquet(cleaned)
+    departments = rows.where(F.col("department").isNotNull()).groupBy("department").count()
+    index = ranking.numbered(departments, [F.desc("count"), F.asc("department")], "department_index")
+    banded = rows.withColumn("age_band", features.labelled_band(F.col("age"), features.AGE_BANDS))
+    sink_file(scale.standard(banded.join(index.drop("count"), "department", "left").select(
+        *banded.columns, "department_index"), SCALED), output_path)
+    report = {"row_count": shape["row_count"], "column_count": shape["column_count"], "nulls": nulls,
+              "rows_removed": shape["row_count"] - rows.count()}
+    log.info("prepared for models: %s", report)
+    return report
+
+
+def staff_model_ready(spark: SparkSession, folder: str) -> DataFrame:
+    """The people export filled, deduplicated, encoded and scaled, as written."""
+    out = new_job_dir(spark, "staff_model_ready") + "/prepared"
+    prepare_for_models(staff(spark, folder), out)
+    return spark.read.parquet(out)
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 STAFF_PROFILE_SHAPE_SQL = "SELECT count(*) AS row_count, 6 AS column_count FROM staff"
 
@@ -471,3 +512,24 @@ p AS (SELECT
   FROM t)
 SELECT DISTINCT *, CAST(floor(age / 10) AS INTEGER) AS age_group FROM p
 """
+
+STAFF_CSV_RELOAD_SQL = "SELECT * FROM staff"
+
+STAFF_MODEL_READY_SQL = """
+WITH m AS (SELECT avg(age) AS age, avg(salary) FILTER (NOT isnan(salary)) AS salary FROM staff),
+d AS (SELECT DISTINCT person_id, name, coalesce(s.age, CAST(trunc(m.age) AS INTEGER)) AS age,
+             CASE WHEN s.salary IS NULL OR isnan(s.salary) THEN coalesce(m.salary, s.salary)
+                  ELSE s.salary END AS salary, department, hired_at
+      FROM staff s, m),
+i AS (SELECT department, CAST(row_number() OVER (ORDER BY count(*) DESC, department) - 1 AS INTEGER)
+             AS department_index
+      FROM d WHERE department IS NOT NULL GROUP BY department),
+t AS (SELECT avg(age) AS ma, stddev_samp(age) AS sa, avg(salary) AS ms, stddev_samp(salary) AS ss
+      FROM d)
+SELECT person_id, name, age, salary, department, hired_at,
+       CASE WHEN age < 18 THEN 'minor' WHEN age < 65 THEN 'adult' WHEN age >= 65 THEN 'senior' END
+         AS age_band, department_index,
+       CASE WHEN sa = 0 THEN 0 ELSE (age - ma) / sa END AS age_scaled,
+       CASE WHEN ss = 0 THEN 0 ELSE (salary - ms) / ss END AS salary_scaled
+FROM d LEFT JOIN i USING (department), t
+"""

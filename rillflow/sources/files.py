@@ -1,11 +1,17 @@
-"""File sources and sinks: any Spark format, typed CSV, cached scans."""
+"""File sources and sinks: any Spark format, typed CSV, exact CSV, cached scans."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+log = logging.getLogger(__name__)
+
 
 def scan_file(spark: SparkSession, path: str, file_format: str = "csv", header: bool = True,
               infer_schema: bool = True, schema: T.StructType | str | None = None) -> DataFrame:
@@ -39,10 +45,15 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
 
 def scan_cached(spark: SparkSession, path: str, file_format: str = "parquet",
                 level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
-    """Reads a table, persists it and fills the cache with one count; call ``unpersist`` when
+    """Reads a table and holds it in memory; call ``unpersist`` when done."""
+    return held(spark.read.format(file_format).load(path), level)
+
+
+def held(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
+    """Keeps a table in memory for repeated use and reports its size; call ``unpersist`` when
     done."""
-    df = spark.read.format(file_format).load(path).persist(level)
-    df.count()
+    df = df.persist(level)
+    log.info("%s rows of %s columns are held in memory", df.count(), len(df.columns))
     return df
 
 
@@ -70,3 +81,39 @@ def sink_csv_typed(df: DataFrame, path: str, schema: T.StructType, mode: str = "
     (typed.write.mode(mode).option("header", False).option("nullValue", null_value)
      .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+# CSV files that lose nothing. Within text, a backslash starts one of three codes, so the NULL marker
+# and line breaks cannot occur in it and every line of a file is a row, which lets Spark split files.
+TEXT_CODES = (("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r"))
+EXACT_CSV = {"header": True, "nullValue": CSV_NULL, "quote": '"', "escape": '"',
+             "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+             "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+             "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def _recoded(df: DataFrame, codes) -> DataFrame:
+    def recode(c: Column) -> Column:
+        for old, new in codes:
+            c = F.replace(c, F.lit(old), F.lit(new))
+        return c
+
+    return df.select(*[recode(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType)
+                       else F.col(f.name) for f in df.schema.fields])
+
+
+def save_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Writes CSV files with a header that :func:`load_csv` reads back without any change: NULL,
+    empty text, the word null, NaN, spaces, quotes and line breaks stay apart."""
+    _recoded(df, TEXT_CODES).write.mode(mode).options(**EXACT_CSV, emptyValue='""').csv(path)
+
+
+def load_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Reads files of :func:`save_csv`. The header must name the columns of ``schema``, and a value
+    that is not of its type is an error."""
+    try:
+        rows = spark.read.schema(schema).options(
+            **EXACT_CSV, emptyValue="", enforceSchema=False, mode="FAILFAST").csv(path)
+    except AnalysisException as error:
+        raise FileNotFoundError(f"no CSV files can be read at {path}: {error}") from error
+    return _recoded(rows, [(new, old) for old, new in reversed(TEXT_CODES)])

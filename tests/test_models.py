@@ -2,12 +2,14 @@
 
 import math
 import os
+import shutil
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rillflow.operators import models
-from rillflow.plans import learning, online
+from rillflow.plans import learning, online, streams
 from rillflow.streaming.runner import landed_files
 from tests.conftest import data_folder
 from tests.oracle import assert_same_rows
@@ -82,6 +84,39 @@ def test_status_forest_quality(spark):
     assert out.confidence.between(0, 1).all()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("job,recall", [(learning.sensor_stream_scoring, 0.6),
+                                        (learning.sensor_monitor_with_scores, 0.5)])
+def test_streamed_scores_quality(spark, job, recall, folder):
+    out = job(spark, data_folder(folder)).where(
+        "status IS NOT NULL AND predicted_status IS NOT NULL").toPandas()
+    assert (out.status == out.predicted_status).mean() >= 0.92
+    assert (out[out.status == "critical"].predicted_status == "critical").mean() >= recall
+
+
+def test_monitor_with_scores_restarts(spark, scratch):
+    """Rolling figures equal those of the plain monitor, also after a stop between batches."""
+    folder = data_folder("sf0.01")
+    landing = os.path.join(scratch, "landing")
+    schema = land_in_parts(spark, folder, "sensor_readings", landing, 3,
+                           ["ingest_ts", "partition", "offset"])
+    model = learning.train_status_forest(spark.read.parquet(f"{folder}/sensor_readings.parquet"))
+    root, arrived = os.path.join(scratch, "job"), os.path.join(scratch, "arrived")
+    os.makedirs(arrived)
+    names = sorted(os.listdir(landing))
+    for some in (names[:2], names[2:]):
+        for name in some:
+            shutil.copy2(os.path.join(landing, name), os.path.join(arrived, name))
+        learning.run_monitor_with_scores(landed_files(spark, arrived, "sensor_readings", schema, 1),
+                                         model, root)
+    rows = spark.read.parquet(f"{root}/out").drop("batch")
+    assert_same_rows(rows.select(*streams.SENSOR_MONITOR_COLUMNS[:3], "temperature", "rolling_mean",
+                                 "rolling_std", "is_anomaly"), folder,
+                     "SELECT partition, \"offset\", sensor_id, temperature, rolling_mean, rolling_std, "
+                     f"is_anomaly FROM ({streams.SENSOR_STREAM_MONITOR_SQL})")
+    assert rows.where("(confidence IS NULL) <> (humidity IS NULL OR pressure IS NULL)").count() == 0
+
+
 def _auc(y, p):
     y, p = np.asarray(y), np.asarray(p)
     order = np.argsort(p)
@@ -128,7 +163,6 @@ def test_online_training_resumes_like_an_unbroken_run(spark, scratch):
     half = os.path.join(scratch, "half")
     os.makedirs(half)
     files = sorted(os.listdir(landing))
-    import shutil
     shutil.copy2(os.path.join(landing, files[0]), os.path.join(half, files[0]))
     resumed = os.path.join(scratch, "resumed")
     online.run_online_training(landed_files(spark, half, "change_events", schema,

@@ -15,6 +15,9 @@ CASES = [
     (staff.staff_impute_mode, staff.STAFF_IMPUTE_MODE_SQL),
     (staff.staff_text_cast, staff.STAFF_TEXT_CAST_SQL),
     (staff.clean_staff_typed_defaults, staff.CLEAN_STAFF_TYPED_DEFAULTS_SQL),
+    (staff.staff_csv_reload, staff.STAFF_CSV_RELOAD_SQL),
+    (staff.staff_model_ready, staff.STAFF_MODEL_READY_SQL),
+    (payments.payment_category_index, payments.PAYMENT_CATEGORY_INDEX_SQL),
     (adhoc.ad_hoc_sql_view, adhoc.AD_HOC_SQL_VIEW_SQL),
     (streams.raw_sensor_stream_monitor, streams.RAW_SENSOR_STREAM_MONITOR_SQL),
     (streams.raw_cdc_snapshot, streams.RAW_CDC_SNAPSHOT_SQL),
