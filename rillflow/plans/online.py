@@ -1,94 +1,165 @@
-"""Incremental model jobs over the change feed: a trainer that runs per micro-batch from the
-stored model version, writes a new version under the batch id (so a retried batch does not
-train twice and a restarted stream resumes from the last version), and predicts each event
-with the model as it stood before training on it."""
+"""Incremental models over the change feed. Training runs in steps; each step predicts its events
+with the model as it stands, trains on them and stores a new version. A stopped run goes on from the
+last version, with every event that it has not trained on."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.operators import cdc, online
 from rillflow.session import new_job_dir
-from rillflow.sources.tables import RECORD_COORDINATES, read_records
+from rillflow.sources.tables import RECORD_COORDINATES, read_records, read_table
 from rillflow.streaming.runner import landed_files, run_batches
-from rillflow.streaming.stored import each_record_once
+from rillflow.streaming.stored import SeenOffsets, each_record_once, numbered
 
 log = logging.getLogger(__name__)
 
+COORDINATES = RECORD_COORDINATES["change_events"]
+MODELS = ("classifier", "regressor")
+DAY_MS = 86_400_000
+# Shares of a first run's events after which the model is trained for the first times, so that
+# nearly all events have a prediction.
+FIRST_STEPS = (0.02, 0.1)
+
+
+def training_rows(events: DataFrame) -> DataFrame:
+    """Created and updated rows among change events, with what the models learn from them."""
+    return cdc.changes_from_table(events).where(
+        F.col("operation").isin("c", "u") & F.col("after").isNotNull()).select(
+        *COORDINATES, "record_key", "seq_ms", F.col("after.label").alias("label"),
+        cdc.change_label().cast("double").alias("class_label"),
+        F.col("after.target").cast("double").alias("target"),
+        online.features(F.col("after")).alias("features"))
+
 
 class OnlineTrainer:
-    """foreachBatch handler: predict with the stored model, update moments, train both models,
-    store the new version at ``{root}/versions/batch=N``."""
+    """Trains the models named in ``learn``, and always the feature moments. Step N writes its
+    predictions to ``{root}/predictions/batch=N`` and then its version to
+    ``{root}/versions/batch=N``; repeating it replaces both."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, learn: Sequence[str] = MODELS):
         self.root = root.rstrip("/")
+        self.learn = learn
 
     @property
     def versions_path(self) -> str:
         return f"{self.root}/versions"
 
-    def state_before(self, spark: SparkSession, batch_id: int | None = None
-                     ) -> online.OnlineState:
-        try:
-            stored = spark.read.parquet(self.versions_path)
-        except AnalysisException:
-            return online.OnlineState()
-        if batch_id is not None:
-            stored = stored.where(F.col("batch") < batch_id)
-        row = stored.orderBy(F.col("batch").desc()).select("state").first()
-        return online.OnlineState.from_json(row["state"]) if row else online.OnlineState()
+    def versions(self, spark: SparkSession) -> list[int]:
+        """The numbers of the steps that were completed."""
+        return numbered(spark, self.versions_path, "batch")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = self.state_before(spark, batch_id)
-        changes = cdc.changes_from_table(batch)
-        training = changes.where(F.col("operation").isin("c", "u")
-                                 & F.col("after").isNotNull()).persist()
+    def state_before(self, spark: SparkSession, number: int | None = None) -> online.OnlineState:
+        """The latest version, or the latest one of the steps before ``number``."""
+        stored = [n for n in self.versions(spark) if number is None or n < number]
+        if not stored:
+            return online.OnlineState()
+        row = spark.read.parquet(f"{self.versions_path}/batch={stored[-1]}").first()
+        return online.OnlineState.from_json(row["state"])
+
+    def progress(self, spark: SparkSession) -> tuple[int, tuple[int, int]]:
+        """The number of the next version, and the mark of the last one."""
+        stored = self.versions(spark)
+        if not stored:
+            return 0, (-1, 0)
+        row = spark.read.parquet(f"{self.versions_path}/batch={stored[-1]}").first()
+        return stored[-1] + 1, (row["run"], row["step"])
+
+    def step(self, rows: DataFrame, number: int, mark: tuple[int, int]) -> None:
+        """Predicts training rows with the latest version and trains the next one on them. ``mark``
+        is stored with it: the run and its step that the rows belong to."""
+        spark = rows.sparkSession
+        state = self.state_before(spark, number)
+        rows = rows.persist()
         try:
-            probs = online.class_probabilities(state)
-            training.select(
-                "topic", "partition", "offset", "record_key",
-                online.predicted_class(probs).alias("predicted_class"),
-                F.array_max(probs).alias("probability"),
-                online.regression_prediction(state).alias("predicted_target"),
-            ).write.mode("overwrite").parquet(f"{self.root}/predictions/batch={batch_id}")
-
-            state = online.merge_moments(state, training)
-            state = online.train_classifier(state, training, cdc.change_label())
-            state = online.train_regressor(state, training, F.col("after.target"))
-            spark.createDataFrame([(state.to_json(),)], "state string").write.mode(
-                "overwrite").parquet(f"{self.versions_path}/batch={batch_id}")
-            log.info("batch %s: model version stored (%s classifier, %s regressor events)",
-                     batch_id, state.trained_classifier, state.trained_regressor)
+            if self.learn:
+                online.predict(rows.drop("class_label", "target"), state).write.mode(
+                    "overwrite").parquet(f"{self.root}/predictions/batch={number}")
+            state = online.merge_moments(state, rows)
+            if "classifier" in self.learn:
+                state = online.train_classifier(state, rows)
+            if "regressor" in self.learn:
+                state = online.train_regressor(state, rows)
+            spark.createDataFrame([(state.to_json(), *mark)], "state string, run long, step long") \
+                .coalesce(1).write.mode(
+                "overwrite").parquet(f"{self.versions_path}/batch={number}")
+            log.info("step %s: model version stored (%s classifier, %s regressor events)",
+                     number, state.trained_classifier, state.trained_regressor)
         finally:
-            training.unpersist()
-
+            rows.unpersist()
 
-def run_online_training(events: DataFrame, root: str, until_idle: bool = True):
-    """Trains on created and updated rows of a change stream, each record once."""
-    return run_batches(events, each_record_once(
-        OnlineTrainer(root), root, RECORD_COORDINATES["change_events"]), f"{root}/checkpoint",
-        until_idle=until_idle)
-
-
-def train_day_by_day(events: DataFrame, root: str, most_days: int | None = None) -> None:
-    """Trains on stored events one arrival day after the other, so that each day is predicted by
-    the models of the days before. Days whose version is stored are skipped: a run that was
-    stopped goes on where it ended. ``most_days`` ends a run early."""
-    spark, trainer = events.sparkSession, OnlineTrainer(root)
-    day = F.to_date("msg_ts")
-    days = sorted(r[0] for r in events.select(day).distinct().collect())
-    try:
-        stored = {r[0] for r in spark.read.parquet(trainer.versions_path).select("batch").collect()}
-    except AnalysisException:
-        stored = set()
-    for number, date in enumerate(days[:most_days]):
-        if number not in stored:
-            trainer(events.where(day == F.lit(date)), number)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.step(training_rows(batch), batch_id, (batch_id, 0))
+
+
+def run_online_training(events: DataFrame, root: str, until_idle: bool = True,
+                        learn: Sequence[str] = MODELS):
+    """Trains on created and updated rows of a change stream, each record once and each batch in one
+    step."""
+    return run_batches(events, each_record_once(OnlineTrainer(root, learn), root, COORDINATES),
+                       f"{root}/checkpoint", until_idle=until_idle)
+
+
+def _step_of(rows: DataFrame, first: bool) -> Column:
+    """Numbers steps along the sequence time: one a day, and in a first run some short ones before."""
+    day = F.floor(F.col("seq_ms") / DAY_MS)
+    if not first:
+        return day
+    early = rows.agg(F.percentile_approx("seq_ms", list(FIRST_STEPS), 10_000)).first()[0] or []
+    passed = sum(((F.col("seq_ms") > ms).cast("int") for ms in early), F.lit(0))
+    return F.when(passed == 0, F.lit(-1)).otherwise(day * (len(FIRST_STEPS) + 1) + passed)
+
+
+def train_in_steps(events: DataFrame, root: str, most_steps: int | None = None,
+                   learn: Sequence[str] = MODELS) -> None:
+    """Trains on the change events that no earlier run on ``root`` took up, in sequence order and in
+    steps of a day at most, so that each event is predicted from earlier ones.
+
+    A run first sorts its events into steps and stores which ones it took up. If it stops in between,
+    the next run trains on the remaining steps and then takes up what is new, late events included:
+    every event counts once, wherever a run stops. ``most_steps`` ends a run early."""
+    spark, trainer, seen = events.sparkSession, OnlineTrainer(root, learn), SeenOffsets(root, COORDINATES)
+    taken = numbered(spark, seen.ranges.path, "batch")
+    number, last = trainer.progress(spark)
+    left = most_steps
+    for run in ([taken[-1]] if taken else []) + [taken[-1] + 1 if taken else 0]:
+        folder = f"{root}/steps/run={run}"
+        if run not in taken:
+            rows = training_rows(seen.fresh(events, run)).persist()
+            try:
+                rows.withColumn("_step", _step_of(rows, run == 0).cast("long")).repartition(
+                    "_step").write.mode("overwrite").partitionBy("_step").parquet(folder)
+                seen.add(rows, run)
+            finally:
+                rows.unpersist()
+        for step in numbered(spark, folder, "_step"):
+            if (run, step) > last:
+                if left == 0:
+                    return
+                trainer.step(spark.read.parquet(f"{folder}/_step={step}"), number, (run, step))
+                number += 1
+                left = None if left is None else left - 1
+
+
+def run_drift_watch(events: DataFrame, root: str, until_idle: bool = True):
+    """Trains the classifier on a change stream in steps. A repeated batch goes on after the last
+    step that was completed."""
+    return run_batches(events, lambda batch, _: train_in_steps(batch, root, learn=["classifier"]),
+                       f"{root}/checkpoint", until_idle=until_idle)
+
+
+def daily_accuracy(predictions: DataFrame) -> DataFrame:
+    """Per day of the sequence time: events with a label of 0, 1 or 2, how many of them had a
+    prediction, and the share of right ones among those."""
+    right = (F.col("predicted_class") == F.col("label")).cast("int")
+    return predictions.where(F.col("label").isin(*online.CLASSES)).groupBy(
+        cdc.from_epoch_millis(F.col("seq_ms")).cast("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("labelled"), F.count("predicted_class").alias("scored"),
+        F.avg(right).alias("accuracy"))
 
 
 def final_state(spark: SparkSession, root: str) -> online.OnlineState:
@@ -101,14 +172,9 @@ def live_predictions(spark: SparkSession, folder: str, state: online.OnlineState
     live = cdc.latest_change(cdc.changes_from_table(read_records(spark, folder,
                                                                  "change_events")))
     live = live.where(F.col("operation") != "d")
-    probs = online.class_probabilities(state)
-    return live.select(
-        "record_key", F.col("after.label").alias("label"),
-        online.predicted_class(probs).alias("predicted_class"),
-        F.array_max(probs).alias("probability"),
-        F.col("after.target").alias("target"),
-        online.regression_prediction(state).alias("predicted_target"),
-    )
+    return online.predict(live.select(
+        "record_key", F.col("after.label").alias("label"), F.col("after.target").alias("target"),
+        online.features(F.col("after")).alias("features")), state)
 
 
 def moments_table(spark: SparkSession, state: online.OnlineState) -> DataFrame:
@@ -118,47 +184,54 @@ def moments_table(spark: SparkSession, state: online.OnlineState) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, n bigint, mean double, variance double")
 
 
-def _trained(spark: SparkSession, folder: str, job: str) -> tuple[str, online.OnlineState]:
+def _trained(spark: SparkSession, folder: str, job: str, *learn: str) -> online.OnlineState:
     root = new_job_dir(spark, job)
-    run_online_training(landed_files(spark, folder, "change_events"), root)
-    return root, final_state(spark, root)
+    run_online_training(landed_files(spark, folder, "change_events"), root, learn=learn)
+    return final_state(spark, root)
 
 
 def cdc_online_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Trains the online models on the change feed and predicts the class of every live row."""
-    _, state = _trained(spark, folder, "cdc_online_classifier")
+    """Trains a classifier on the change feed and predicts the class of every live row."""
+    state = _trained(spark, folder, "cdc_online_classifier", "classifier")
     return live_predictions(spark, folder, state).select(
         "record_key", "label", "predicted_class", "probability")
 
 
 def cdc_online_regressor(spark: SparkSession, folder: str) -> DataFrame:
-    """Trains the online models on the change feed and predicts the target of every live row."""
-    _, state = _trained(spark, folder, "cdc_online_regressor")
+    """Trains a regressor on the change feed and predicts the target of every live row."""
+    state = _trained(spark, folder, "cdc_online_regressor", "regressor")
     return live_predictions(spark, folder, state).select(
         "record_key", "target", "predicted_target")
 
 
 def cdc_feature_moments(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean and population variance of each feature as stored with the models."""
-    _, state = _trained(spark, folder, "cdc_feature_moments")
+    state = _trained(spark, folder, "cdc_feature_moments")
     return moments_table(spark, state)
 
 
 def cdc_online_predict(spark: SparkSession, folder: str) -> DataFrame:
-    """Each created or updated row with the prediction of the models as they stood when its day
-    began; the first day has none."""
+    """Each created or updated row with the prediction of the models trained on the steps before its
+    own; the first events have none."""
     root = new_job_dir(spark, "cdc_online_predict")
-    train_day_by_day(read_records(spark, folder, "change_events"), root)
+    train_in_steps(read_table(spark, folder, "change_events"), root)
     return spark.read.parquet(f"{root}/predictions").drop("batch")
 
 
+def cdc_model_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the classifier predicts each day's change events before it learns from them."""
+    root = new_job_dir(spark, "cdc_model_drift")
+    run_drift_watch(landed_files(spark, folder, "change_events"), root)
+    return daily_accuracy(spark.read.parquet(f"{root}/predictions"))
+
+
 def cdc_model_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored model versions, one per day, of a training run that stops after three days and
-    is resumed: day number, events trained so far and the coefficients."""
+    """The stored model versions of a training run that stops after three steps and is resumed:
+    number of the step, events trained so far and the coefficients."""
     root = new_job_dir(spark, "cdc_model_resume")
-    events = read_records(spark, folder, "change_events")
-    train_day_by_day(events, root, most_days=3)
-    train_day_by_day(events, root)
+    events = read_table(spark, folder, "change_events")
+    train_in_steps(events, root, most_steps=3)
+    train_in_steps(events, root)
     versions = spark.read.parquet(f"{root}/versions")
     state = F.col("state")
     return versions.select(
@@ -186,3 +259,10 @@ m AS (
 SELECT feature, n, CASE WHEN n > 0 THEN mean END AS mean,
        CASE WHEN n > 0 THEN variance END AS variance FROM m
 """
+
+CDC_LABELLED_PER_DAY_SQL = """
+WITH e AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM change_events)
+SELECT CAST(make_timestamp(coalesce(ts_ms * 1000, epoch_us(msg_ts))) AS DATE) AS day,
+       count(*) AS labelled
+FROM e WHERE coalesce(op, 'u') IN ('c', 'u') AND after.label IN (0, 1, 2) GROUP BY day
+"""

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +12,10 @@ from rillflow.functions import json_kinds, numbers, times
 from rillflow.operators.ranking import row_number_and_rank_desc
 from rillflow.operators.rolling import rolling_stats
 from rillflow.plans import learning, logs, online
-from rillflow.sources.tables import read_records, read_table
+from rillflow.sources.tables import read_table
 from rillflow.streaming.runner import landed_files, run_to_sink
 from tests.conftest import data_folder, spark
+from tests.oracle import duckdb_frame
 
 
 def test_rolling_sums_keep_tiny_and_huge_values(spark):
@@ -72,20 +74,39 @@ def test_stream_reads_files_and_folders_alike(spark, scratch):
         landed_files(spark, f"{scratch}/in", "service_logs")
 
 
-def test_only_the_first_day_lacks_predictions_and_runs_resume(spark, scratch):
-    events = read_records(spark, data_folder("sf0.001"), "change_events")
-    online.train_day_by_day(events, f"{scratch}/whole")
+def test_stopped_training_goes_on_with_every_event(spark, scratch):
+    """A run that is stopped, also between days and before late events land, trains on each event
+    once and ends with the versions of an unbroken run."""
+    events = read_table(spark, data_folder("sf0.001"), "change_events")
+    online.train_in_steps(events, f"{scratch}/whole")
     rows = spark.read.parquet(f"{scratch}/whole/predictions").groupBy("batch").agg(
         F.count("predicted_class").alias("known"), F.count("*").alias("n")).collect()
-    assert len(rows) > 1 and all(r.known == (r.n if r.batch else 0) for r in rows)
-    online.train_day_by_day(events, f"{scratch}/parts", most_days=2)
-    online.train_day_by_day(events, f"{scratch}/parts")
+    assert len(rows) > 3 and all(r.known == (r.n if r.batch else 0) for r in rows)
+    assert next(r.n for r in rows if r.batch == 0) < 0.1 * sum(r.n for r in rows)
+    for _ in range(3):
+        online.train_in_steps(events, f"{scratch}/parts", most_steps=2)
+    online.train_in_steps(events, f"{scratch}/parts")
     versions = [{r.batch: json.loads(r.state) for r in spark.read.parquet(
         f"{scratch}/{x}/versions").collect()} for x in ("whole", "parts")]
     assert versions[0].keys() == versions[1].keys()
-    last = max(versions[0])
-    assert all(math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9) for a, b in zip(
-        versions[0][last]["mean"], versions[1][last]["mean"]))
+    for a, b in zip(*(v[max(v)].values() for v in versions)):
+        assert a == b or np.allclose(np.array(a, float), np.array(b, float), rtol=1e-6)
+    some = events.where("offset % 3 <> 0")
+    online.train_in_steps(some, f"{scratch}/late", most_steps=3)
+    online.train_in_steps(some, f"{scratch}/late")
+    online.train_in_steps(events, f"{scratch}/late")
+    trained = spark.read.parquet(f"{scratch}/late/predictions").select("topic", "partition", "offset")
+    assert trained.count() == trained.distinct().count() == online.training_rows(events).select(
+        "topic", "partition", "offset").distinct().count()
+
+
+def test_drift_watch_counts_every_labelled_event(spark):
+    folder = data_folder("sf0.01")
+    rows = {r.day: r for r in online.cdc_model_drift(spark, folder).collect()}
+    _, want = duckdb_frame(folder, online.CDC_LABELLED_PER_DAY_SQL)
+    assert {d: r.labelled for d, r in rows.items()} == dict(want)
+    assert sum(r.scored for r in rows.values()) >= 0.9 * sum(r.labelled for r in rows.values())
+    assert all(r.accuracy >= 0.75 for d, r in rows.items() if d > min(rows) and r.scored >= 200)
 
 
 def test_salaries_follow_the_fit_of_the_other_rows(spark):
