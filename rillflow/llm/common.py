@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 import rillflow
 from rillflow.session import new_job_dir
@@ -29,6 +29,12 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Removes an intermediate table that the caller itself has written and no plan reads any more."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def find_package_in_workers(df: DataFrame) -> None:
     """Lets Python workers on this machine import the package from where this process did; a
     cluster's executors have it installed or on their own path."""

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,8 +27,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.common import map_arrow, mixed, saved, shingle_set
+from rillflow.llm.common import map_arrow, mixed, remove_folder, saved, shingle_set
 from rillflow.llm.components import connected_components
+from rillflow.session import new_job_dir
 from rillflow.sources.tables import read_table
 
 # Slots of the sketch that tells how much two sets differ at least.
@@ -156,6 +158,34 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "node"))
 
 
+def _held_by_several(parts: DataFrame) -> DataFrame:
+    """The distinct (part, node) rows whose part several nodes hold, and a few others.
+
+    The rows are sorted by ranges, so that equal parts stand together and a frequent part spreads
+    over tasks, and each row is compared with its neighbours. Rows at the edge of a range stay, as
+    their neighbours are not known there."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last row so far, whose next neighbour is still to come, and whether it stays anyway.
+        part, node, stays = np.empty(0, np.int64), np.empty(0, np.int64), True
+        rows = lambda p, n: pa.RecordBatch.from_arrays([pa.array(p), pa.array(n)], ["part", "node"])
+        for batch in batches:
+            if batch.num_rows:
+                part = np.concatenate([part, batch.column(0).to_numpy()])
+                node = np.concatenate([node, batch.column(1).to_numpy()])
+                new = np.append(True, (part[1:] != part[:-1]) | (node[1:] != node[:-1]))
+                part, node = part[new], node[new]
+                same = part[1:] == part[:-1]
+                before = np.append(stays, same)
+                keep = before[:-1] | same
+                yield rows(part[:-1][keep], node[:-1][keep])
+                part, node, stays = part[-1:], node[-1:], bool(before[-1])
+        yield rows(part, node)
+
+    return parts.select("part", "node").repartitionByRange("part", "node").sortWithinPartitions(
+        "part", "node").mapInArrow(compare, "part long, node long")
+
+
 def _leaders(shared: DataFrame) -> DataFrame:
     """Every node with the leaders of its parts: the nodes that share most parts."""
     degree = shared.groupBy("node").agg(F.count("*").alias("degree"))
@@ -228,14 +258,15 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     ready = docs.select(F.col(id_col).cast("long").alias("id"),
                         F.col(text_col).cast("string").cast("binary").alias("text"))
-    sets = saved(_sets(ready, shingle_words, percent), "near-duplicates")
-    parts = sets.select("node", F.explode("parts").alias("part"))
-    # Written first: a join with a table on either side can split the rows of a frequent key.
-    met = saved(parts.groupBy("part").agg(F.count("*").alias("holders")).where("holders > 1")
-                .select("part"), "near-duplicates")
-    shared = parts.join(met, "part").distinct()
-    # Copies of one set also meet; parts held by one node alone are of no use.
-    shared = saved(shared, "near-duplicates")
+    spark = docs.sparkSession
+    found = new_job_dir(spark, "near-duplicates")
+    _sets(ready, shingle_words, percent).write.parquet(found)
+    signed = spark.read.parquet(found)
+    shared = saved(_held_by_several(signed.select("node", F.explode("parts").alias("part"))),
+                   "near-duplicates")
+    sets = saved(signed.select("id", "n", "node"), "near-duplicates")
+    # The part hashes are the largest table of the search and have served their purpose.
+    remove_folder(spark, found)
     several = shared.groupBy("part").agg(F.min("node").alias("least"), F.max("node").alias("most"))
     shared = saved(shared.join(several.where("least <> most").select("part"), "part"),
                    "near-duplicates")

@@ -7,7 +7,7 @@ from rillflow.llm import repeated_passages
 from rillflow.llm.components import connected_components
 from rillflow.llm.decontaminate import find_contamination
 from rillflow.llm.line_dedup import remove_boilerplate
-from rillflow.llm.near_duplicates import similar_groups
+from rillflow.llm.near_duplicates import _held_by_several, similar_groups
 from rillflow.llm.repeated_passages import remove_repeats
 from tests.conftest import spark
 from tests.llm import reference
@@ -22,6 +22,21 @@ def test_groups_match_all_pairs(spark, width, percent):
     assert got == reference.linked_groups(texts, width, percent)
 
 
+@pytest.mark.parametrize("rows_per_batch", [10_000, 3])
+def test_no_shared_part_is_missed(spark, rows_per_batch):
+    rows = [(i % 97, i % 7) for i in range(400)] + [(1000 + i, i) for i in range(300)] + [(5000, 1)] * 9
+    held = {p for p, _ in rows if len({n for q, n in rows if q == p}) > 1}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+    try:
+        got = [tuple(r) for r in _held_by_several(
+            spark.createDataFrame(rows, "part long, node long")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r for r in set(rows) if r[0] in held} <= set(got) <= set(rows)
+    # At most the two edges of each range are there without need.
+    assert len(got) <= len({r for r in set(rows) if r[0] in held}) + 2 * 8
+
+
 def test_chain_of_links_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(7, 7), (100, 90), (90, 100)],
                                   "a long, b long")
