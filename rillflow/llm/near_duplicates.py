@@ -267,9 +267,6 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sets = saved(signed.select("id", "n", "node"), "near-duplicates")
     # The part hashes are the largest table of the search and have served their purpose.
     remove_folder(spark, found)
-    several = shared.groupBy("part").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-    shared = saved(shared.join(several.where("least <> most").select("part"), "part"),
-                   "near-duplicates")
     stars = saved(_leaders(shared), "near-duplicates")
     some = sets.join(shared.select("node").distinct(), "node").groupBy("node").agg(
         F.min("id").alias("id"))
