@@ -35,6 +35,14 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a helper column that no column of the table has, in upper or lower case."""
+    taken = {x.lower() for x in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def find_package_in_workers(df: DataFrame) -> None:
     """Lets Python workers on this machine import the package from where this process did; a
     cluster's executors have it installed or on their own path."""

@@ -35,6 +35,8 @@ REMEMBERED_CHUNKS = 600_000
 # How the byte-level vocabulary's tokenizer splits a text before it joins bytes.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
+# A string that the tokenizer takes as one token, whose id follows those of the vocabulary.
+ADDED_TOKEN = "<|endoftext|>"
 
 
 class ChunkIds(dict):
@@ -44,8 +46,9 @@ class ChunkIds(dict):
         import tiktoken
         with open(tokenizer_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding(os.path.basename(tokenizer_file), pat_str=SPLIT_PATTERN,
-                                        mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.encoding = tiktoken.Encoding(
+            os.path.basename(tokenizer_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+            special_tokens={ADDED_TOKEN: len(ranks)})
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= REMEMBERED_CHUNKS:
@@ -54,7 +57,8 @@ class ChunkIds(dict):
         return ids
 
     def whole(self, text: str) -> bytes:
-        ids = self.encode(text)
+        ids = (self.encoding.encode(text, allowed_special="all") if ADDED_TOKEN in text
+               else self.encoding.encode_ordinary(text))
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def of(self, text: str) -> bytes:
@@ -125,22 +129,46 @@ def fillings(counts: Counter, room: int, nodes: int) -> Iterator[tuple[int, ...]
     yield from extend(0, room, ())
 
 
-def best_fit(sizes: list[int], capacity: int) -> list[tuple[int, ...]]:
-    """Best-fit decreasing: each piece goes where it leaves the least room."""
-    bins: list[list[int]] = []
-    for size in sorted(sizes, reverse=True):
-        open_bins = [b for b in bins if sum(b) + size <= capacity]
-        if open_bins:
-            max(open_bins, key=sum).append(size)
-        else:
-            bins.append([size])
-    return [tuple(b) for b in bins]
+def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """Best-fit decreasing for counted piece lengths: each piece goes where it leaves the least
+    room. Returns (piece lengths of a sequence, number of such sequences)."""
+    # Sequences by the room they have left; equal ones are counted, not listed.
+    by_room: dict[int, Counter] = {capacity: Counter()}
+    for size in sorted(counts, reverse=True):
+        left = counts[size]
+        for room in sorted(r for r, x in by_room.items() if r >= size and x):
+            for held, times in list(by_room[room].items()):
+                left -= _fill(by_room, held, times, room, size, left)
+                if not left:
+                    break
+            if not left:
+                break
+        if left:
+            by_room[capacity][()] += -(-left // (capacity // size))
+            _fill(by_room, (), by_room[capacity][()], capacity, size, left)
+    return [x for held in by_room.values() for x in held.items()]
+
+
+def _fill(by_room: dict[int, Counter], held: tuple[int, ...], times: int, room: int, size: int,
+          left: int) -> int:
+    """Fills equal sequences one after another with up to ``left`` pieces of one size; returns how
+    many pieces found a place."""
+    each = room // size
+    full, part = min(times, left // each), 0
+    if full < times:
+        part = left - full * each
+    for pieces, n in ((each, full), (part, 1)):
+        if pieces and n:
+            by_room[room][held] -= n
+            by_room.setdefault(room - pieces * size, Counter())[held + (size,) * pieces] += n
+    by_room[room] = +by_room[room]
+    return full * each + part
 
 
 def branch_and_bound(sizes: list[int], capacity: int, nodes: int = SEARCH_NODES) -> list[tuple[int, ...]]:
     """The fewest bins for a short list of pieces: fillings around the largest piece, least waste
     first. A branch ends when its waste rules out beating the best packing so far."""
-    best = [best_fit(sizes, capacity)]
+    best = [[x for x, times in best_fit(Counter(sizes), capacity) for _ in range(times)]]
     total, steps = sum(sizes), [nodes]
 
     def search(counts: Counter, done: list[tuple[int, ...]], waste: int) -> None:
@@ -165,10 +193,21 @@ def branch_and_bound(sizes: list[int], capacity: int, nodes: int = SEARCH_NODES)
 
 def complete_bins(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """A packing of counted piece lengths: (piece lengths of a sequence, number of such
-    sequences)."""
+    sequences). It never needs more sequences than best fit: after every step, the sequences so
+    far and a best fit of what is left are kept if they are fewer than the best packing yet."""
     left = Counter({k: n for k, n in counts.items() if n})
-    packing = []
-    while left.total() > LAST_PIECES:
+    least = -(-sum(k * n for k, n in left.items()) // capacity)
+    packing: list[tuple[tuple[int, ...], int]] = []
+    done, best, fewest = 0, [], float("inf")
+
+    def keep(rest: list[tuple[tuple[int, ...], int]]) -> None:
+        nonlocal best, fewest
+        number = done + sum(times for _, times in rest)
+        if number < fewest:
+            best, fewest = packing + rest, number
+
+    keep(best_fit(left, capacity))
+    while left.total() > LAST_PIECES and fewest > least:
         largest = max(left)
         room = capacity - largest
         rest = left - Counter([largest])
@@ -180,8 +219,12 @@ def complete_bins(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int
         taken = Counter((largest, *filling))
         times = min(left[k] // n for k, n in taken.items())
         packing.append(((largest, *filling), times))
+        done += times
         left -= Counter({k: n * times for k, n in taken.items()})
-    return packing + [(x, 1) for x in branch_and_bound(list(left.elements()), capacity)]
+        keep(best_fit(left, capacity))
+    if fewest > least:
+        keep([(x, 1) for x in branch_and_bound(list(left.elements()), capacity)])
+    return best
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2,

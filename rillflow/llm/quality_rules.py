@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.common import find_package_in_workers, saved, window_hashes, word_hashes
+from rillflow.llm.common import find_package_in_workers, saved, window_hashes, word_hashes, unused_name
 from rillflow.sources.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -174,13 +174,15 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 def keep_good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                         text_col: str = "text", stratum_col: str = "lang",
                         good_col: str = "quality") -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps, with their columns as they were."""
+    """The rows of ``docs`` that ``judge_quality`` keeps, with their columns as they were.
+
+    NULL and empty texts fail and go; rows that repeat an id are judged one by one."""
     find_package_in_workers(docs)
     measured = docs.select(F.col(id_col).alias("id"), F.col(stratum_col).alias("stratum"),
                            text_metrics(F.col(text_col)).alias("m"))
     cutoffs = certified_cutoffs(measured, labels.select(
         F.col(id_col).alias("id"), F.col(good_col).alias("good")))
-    own = "_metrics"
+    own = unused_name(docs, "_metrics")
     failed, kept = verdict(cutoffs, F.col(stratum_col), own)
     return docs.withColumn(own, text_metrics(F.col(text_col))).where(kept).drop(own)
 

@@ -100,8 +100,9 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0)
                          .cast("binary").alias("payload"))
     keys = saved(ready.select("page_id", F.length("payload").cast("long").alias("size"),
                               digests(F.col("payload")).alias("digest")), "archives")
-    holders = keys.where(F.col("size") >= least_revisit_bytes).groupBy("digest").agg(
-        F.max("page_id").alias("holder"))
+    # Written first, so that Spark can split the join for a payload that many pages share.
+    holders = saved(keys.where(F.col("size") >= least_revisit_bytes).groupBy("digest").agg(
+        F.max("page_id").alias("holder")), "archives")
     roles = keys.join(holders, "digest", "left").select(
         "page_id", "size", "digest",
         F.when((F.col("size") >= least_revisit_bytes) & (F.col("holder") != F.col("page_id")),

@@ -63,6 +63,7 @@ def test_quality_figures(spark):
         assert (got[i].n_words, got[i].word_chars, got[i].n_repeat_words) == (
             len(words), sum(map(len, words)), len(inside))
         assert (got[i].base_failed, got[i].kept) == (failed, not failed)
+    docs = docs.withColumn("_metrics", docs.n)
     kept = keep_good_documents(docs, labels)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i in got if got[i].kept}
@@ -154,7 +155,8 @@ def test_archives_give_pages_back(spark, tmp_path):
 def test_packed_tokens_are_those_of_the_tokenizer(spark):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(tokenizer_path().replace(".tiktoken", ".json"))
-    texts = reference.made_up_texts(6) + ["a  b", "a \n b", " x", "x ", "it's\n\n ok", "don't  "]
+    texts = reference.made_up_texts(6) + ["a  b", "a \n b", " x", "x ", "it's\n\n ok", "don't  ",
+                                         "one <|endoftext|> two<|endoftext|>\n", "<|endoftext|"]
     rows = pack_documents(reference.documents(spark, texts), tokenizer_path(), capacity=64).collect()
     pieces, sequences = {}, {}
     for r in rows:
@@ -194,5 +196,33 @@ def test_bin_completion_beats_best_fit():
     packing = complete_bins({x: many.count(x) for x in set(many)}, 100)
     used = [x for lengths, times in packing for x in lengths * times]
     assert sorted(used) == sorted(many) and all(sum(x) <= 100 for x, _ in packing)
-    assert sum(times for _, times in packing) <= min(len(best_fit(many, 100)),
-                                                     least_bins(many, 100) + 1)
+    assert sum(times for _, times in packing) <= least_bins(many, 100) + 1
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_packing_is_never_worse_than_best_fit(seed):
+    draw = random.Random(seed)
+    sizes = [min(100, int(draw.lognormvariate(3.5, 0.8)) + 1) for _ in range(400)]
+    bins: list[int] = []
+    for size in sorted(sizes, reverse=True):
+        fullest = max((b for b in bins if b + size <= 100), default=None)
+        if fullest is not None:
+            bins.remove(fullest)
+        bins.append((fullest or 0) + size)
+    counts = {x: sizes.count(x) for x in set(sizes)}
+    assert sum(times for _, times in best_fit(counts, 100)) == len(bins)
+    packing = complete_bins(counts, 100)
+    assert sorted(x for lengths, times in packing for x in lengths * times) == sorted(sizes)
+    assert all(sum(x) <= 100 for x, _ in packing)
+    assert sum(times for _, times in packing) <= len(bins)
+
+
+def test_empty_tables(spark, tmp_path):
+    none = reference.documents(spark, ["x"]).where("false")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert scan_licenses(none).count() == 0
+    assert judge_quality(none, labels).count() == 0
+    assert keep_good_documents(none, labels).count() == 0
+    assert pack_documents(none, tokenizer_path()).count() == 0
+    assert write_archives(pages, str(tmp_path)).count() == 0
