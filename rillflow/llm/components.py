@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of node numbers, in either order; loops and repeats do no harm.
     Large-star and small-star steps alternate until nothing changes, a number of rounds that
     grows with the logarithm of the graph. A hub's edges are reduced to a minimum before the
-    shuffle and its join side can be split, so no task holds them all.
+    shuffle, but meet that minimum again in one task, as rows of two numbers.
     """
     x, y = edges.columns
     now = saved(edges.where(F.col(x) != F.col(y)).select(

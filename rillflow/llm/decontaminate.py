@@ -38,7 +38,7 @@ def _prefixes(docs: DataFrame, windows: DataFrame, width: int) -> DataFrame:
     own = with_grams(windows.withColumn("words", F.col("window")), width).where(
         F.col(grams[-1]).isNotNull()).drop("words")
     known = small(own.select(*grams).distinct(), BROADCAST_ROWS)
-    counts = with_grams(docs.select("words"), width).join(known, grams).groupBy(*grams).agg(
+    counts = with_grams(docs.select("words"), width).drop("words").join(known, grams).groupBy(*grams).agg(
         F.count("*").alias("times"))
     # A shingle that no document has rules its window out, so the inner join drops nothing.
     counted = own.join(counts, grams, "left").withColumn("times", F.coalesce("times", F.lit(0)))
@@ -70,25 +70,26 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
         grams = [f"g{i}" for i in range(width)]
         prefixes = saved(_prefixes(ready, windows.where(
             F.least(F.size("window"), F.lit(SHINGLE_WORDS)) == width), width), "decontaminate")
-        start = F.col("pos") - F.col("offset")
-        placed = with_grams(ready, width).join(small(prefixes, BROADCAST_ROWS), grams, "left")
-        fits = (start >= 0) & (start + F.size("window") <= F.size("words"))
-        same = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window")
-        # The first position of every document stays, so that clean documents are reported too.
-        hits = placed.select(
-            "id", "pos", F.size("words").cast("long").alias("n_words"),
-            F.when(fits & same, F.struct(start.alias("start"), F.size("window").alias("length")))
-            .alias("hit"), "items").where(
-            F.col("hit").isNotNull() | (F.coalesce("pos", F.lit(0)) == 0)).select(
-            "id", "n_words", "hit", F.when(F.col("hit").isNotNull(), F.col("items")).alias("items"))
-        found = hits if found is None else found.unionByName(hits)
-    covered = F.array_distinct(F.flatten(F.transform(
-        "hits", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1))))
-    ids = F.array_sort(F.transform(F.array_distinct(F.flatten("items")), lambda x: x.cast("string")))
-    result = found.groupBy("id").agg(F.max("n_words").alias("n_words"),
-                                     F.collect_set("hit").alias("hits"),
-                                     F.collect_set("items").alias("items"))
-    result = result.select(F.col("id").alias(id_col), "n_words",
+        places = with_grams(ready, width).drop("words").join(
+            small(prefixes, BROADCAST_ROWS), grams).select(
+            F.col("id").alias("at"), (F.col("pos") - F.col("offset")).alias("start"), "window",
+            "items").where("start >= 0")
+        found = places if found is None else found.unionByName(places)
+    # Only positions went through the joins so far; the words of a text are fetched once here.
+    candidates = saved(found.groupBy("at").agg(F.collect_list(F.struct(
+        "start", "window", "items")).alias("places")), "decontaminate")
+    hits = F.filter("places", lambda x: F.slice(
+        "words", x["start"] + 1, F.size(x["window"])) == x["window"])
+    checked = ready.join(candidates, F.col("id").eqNullSafe(F.col("at")), "left").select(
+        "id", F.size("words").cast("long").alias("n_words"),
+        F.coalesce(hits, F.array()).alias("hits"))
+    merged = checked.groupBy("id").agg(F.max("n_words").alias("n_words"),
+                                       F.flatten(F.collect_list("hits")).alias("hits"))
+    covered = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.sequence(
+        h["start"], h["start"] + F.size(h["window"]) - 1))))
+    ids = F.array_sort(F.transform(F.array_distinct(F.flatten(F.col("hits.items"))),
+                                   lambda x: x.cast("string")))
+    result = merged.select(F.col("id").alias(id_col), "n_words",
                            F.size(covered).cast("long").alias("n_hit"), ids.alias("items"))
     return result.withColumn("contaminated", (F.col("n_hit") > 0)
                              & (20 * F.col("n_hit") >= F.col("n_words")))

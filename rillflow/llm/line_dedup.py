@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.common import saved
+from rillflow.llm.common import saved, unused_name
 from rillflow.sources.tables import read_table
 
 SKETCH_LG_K = 12
@@ -57,14 +57,14 @@ def boilerplate_lines(lines: DataFrame, least_sites: int) -> DataFrame:
 
 
 def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       site_col: str = "source", least_sites: int = 10, least_chars: int = 16,
+                       site_col: str = "source", least_sites: int = 10, least_chars: int = 1,
                        count_col: str | None = None) -> DataFrame:
     """Removes boilerplate lines from every text, except in the document with the smallest id
     that has them, so that one copy stays in the corpus. Boilerplate is what at least
     ``least_sites`` sites show; equal texts count once, on the site of the smallest id.
 
-    Lines end at newlines and are compared without surrounding spaces; those shorter than
-    ``least_chars`` are never removed. All rows and columns of ``docs`` stay; ``count_col`` names
+    Lines end at newlines and are compared without surrounding spaces. Blank lines are never
+    removed, nor are those shorter than ``least_chars``. All rows and columns of ``docs`` stay; ``count_col`` names
     an additional column for the number of removed lines. Texts without removed lines come back
     unchanged, NULL included. Rows with a NULL id are left as they are; a NULL site counts as no
     site; rows that repeat an id lose the same lines.
@@ -73,10 +73,11 @@ def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         F.col(site_col).alias("site"))
     lines = _lines(ready, least_chars)
     found = saved(boilerplate_lines(lines, least_sites), "line-dedup")
+    own_id, own_places = unused_name(docs, "_id"), unused_name(docs, "_places")
     places = lines.join(found, "line").where(F.col("id") > F.col("first")).groupBy(
-        F.col("id").alias("_id")).agg(F.collect_set("pos").alias("_places"))
-    joined = docs.join(places, F.col(id_col) == F.col("_id"), "left")
-    removed = F.col("_places")
+        F.col("id").alias(own_id)).agg(F.collect_set("pos").alias(own_places))
+    joined = docs.join(places, F.col(id_col) == F.col(own_id), "left")
+    removed = F.col(own_places)
     kept = F.transform(F.filter(F.transform(F.split(text_col, "\n"), lambda x, i: F.struct(
         x.alias("line"), i.alias("pos"))), lambda x: ~F.array_contains(removed, x["pos"])),
         lambda x: x["line"])
@@ -84,7 +85,7 @@ def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.array_join(kept, "\n")))
     if count_col:
         result = result.withColumn(count_col, F.coalesce(F.size(removed), F.lit(0)))
-    return result.drop("_id", "_places")
+    return result.drop(own_id, own_places)
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,9 @@ def with_grams(docs: DataFrame, width: int) -> DataFrame:
     return spread.select(*docs.columns, "pos", "gram.*")
 
 
-def small(df: DataFrame, most_rows: int) -> DataFrame:
-    """Marks a table for broadcast if it is counted to have no more than ``most_rows`` rows;
-    beyond that Spark joins it by a shuffle."""
-    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+def small(df: DataFrame, most_rows: int, most_bytes: int = 64 << 20) -> DataFrame:
+    """Marks a table for broadcast if it is counted to have no more than ``most_rows`` rows and
+    ``most_bytes`` bytes of content; beyond that Spark joins it by a shuffle."""
+    found = df.limit(most_rows + 1).select(F.length(F.to_json(F.struct("*"))).alias("n")).agg(
+        F.count("*").alias("rows"), F.coalesce(F.sum("n"), F.lit(0)).alias("bytes")).first()
+    return F.broadcast(df) if found.rows <= most_rows and found.bytes <= most_bytes else df

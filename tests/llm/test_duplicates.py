@@ -94,6 +94,32 @@ def test_every_line_of_a_notice_goes(spark, copies):
     assert got == {i: t if i == 0 else t.split("\n")[0] + "\n" for i, t in enumerate(texts)}
 
 
+def test_short_lines_and_columns_of_the_same_name(spark):
+    texts = [f"own line number {i} here\n\nShare" for i in range(12)]
+    docs = reference.documents(spark, texts).selectExpr("*", "n as _ID", "n as _places")
+    result = remove_boilerplate(docs)
+    assert result.columns == docs.columns
+    assert {r.doc_id: (r.text, r["_places"]) for r in result.collect()} == {
+        i: (t if i == 0 else t.removesuffix("\nShare"), i) for i, t in enumerate(texts)}
+
+
+def test_long_text_against_a_benchmark_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("rillflow.llm.decontaminate.BROADCAST_ROWS", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        words = [f"w{i % 70_001}" for i in range(200_000)]
+        docs = spark.createDataFrame([(1, " ".join(words)), (2, "w1 w2"), (None, "w5 w6")],
+                                     "doc_id long, text string")
+        items = spark.createDataFrame([(7, " ".join(words[100:120])), (8, "w5 w6")],
+                                      "item_id long, text string")
+        got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in
+               find_contamination(docs, items).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == {1: (200_000, 66, ["7", "8"]), 2: (2, 0, []), None: (2, 2, ["8"])}
+
+
 def test_empty_tables(spark):
     none = reference.documents(spark, ["x"]).where("false")
     items = spark.createDataFrame([], "item_id long, text string")
