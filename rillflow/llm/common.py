@@ -21,11 +21,25 @@ MIX_B = np.uint64(0xC2B2AE3D27D4EB4F)
 REMEMBERED_WORDS = 400_000
 
 
+# Lets Spark delete a job's shuffle files when the job ends, not when the session's memory fills.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """The rows written as Parquet under the shared checkpoint folder and read back: the plan
-    behind them is cut, and a lost executor costs a read, not a recomputation."""
+    behind them is cut, and a lost executor costs a read, not a recomputation. The shuffle files
+    of the job go at once, as nothing reads them again."""
     path = new_job_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    settings = df.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP, None)
+    settings.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            settings.unset(SHUFFLE_CLEANUP)
+        else:
+            settings.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
