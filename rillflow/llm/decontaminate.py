@@ -70,12 +70,18 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
         grams = [f"g{i}" for i in range(width)]
         prefixes = saved(_prefixes(ready, windows.where(
             F.least(F.size("window"), F.lit(SHINGLE_WORDS)) == width), width), "decontaminate")
-        places = with_grams(ready, width).drop("words").join(
-            small(prefixes, BROADCAST_ROWS), grams).select(
-            F.col("id").alias("at"), (F.col("pos") - F.col("offset")).alias("start"), "window",
-            "items").where("start >= 0")
+        side = small(prefixes, BROADCAST_ROWS)
+        places = with_grams(ready, width)
+        start = F.col("pos") - F.col("offset")
+        if side is prefixes:
+            # The positions will be shuffled, so the word lists stay behind.
+            places = places.drop("words").join(side, grams).where(start >= 0)
+        else:
+            places = places.join(side, grams).where((start >= 0) & (F.slice(
+                "words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window")))
+        places = places.select(F.col("id").alias("at"), start.alias("start"), "window", "items")
         found = places if found is None else found.unionByName(places)
-    # Only positions went through the joins so far; the words of a text are fetched once here.
+    # Every place is checked word by word here, where each text is read once.
     candidates = saved(found.groupBy("at").agg(F.collect_list(F.struct(
         "start", "window", "items")).alias("places")), "decontaminate")
     hits = F.filter("places", lambda x: F.slice(
