@@ -193,8 +193,9 @@ def branch_and_bound(sizes: list[int], capacity: int, nodes: int = SEARCH_NODES)
 
 def complete_bins(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """A packing of counted piece lengths: (piece lengths of a sequence, number of such
-    sequences). It never needs more sequences than best fit: after every step, the sequences so
-    far and a best fit of what is left are kept if they are fewer than the best packing yet."""
+    sequences). It never needs more sequences than best fit: whenever a twentieth of the pieces
+    left is gone, the sequences so far and a best fit of the rest are kept if they are fewer than
+    the best packing yet."""
     left = Counter({k: n for k, n in counts.items() if n})
     least = -(-sum(k * n for k, n in left.items()) // capacity)
     packing: list[tuple[tuple[int, ...], int]] = []
@@ -207,6 +208,7 @@ def complete_bins(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int
             best, fewest = packing + rest, number
 
     keep(best_fit(left, capacity))
+    compared = left.total()
     while left.total() > LAST_PIECES and fewest > least:
         largest = max(left)
         room = capacity - largest
@@ -221,7 +223,9 @@ def complete_bins(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int
         packing.append(((largest, *filling), times))
         done += times
         left -= Counter({k: n * times for k, n in taken.items()})
-        keep(best_fit(left, capacity))
+        if left.total() <= 0.95 * compared:
+            compared = left.total()
+            keep(best_fit(left, capacity))
     if fewest > least:
         keep([(x, 1) for x in branch_and_bound(list(left.elements()), capacity)])
     return best
