@@ -25,11 +25,12 @@ REMEMBERED_WORDS = 400_000
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
+def saved(df: DataFrame, job: str, folder: str | None = None) -> DataFrame:
     """The rows written as Parquet under the shared checkpoint folder and read back: the plan
     behind them is cut, and a lost executor costs a read, not a recomputation. The shuffle files
-    of the job go at once, as nothing reads them again."""
-    path = new_job_dir(df.sparkSession, job)
+    of the job go at once, as nothing reads them again. A caller that removes the table after its
+    last use names a new ``folder`` for it."""
+    path = folder or new_job_dir(df.sparkSession, job)
     settings = df.sparkSession.conf
     before = settings.get(SHUFFLE_CLEANUP, None)
     settings.set(SHUFFLE_CLEANUP, "true")

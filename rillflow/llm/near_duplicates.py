@@ -27,7 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.common import map_arrow, mixed, remove_folder, saved, shingle_set
+from rillflow.llm.common import (find_package_in_workers, map_arrow, mixed, remove_folder, saved,
+                                 shingle_set)
 from rillflow.llm.components import connected_components
 from rillflow.session import new_job_dir
 from rillflow.sources.tables import read_table
@@ -38,6 +39,12 @@ PARITY_BITS = 2048
 # Each size band ends at this many times its start.
 BAND_GROWTH = 1.4
 
+# Sets whose common tokens are combined before a shuffle.
+COMBINED_ROWS = 1000
+
+# Tokens that one task counts.
+COUNTED_TOKENS = 1_000_000
+
 
 @lru_cache
 def _bands(percent: int) -> tuple[list[int], list[int], list[int]]:
@@ -195,6 +202,39 @@ def _leaders(shared: DataFrame) -> DataFrame:
         F.col("node").alias("a"), F.col("top.node").alias("b")).where("a <> b").distinct()
 
 
+def _held_alone(members: DataFrame) -> DataFrame:
+    """Per row of ``members`` (place, alone): how many tokens of its set no other set of its group
+    holds.
+
+    A token of a group is one 64-bit hash of both. Should two of them ever be equal, a token counts
+    as shared, which only makes the count smaller. Tokens that several of some neighbouring rows
+    hold are reduced to one row without a place before the shuffle. Each part of the shuffle holds
+    so few tokens that they are counted in memory."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, COMBINED_ROWS):
+                group, place, tokens = batch.slice(start, COMBINED_ROWS).columns
+                sizes = np.diff(tokens.offsets.to_numpy())
+                salt = np.repeat(mixed(group.to_numpy().view(np.uint64)), sizes)
+                keys, first, holders = np.unique(
+                    mixed(tokens.flatten().to_numpy().view(np.uint64) ^ salt),
+                    return_index=True, return_counts=True)
+                # In the order of the sets, whose places then take little room in the shuffle.
+                order = np.argsort(first)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[order].view(np.int64)),
+                     pa.array(np.repeat(place.to_numpy(), sizes)[first[order]],
+                              mask=holders[order] > 1)], ["token", "place"])
+
+    find_package_in_workers(members)
+    held = members.select("group", "place", "tokens").mapInArrow(rows, "token long, place long")
+    total = members.agg(F.sum("n")).first()[0] or 0
+    return held.repartition(1 + total // COUNTED_TOKENS, "token").groupBy("token").agg(
+        F.count("*").alias("rows"), F.max("place").alias("place")).where(
+        "rows = 1 AND place IS NOT NULL").groupBy("place").agg(F.count("*").alias("alone"))
+
+
 def _band(size: Column) -> Column:
     """Sizes within about 2% of each other."""
     return F.floor(F.log(size.cast("double")) * 50)
@@ -210,17 +250,17 @@ def _across(stars: DataFrame, tokens: DataFrame, components: DataFrame,
         F.min("component").alias("least"), F.max("component").alias("most")).where(
         "least <> most").select("group")
     weight = placed.groupBy("component").agg(F.count("*").alias("weight"))
+    spark = tokens.sparkSession
+    folder = new_job_dir(spark, "near-duplicates")
     members = saved(placed.join(split, "group").join(weight, "component").join(
-            tokens.select("node", "tokens", "bits"), "node"),
-                    "near-duplicates")
-    matrix = members.select("group", "node", F.explode("tokens").alias("token")).groupBy(
-        "group", "token").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-    alone = matrix.where("holders = 1").groupBy("node").agg(F.count("*").alias("alone"))
-    known = saved(members.join(alone, "node", "left").select(
-        "node", "group", F.struct("weight", "component").alias("rank"),
-        F.size("tokens").cast("long").alias("n"), F.coalesce("alone", F.lit(0)).alias("alone"),
-        "bits"),
+        tokens.select("node", "tokens", "n", "bits"), "node").withColumn(
+        "place", F.monotonically_increasing_id()), "near-duplicates", folder)
+    known = saved(members.join(_held_alone(members), "place", "left").select(
+        "node", "group", F.struct("weight", "component").alias("rank"), "n",
+        F.coalesce("alone", F.lit(0)).alias("alone"), "bits"),
         "near-duplicates").withColumn("band", _band(F.col("n")))
+    # The sets of the members are a second copy, and only the matrix needed them.
+    remove_folder(spark, folder)
     # A partner's size s: at most n - alone tokens are common, at least s + alone are in either.
     least = F.ceil(F.col("n") * percent / 100)
     most = F.floor((F.col("n") - F.col("alone")) * 100 / percent) - F.col("alone")
@@ -270,12 +310,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     stars = saved(_leaders(shared), "near-duplicates")
     some = sets.join(shared.select("node").distinct(), "node").groupBy("node").agg(
         F.min("id").alias("id"))
+    sets_of_tokens = new_job_dir(spark, "near-duplicates")
     tokens = saved(_tokens(ready.join(some.select("id"), "id").select("text"), shingle_words),
-                   "near-duplicates")
+                   "near-duplicates", sets_of_tokens)
     links = saved(_linked(stars, tokens, percent), "near-duplicates")
     components = connected_components(links)
     more = saved(_linked(_across(stars, tokens, components, percent), tokens, percent),
                  "near-duplicates")
+    remove_folder(spark, sets_of_tokens)
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
     placed = saved(_with_component(sets.select("id", "n", "node"), components),

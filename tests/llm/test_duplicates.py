@@ -1,14 +1,18 @@
 """Near duplicates, repeated passages, boilerplate lines and benchmark passages against plain
 versions over all pairs or all positions."""
 
+import pathlib
+import random
+
 import pytest
 
-from rillflow.llm import repeated_passages
+from rillflow.llm import near_duplicates, repeated_passages
 from rillflow.llm.components import connected_components
 from rillflow.llm.decontaminate import find_contamination
 from rillflow.llm.line_dedup import remove_boilerplate
 from rillflow.llm.near_duplicates import _held_by_several, similar_groups
 from rillflow.llm.repeated_passages import remove_repeats
+from rillflow.session import work_root
 from tests.conftest import spark
 from tests.llm import reference
 
@@ -128,3 +132,35 @@ def test_empty_tables(spark):
     assert remove_boilerplate(none).count() == 0
     assert find_contamination(none, items).count() == 0
     assert find_contamination(reference.documents(spark, ["x y"]), items).first().n_words == 2
+
+
+def test_tokens_held_alone_in_a_group(spark, monkeypatch):
+    """A token counts for the only set of its group that holds it, however rows are cut."""
+    draw = random.Random(5)
+    sets = [(i % 3, 10 * i, sorted(draw.sample(range(-40, 40), draw.randrange(1, 12))))
+            for i in range(30)]
+    want = {}
+    for group, place, tokens in sets:
+        others = {t for g, p, x in sets if g == group and p != place for t in x}
+        want[place] = len(set(tokens) - others)
+    members = spark.createDataFrame([(g, p, x, len(x)) for g, p, x in sets],
+                                    "group long, place long, tokens array<long>, n long")
+    for combined, counted in ((1000, 1_000_000), (2, 7)):
+        monkeypatch.setattr(near_duplicates, "COMBINED_ROWS", combined)
+        monkeypatch.setattr(near_duplicates, "COUNTED_TOKENS", counted)
+        got = {r.place: r.alone for r in near_duplicates._held_alone(members).collect()}
+        assert got == {p: n for p, n in want.items() if n}
+
+
+def test_token_sets_are_removed_after_the_search(spark):
+    """The tables with whole token sets do not stay on disk; those behind the result do."""
+    root = pathlib.Path(work_root(spark).removeprefix("file:")) / "rillflow" / "near-duplicates"
+    before = set(root.glob("*"))
+    words = [f"w{i}" for i in range(120)]
+    texts = [" ".join(words), " ".join([*words[:-1], "x"]), " ".join(words[:70] + ["y"] * 50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.similar_groups(docs)
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == [0, 0, 2]
+    new = set(root.glob("*")) - before
+    assert new
+    assert not [x for x in new if "tokens" in spark.read.parquet(str(x)).columns]
