@@ -17,10 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions import times
+from rillflow.session import input_bytes, shuffle_partitions
 
 SPAN_SECONDS = 3600
 SLICES = 60
 
+# Input file bytes per task. Each event becomes some four rows, which windows hold in memory.
+TASK_BYTES = 2 << 20
+
 
 def recent_totals(events: DataFrame, key: str, time: str, amount: str, value: str,
                   span_seconds: int = SPAN_SECONDS, slices: int = SLICES) -> DataFrame:
@@ -32,13 +36,17 @@ def recent_totals(events: DataFrame, key: str, time: str, amount: str, value: st
     if span % slices:
         raise ValueError("the span must divide into whole microseconds per slice")
     width = span // slices
+    # More input makes more tasks, not larger ones.
+    size = input_bytes(events)
+    tasks = 1 + size // TASK_BYTES if size else shuffle_partitions(events.sparkSession)
     staged = events.withColumn("_t", times.epoch_micros(F.col(time)))
     plain = staged.select(F.col(key).alias("_key"), "_t", F.col(amount).cast("double").alias("_a"),
                           F.col(value).alias("_v"))
 
     # A value comes into view at an event and leaves it after the last event within reach.
     seen = Window.partitionBy("_key", "_v").orderBy("_t")
-    times_of_values = plain.where(F.col("_v").isNotNull()).select("_key", "_v", "_t").distinct()
+    times_of_values = plain.where(F.col("_v").isNotNull()).select("_key", "_v", "_t").repartition(
+        tasks, "_key", "_v").distinct()
     comes = F.coalesce(F.col("_t") - F.lag("_t").over(seen) > span, F.lit(True))
     goes = F.coalesce(F.lead("_t").over(seen) - F.col("_t") > span, F.lit(True))
     views = times_of_values.select("_key", "_t", comes.alias("_comes"), goes.alias("_goes")).select(
@@ -46,8 +54,9 @@ def recent_totals(events: DataFrame, key: str, time: str, amount: str, value: st
             F.when(F.col("_comes"), F.struct(F.col("_t").alias("t"), F.lit(0).alias("late"),
                                              F.lit(1).alias("n"))),
             F.when(F.col("_goes"), F.struct((F.col("_t") + span).alias("t"), F.lit(1).alias("late"),
-                                            F.lit(-1).alias("n")))))).alias("_e")).groupBy(
-        "_key", "_e.t", "_e.late").agg(F.sum("_e.n").alias("_n"))
+                                            F.lit(-1).alias("n")))))).alias("_e")).select(
+        "_key", "_e.*").repartition(tasks, "_key", "t").groupBy("_key", "t", "late").agg(
+        F.sum("n").alias("_n"))
 
     # Per slice: its own totals, those of the whole slices before it, and the values in view.
     slice_of = lambda t: ((t - F.pmod(t, F.lit(width))) / width).cast("long")
@@ -55,7 +64,8 @@ def recent_totals(events: DataFrame, key: str, time: str, amount: str, value: st
                              F.lit(0).alias("_n")).unionByName(
         views.select("_key", slice_of(F.col("t")).alias("_s"), F.lit(0).alias("_c"),
                      F.lit(None).cast("double").alias("_a"), "_n")).groupBy("_key", "_s").agg(
-        F.sum("_c").alias("_c"), F.sum("_a").alias("_a"), F.sum("_n").alias("_n"))
+        F.sum("_c").alias("_c"), F.sum("_a").alias("_a"), F.sum("_n").alias("_n")).repartition(
+        tasks, "_key")
     along = Window.partitionBy("_key").orderBy("_s")
     whole = along.rangeBetween(-(slices - 1), -1)
     before = per_slice.select(
@@ -75,7 +85,7 @@ def recent_totals(events: DataFrame, key: str, time: str, amount: str, value: st
     shown = views.select("_key", slice_of(F.col("t")).alias("_s"), F.lit(3).alias("_kind"),
                          F.col("t").alias("_t"), F.col("late").alias("_late"), "_n")
     every = rows.unionByName(moved, True).unionByName(shown, True).unionByName(
-        before.drop("_own").withColumn("_kind", F.lit(0)), True)
+        before.drop("_own").withColumn("_kind", F.lit(0)), True).repartition(tasks, "_key", "_s")
 
     one = Window.partitionBy("_key", "_s")
     place = F.col("_t") * 2 + F.coalesce("_late", F.lit(0))

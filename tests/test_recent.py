@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from rillflow.operators import cdc, rolling
+from rillflow.operators import cdc, recent, rolling
 from rillflow.operators.recent import recent_totals
 from rillflow.plans import payments
 from tests.conftest import data_folder
@@ -43,6 +43,20 @@ def test_recent_totals_count_both_ends(spark, slices):
     assert len(got) == len(rows)
 
 
+def test_recent_totals_use_more_tasks_for_more_input(spark, scratch, monkeypatch):
+    """The number of tasks follows the size of the files, so that none has to hold more rows."""
+    start = dt.datetime(2026, 1, 1)
+    rows = [(i, f"k{i % 40}", start + dt.timedelta(minutes=i), 1.0, "x") for i in range(4000)]
+    spark.createDataFrame(rows, "id int, key string, at timestamp_ntz, amount double, value string"
+                          ).coalesce(1).write.parquet(f"{scratch}/events")
+    events = spark.read.parquet(f"{scratch}/events")
+    monkeypatch.setattr(recent, "TASK_BYTES", 1000, raising=False)
+    got = recent_totals(events, "key", "at", "amount", "value")
+    assert got.rdd.getNumPartitions() > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Events of a key are 40 minutes apart, so all but the first have one other in their hour.
+    assert got.groupBy("recent_count").count().orderBy("recent_count").collect() == [(1, 40), (2, 3960)]
+
+
 def test_key_churn_of_a_hot_key(spark, monkeypatch):
     """A key cut into ranges goes through the same states, and each event counts by the state
     before it."""
