payment_velocity: total an hour of payments after one shuffle

Symptom: payment_velocity moved a user's payments through the network many times over, far more than the table holds.
Evidence: on 565,600 payments (0.01 GB) it wrote 169 MB and read 302 MB of shuffle data and took 2643 task seconds a GB; the plan had 12 exchanges and 15 sorts, because distinct merchants, slice totals and final windows each dealt the payments anew.
Fix: each payment is sent to its own hour and to the next one that reaches back to it. One exchange by user and hour then holds all that the three totals need, and they are running totals inside that hour.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 656 -> 383 s, shuffle 1.83 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 268 -> 126 MB; at 6 GB of input CPU 2799 -> 1144 s, shuffle 11.61 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.80 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 663 -> 341 s, shuffle 1.65 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 126 MB.

@@ -1,14 +1,14 @@
 """What the same key did in a span of time up to each event: how often, how much, with how many.
 
 A sliding window over a busy key would add up a whole span for every event, and hold all events of
-the key in one task. Here time is cut into slices. The span before an event is the end of its oldest
-slice, some whole slices, and the beginning of the slice that holds the event. Each of the three is
-a running total or a sum per slice, so the work grows with the events alone, a task needs only one
-slice of a key, and no total is ever subtracted from another (which would lose small amounts next to
-large ones).
+the key in one task. Here time is cut into slices, and each event is also sent to the later slices
+that reach back to it. A slice of a key then holds all that its own events need, whichever task it is
+in. Inside a slice everything is a running total, so the work grows with the events alone. Counts are
+differences of two running totals; amounts never are, as that would lose small amounts next to large
+ones.
 
-Distinct values are counted by the times at which they come into view and leave it: a value that is
-seen again within the span stays in view.
+Distinct values are counted by when they come into view and leave it: a value that is seen again
+within the span stays in view.
 """
 
 from __future__ import annotations
@@ -20,9 +20,10 @@ from rillflow.functions import times
 from rillflow.session import input_bytes, shuffle_partitions
 
 SPAN_SECONDS = 3600
-SLICES = 60
+# Slices per span. Each event is sent to its own slice and to this many later ones.
+SLICES = 1
 
-# Input file bytes per task. Each event becomes some four rows, which windows hold in memory.
+# Input file bytes per task. Each event becomes some two rows, which windows hold in memory.
 TASK_BYTES = 2 << 20
 
 
@@ -39,68 +40,33 @@ def recent_totals(events: DataFrame, key: str, time: str, amount: str, value: st
     # More input makes more tasks, not larger ones.
     size = input_bytes(events)
     tasks = 1 + size // TASK_BYTES if size else shuffle_partitions(events.sparkSession)
-    staged = events.withColumn("_t", times.epoch_micros(F.col(time)))
-    plain = staged.select(F.col(key).alias("_key"), "_t", F.col(amount).cast("double").alias("_a"),
-                          F.col(value).alias("_v"))
 
-    # A value comes into view at an event and leaves it after the last event within reach.
-    seen = Window.partitionBy("_key", "_v").orderBy("_t")
-    times_of_values = plain.where(F.col("_v").isNotNull()).select("_key", "_v", "_t").repartition(
-        tasks, "_key", "_v").distinct()
-    comes = F.coalesce(F.col("_t") - F.lag("_t").over(seen) > span, F.lit(True))
-    goes = F.coalesce(F.lead("_t").over(seen) - F.col("_t") > span, F.lit(True))
-    views = times_of_values.select("_key", "_t", comes.alias("_comes"), goes.alias("_goes")).select(
-        "_key", F.explode(F.array_compact(F.array(
-            F.when(F.col("_comes"), F.struct(F.col("_t").alias("t"), F.lit(0).alias("late"),
-                                             F.lit(1).alias("n"))),
-            F.when(F.col("_goes"), F.struct((F.col("_t") + span).alias("t"), F.lit(1).alias("late"),
-                                            F.lit(-1).alias("n")))))).alias("_e")).select(
-        "_key", "_e.*").repartition(tasks, "_key", "t").groupBy("_key", "t", "late").agg(
-        F.sum("n").alias("_n"))
-
-    # Per slice: its own totals, those of the whole slices before it, and the values in view.
-    slice_of = lambda t: ((t - F.pmod(t, F.lit(width))) / width).cast("long")
-    per_slice = plain.select("_key", slice_of(F.col("_t")).alias("_s"), F.lit(1).alias("_c"), "_a",
-                             F.lit(0).alias("_n")).unionByName(
-        views.select("_key", slice_of(F.col("t")).alias("_s"), F.lit(0).alias("_c"),
-                     F.lit(None).cast("double").alias("_a"), "_n")).groupBy("_key", "_s").agg(
-        F.sum("_c").alias("_c"), F.sum("_a").alias("_a"), F.sum("_n").alias("_n")).repartition(
-        tasks, "_key")
-    along = Window.partitionBy("_key").orderBy("_s")
-    whole = along.rangeBetween(-(slices - 1), -1)
-    before = per_slice.select(
-        "_key", "_s", F.col("_c").alias("_own"), F.sum("_c").over(whole).alias("_mid_c"),
-        F.sum("_a").over(whole).alias("_mid_a"),
-        F.sum("_n").over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("_in_view")).where(
-        "_own > 0")
+    t = times.epoch_micros(F.col(time))
+    own_slice = ((t - F.pmod(t, F.lit(width))) / width).cast("long")
+    own = F.col("_slice") == own_slice
+    # Later slices need only what is added up there.
+    needed = {key, time, amount, value}
+    sliced = events.withColumn("_slice", F.explode(F.sequence(own_slice, own_slice + slices))).select(
+        "_slice", *[c if c in needed else F.when(own, F.col(c)).alias(c) for c in events.columns]
+    ).repartition(tasks, key, "_slice").withColumns({"_t": t, "_own": own})
 
-    # All rows that one slice of a key needs: its events (kind 1), those of the slice a span ago
-    # moved to where they drop out (2), values that come and go (3) and the totals before it (0).
-    rows = staged.select(F.col(key).alias("_key"), slice_of(F.col("_t")).alias("_s"),
-                         F.lit(1).alias("_kind"), "_t", F.lit(0).alias("_late"),
-                         F.col(amount).cast("double").alias("_a"),
-                         F.struct(*events.columns).alias("_row"))
-    moved = rows.select("_key", (F.col("_s") + slices).alias("_s"), F.lit(2).alias("_kind"),
-                        (F.col("_t") + span).alias("_t"), "_late", "_a")
-    shown = views.select("_key", slice_of(F.col("t")).alias("_s"), F.lit(3).alias("_kind"),
-                         F.col("t").alias("_t"), F.col("late").alias("_late"), "_n")
-    every = rows.unionByName(moved, True).unionByName(shown, True).unionByName(
-        before.drop("_own").withColumn("_kind", F.lit(0)), True).repartition(tasks, "_key", "_s")
+    # A value comes into view at an event and leaves it after the last event within reach.
+    seen = Window.partitionBy(key, "_slice", value).orderBy("_t")
+    known = F.col(value).isNotNull()
+    views = sliced.withColumns({
+        "_comes": known & F.coalesce(F.col("_t") - F.lag("_t").over(seen) > span, F.lit(True)),
+        "_goes": known & F.coalesce(F.lead("_t").over(seen) - F.col("_t") > span, F.lit(True))})
 
-    one = Window.partitionBy("_key", "_s")
-    place = F.col("_t") * 2 + F.coalesce("_late", F.lit(0))
-    up = one.orderBy(place.asc_nulls_first()).rangeBetween(Window.unboundedPreceding, 0)
-    down = one.orderBy(place.desc_nulls_last()).rangeBetween(Window.unboundedPreceding, 0)
-    of = lambda kind, c: F.when(F.col("_kind") == kind, c)
-    add = lambda *parts: F.aggregate(F.array_compact(F.array(*parts)), F.lit(None).cast("double"),
-                                     lambda a, x: F.coalesce(a + x, x))
-    from_before = lambda c: F.max(c).over(one)
-    zero = lambda c: F.coalesce(c, F.lit(0))
-    out = every.select(
-        "_kind", "_row",
-        (F.count(of(1, F.lit(1))).over(up) + F.count(of(2, F.lit(1))).over(down)
-         + zero(from_before("_mid_c"))).alias("recent_count"),
-        add(F.sum(of(1, F.col("_a"))).over(up), from_before("_mid_a"),
-            F.sum(of(2, F.col("_a"))).over(down)).alias("recent_amount"),
-        (zero(from_before("_in_view")) + zero(F.sum("_n").over(up))).alias("recent_values"))
-    return out.where("_kind = 1").select("_row.*", "recent_count", "recent_amount", "recent_values")
+    one = Window.partitionBy(key, "_slice")
+    upto = one.orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
+    out_of_reach = one.orderBy("_t").rangeBetween(Window.unboundedPreceding, -span - 1)
+    # From the latest event back to a span before this one.
+    within_reach = one.orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, span)
+    a = F.col(amount).cast("double")
+    here = F.sum(F.when(F.col("_own"), a)).over(upto)
+    earlier = F.sum(F.when(~F.col("_own"), a)).over(within_reach)
+    return views.withColumns({
+        "recent_count": F.count(F.lit(1)).over(upto) - F.count(F.lit(1)).over(out_of_reach),
+        "recent_amount": F.coalesce(earlier + here, earlier, here),
+        "recent_values": F.count_if("_comes").over(upto) - F.count_if("_goes").over(out_of_reach),
+    }).where("_own").select(*events.columns, "recent_count", "recent_amount", "recent_values")

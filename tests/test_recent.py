@@ -57,6 +57,30 @@ def test_recent_totals_use_more_tasks_for_more_input(spark, scratch, monkeypatch
     assert got.groupBy("recent_count").count().orderBy("recent_count").collect() == [(1, 40), (2, 3960)]
 
 
+def test_recent_totals_move_events_once(spark):
+    """All totals of a slice come from one shuffle of the events."""
+    events = spark.createDataFrame(
+        [(1, "a", dt.datetime(2026, 1, 1), 1.0, "x")],
+        "id int, key string, at timestamp_ntz, amount double, value string")
+    got = recent_totals(events, "key", "at", "amount", "value")
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_recent_totals_of_odd_events(spark):
+    """Repeated events count each time, empty texts are values, and NaN reaches only those who see it."""
+    start = dt.datetime(2026, 1, 1)
+    minutes = lambda n: start + dt.timedelta(minutes=n)
+    schema = "id int, key string, at timestamp_ntz, amount double, value string"
+    rows = [(1, "", minutes(0), 2.0, ""), (1, "", minutes(0), 2.0, ""), (2, "", minutes(30), None, None),
+            (3, "", minutes(61), None, None), (4, "", minutes(100), float("nan"), "x"),
+            (5, "", minutes(161), 1.0, "x")]
+    got = recent_totals(spark.createDataFrame(rows, schema), "key", "at", "amount", "value").collect()
+    assert sorted((r.id, r.recent_count, str(r.recent_amount), r.recent_values) for r in got) == [
+        (1, 2, "4.0", 1), (1, 2, "4.0", 1), (2, 3, "4.0", 1), (3, 2, "None", 0), (4, 2, "nan", 1),
+        (5, 1, "1.0", 1)]
+    assert recent_totals(spark.createDataFrame([], schema), "key", "at", "amount", "value").count() == 0
+
+
 def test_key_churn_of_a_hot_key(spark, monkeypatch):
     """A key cut into ranges goes through the same states, and each event counts by the state
     before it."""
