payment_velocity: drop unused payment columns before the first shuffle

Symptom: payment_velocity shuffled currency, category and status of every payment and used none of them.
Evidence: the latest record of a transaction was picked as a whole row, so Spark could not prune its columns; on 565,600 payments that exchange carried 40 of the 75 MB shuffled.
Fix: final_status takes the columns that a job needs and selects them before it groups by transaction.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 656 -> 383 s, shuffle 1.83 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 268 -> 126 MB; at 6 GB of input CPU 2799 -> 1144 s, shuffle 11.61 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.80 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 663 -> 341 s, shuffle 1.65 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 126 MB.

@@ -20,13 +20,16 @@ def payments(spark: SparkSession, folder: str, columns=None) -> DataFrame:
     return read_records(spark, folder, "payments", columns)
 
 
-def final_status(records: DataFrame) -> DataFrame:
-    """The record of each transaction last in arrival order; records without an id drop.
+def final_status(records: DataFrame, columns=None) -> DataFrame:
+    """The record of each transaction last in arrival order; records without an id drop. With
+    ``columns``, only those are shuffled and returned, beside the id and the arrival order.
 
     Redelivered copies are identical, so the latest record is the same with or without them:
     this runs on the landed rows directly, one partial aggregate and one shuffle."""
-    return analytics.latest_per_key(records.where(F.col("transaction_id").isNotNull()),
-                                    ["transaction_id"], PAYMENT_ORDER)
+    known = records.where(F.col("transaction_id").isNotNull())
+    if columns is not None:
+        known = known.select(*dict.fromkeys(["transaction_id", *columns, *PAYMENT_ORDER]))
+    return analytics.latest_per_key(known, ["transaction_id"], PAYMENT_ORDER)
 
 
 def normalised_currency(c="currency"):
@@ -154,9 +157,9 @@ def user_spend_anomalies(spark: SparkSession, folder: str, threshold: float = 2.
 def payment_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """For each transaction, the same user's payments in the hour up to it: how many, how much and
     at how many merchants. A transaction counts once, by its last record."""
-    known = final_status(read_table(spark, folder, "payments")).where(
-        F.col("ts").isNotNull() & F.col("user_id").isNotNull()).select(
-        "transaction_id", "user_id", "ts", "amount", "merchant")
+    columns = ["transaction_id", "user_id", "ts", "amount", "merchant"]
+    known = final_status(read_table(spark, folder, "payments"), columns).where(
+        F.col("ts").isNotNull() & F.col("user_id").isNotNull()).select(*columns)
     return recent_totals(known, "user_id", "ts", "amount", "merchant").select(
         "transaction_id", "user_id", "ts", F.col("recent_count").alias("payments_1h"),
         F.col("recent_amount").alias("amount_1h"), F.col("recent_values").alias("merchants_1h"))

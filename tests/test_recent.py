@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
@@ -18,6 +19,12 @@ def test_payment_velocity_matches_reference_sql(spark, folder):
     assert_same_rows(payments.payment_velocity(spark, path), path, payments.PAYMENT_VELOCITY_SQL)
 
 
+def test_payment_velocity_shuffles_only_the_columns_it_needs(spark):
+    plan = payments.payment_velocity(spark, data_folder("sf0.001"))._jdf.queryExecution()
+    assert not {"currency", "category", "status"} & set(
+        re.findall(r"\w+", plan.executedPlan().toString()))
+
+
 @pytest.mark.parametrize("slices", [1, 4, 60])
 def test_recent_totals_count_both_ends(spark, slices):
     """Events on the edges of the span and of its slices, at equal times and before 1970."""
