log_service_error_bursts: count each batch of logs once

Symptom: log_service_error_bursts kept whole log records to count errors, counted every batch twice and shuffled four times the size of its table.
Evidence: on 1.7 million logs (0.05 GB) it wrote and read 204 MB of shuffle data and took 762 task seconds a GB, with 15 exchanges, 16 sorts and 3 scans of the cached batch. 131 MB of that was the removal of redelivered records with all their columns.
Fix: the stream selects the columns that windows need before redelivered records are removed. The windows that a batch changed are read from what it has just stored and marked there, instead of being counted again and joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 715 -> 453 s, shuffle 2.04 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 0.75 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 1891 -> 1200 s, shuffle 10.07 -> 4.13 GB, spill 0.34 -> 0.00 GB, read 28.74 -> 4.51 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 537 -> 638 MB; with hot keys, at 1 GB of input CPU 558 -> 490 s, shuffle 2.04 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 0.75 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -219,7 +219,8 @@ def latency_by_service_result(spark: SparkSession, root: str) -> DataFrame:
 def run_error_bursts(logs: DataFrame, root: str, until_idle: bool = True):
     """Windows whose error share rises far above the service's own recent windows. Late records
     add or withdraw bursts."""
-    return _each_log_once(logs, monitors.ErrorBurstMonitor(root), root, until_idle)
+    columns = [*RECORD_COORDINATES["service_logs"], "ts", "service", "level"]
+    return _each_log_once(logs.select(*columns), monitors.ErrorBurstMonitor(root), root, until_idle)
 
 
 def error_bursts_result(spark: SparkSession, root: str) -> DataFrame:

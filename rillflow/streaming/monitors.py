@@ -218,14 +218,18 @@ class ErrorBurstMonitor:
         spark = batch.sparkSession
         self.windows.write(window_counts(batch), batch_id)
         parts = self.windows.changed(spark, batch_id)
-        state = self.windows.read(spark, batch_id, parts)
-        if state is None:
+        if not parts:
             return
-        own = window_counts(batch).select("service", "window_start").withColumn("_new", F.lit(True))
+        # The windows as they stand now, those that this batch changed marked.
+        state = self.windows.added(spark, batch_id).withColumn("_new", F.lit(True))
+        known = self.windows.read(spark, batch_id - 1, parts)
+        if known is not None:
+            state = state.unionByName(known, True).groupBy("service", "window_start").agg(
+                F.sum("logs").alias("logs"), F.sum("errors").alias("errors"),
+                F.max("_new").alias("_new"))
         recent = Window.partitionBy("service").orderBy("window_start").rowsBetween(
             -(self.size - 1), 0)
-        judged = rolling._null_safe_join(error_bursts(state, self.size), own,
-                                         ["service", "window_start"], "left").withColumn(
+        judged = error_bursts(state, self.size).withColumn(
             "_again", F.max("_new").over(recent)).where("_again").select(*self.COLUMNS, "is_burst")
         before = self.bursts.read(spark, batch_id - 1, parts)
         if before is None:

@@ -91,6 +91,10 @@ class PartedTable:
         """The parts to which a batch added rows."""
         return numbered(spark, f"{self.root}/deltas/batch={batch_id}", "_part")
 
+    def added(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that a batch added; there must be some."""
+        return spark.read.parquet(f"{self.root}/deltas/batch={batch_id}").drop("_part")
+
     def _bases(self, spark: SparkSession, upto: int | None) -> dict[int, int]:
         """Per part the last batch that its newest complete base covers."""
         out = {}

@@ -1,5 +1,6 @@
 """Streaming jobs: final results against reference SQL, and restarts that match unbroken runs."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -11,6 +12,7 @@ from rillflow.operators import cdc
 from rillflow.plans import changes, streams
 from rillflow.sources import bus
 from rillflow.sources.tables import ARRIVAL_ORDER, table_path
+from rillflow.streaming import monitors
 from rillflow.streaming.runner import landed_files, run_batches
 from rillflow.streaming.stored import PartedTable, SeenOffsets, each_record_once
 from tests.conftest import data_folder
@@ -211,6 +213,37 @@ def test_error_bursts_change_with_late_records(spark, scratch):
     assert news.where("NOT is_burst").count() > 0
 
 
+def test_error_bursts_count_a_batch_once(spark, scratch, monkeypatch):
+    """A batch brings only the columns that windows need, and its records are counted once."""
+    folder = data_folder("sf0.001")
+    counted = []
+    count = monitors.window_counts
+    monkeypatch.setattr(monitors, "window_counts",
+                        lambda batch: counted.append(batch.columns) or count(batch))
+    streams.run_error_bursts(landed_files(spark, folder, "service_logs"), scratch)
+    assert counted == [["partition", "offset", "ts", "service", "level"]]
+    assert_same_rows(streams.error_bursts_result(spark, scratch), folder,
+                     streams.LOG_SERVICE_ERROR_BURSTS_SQL)
+
+
+def test_error_bursts_of_odd_batches(spark, scratch):
+    """NULL services are one service; a repeated batch, an empty one and one without times change
+    nothing."""
+    start = dt.datetime(2026, 1, 1)
+    rows = [(i, service, start + dt.timedelta(minutes=5 * i), level)
+            for service in (None, "a") for i in range(12)
+            for level in ("INFO", " error" if i == 11 and service is None else None)]
+    schema = "offset long, service string, ts timestamp_ntz, level string"
+    monitor = monitors.ErrorBurstMonitor(scratch)
+    first, late = (spark.createDataFrame(x, schema) for x in (rows[:20], rows[20:]))
+    nothing = spark.createDataFrame([(99, "a", None, "ERROR")], schema)
+    for number, batch in enumerate([first, nothing, late, late.limit(0)]):
+        for _ in range(2):
+            monitor(batch, number)
+    assert [(r.service, r.window_start, r.logs, r.errors) for r in monitor.current(spark).collect()] == [
+        (None, start + dt.timedelta(minutes=55), 2, 1)]
+
+
 def test_seen_offsets_are_ranges(spark, scratch):
     seen = SeenOffsets(scratch, ["topic", "partition", "offset"])
     batches = [[("a", 0, i) for i in (1, 2, 3, 3, 7)], [("a", 0, i) for i in (4, 5, 6, 7, 1 << 21)],
