@@ -105,15 +105,21 @@ def add_positions(
         staged = staged.withColumns(flags)
 
     if keys:
-        hot = (staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_kn"))
-               .where(F.col("_kn") > hot_rows).select(*keys).withColumn("_hot", F.lit(True)))
-        n_hot = hot.count()
-        if n_hot == 0:
+        sizes = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_kn"))
+        hot = sizes.where(F.col("_kn") > hot_rows).select(*keys)
+        found = hot.limit(BROADCAST_KEYS + 1).collect()
+        if not found:
             return _plain_positions(staged, order, keys, pos_col, running, flags, rank_by)
-        side = F.broadcast(hot) if n_hot <= BROADCAST_KEYS else hot
-        staged = _null_safe_join(staged, side, keys, how="left").withColumn(
+        few = len(found) <= BROADCAST_KEYS
+        if few:
+            # As plain rows, the hot keys are not counted again by each job that needs them.
+            hot = F.broadcast(spark.createDataFrame(found, hot.schema))
+        # A semi join lets Spark drop other keys before it shuffles the rows.
+        hot_rows_df = _null_safe_join(staged, hot, keys, how="left_semi")
+        tagged = hot.withColumn("_hot", F.lit(True))
+        staged = _null_safe_join(staged, F.broadcast(tagged) if few else tagged, keys,
+                                 how="left").withColumn(
             "_hot", F.coalesce(F.col("_hot"), F.lit(False)))
-        hot_rows_df = staged.where(F.col("_hot"))
     else:
         staged = staged.withColumn("_hot", F.lit(True))
         hot_rows_df = staged
@@ -141,7 +147,7 @@ def add_positions(
         *[F.coalesce(F.sum(f"_n{f}").over(before), F.lit(0)).alias(f"_s{f}") for f in flags],
     )
     # One row per (hot key, range); broadcast when that count is known to be small.
-    small = not keys or n_hot * n <= BROADCAST_STARTS
+    small = not keys or (few and len(found) * n <= BROADCAST_STARTS)
     joined = _null_safe_join(staged, F.broadcast(starts) if small else starts,
                              [*keys, "_rng"], how="left")
     out = _number(joined, order, [*keys, "_rng"], pos_col, running, flags,

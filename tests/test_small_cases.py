@@ -261,3 +261,15 @@ def test_change_features_and_labels(spark):
     assert feats[1] == [30.0, 5.0] and feats[2] == [0.0]
     labels = {r.offset: r.label for r in cdc.change_labels(df).collect()}
     assert (labels[3], labels[4], labels[5]) == (1.0, 0.0, 7.5)
+
+
+def test_hot_keys_are_counted_once(spark):
+    """The rows of busy keys, NULL among them, are split without counting all keys again."""
+    rows = [(i, None if i % 3 else "b", float(i % 7)) for i in range(300)]
+    rows += [(300 + i, f"k{i}", 1.0) for i in range(5)]
+    df = spark.createDataFrame(rows, "seq long, k string, v double").distinct()
+    split, whole = (rolling.rolling_stats(df, "v", ["seq"], keys=("k",), size=4, block=8, ranges=5,
+                                          hot_rows=n) for n in (50, 1000))
+    assert "_kn" not in split._jdf.queryExecution().optimizedPlan().toString()
+    assert "_rng" in split._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, whole.collect()))
